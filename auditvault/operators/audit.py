@@ -64,7 +64,16 @@ def counts_per_run(df: DataFrame, keys: Sequence[str], column: str = RUN_COLUMN)
     no more than any other; totals come from those partial counts.
     """
     require_run_column(df, column)
-    per_run = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("invocation_row_count"))
+    per_run = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("rows"))
+    return counts_from_groups(per_run, keys, column)
+
+
+def counts_from_groups(per_run: DataFrame, keys: Sequence[str], column: str = RUN_COLUMN) -> DataFrame:
+    """Audit counts per group and non-NULL run from row counts per (group, run) in column ``rows``.
+
+    The NULL run's rows count toward every other run's ``initial_row_count``.
+    """
+    per_run = per_run.withColumnRenamed("rows", "invocation_row_count")
     totals = per_run.groupBy(*keys).agg(F.sum("invocation_row_count").alias("final_row_count"))
     key = F.struct(*keys)
     runs = per_run.where(F.col(column).isNotNull()).withColumn("__k", key)

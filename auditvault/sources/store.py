@@ -29,7 +29,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
         self.spark = spark
         self.schema = _ident(schema)
-        where = f" LOCATION '{location.rstrip('/')}'" if location else ""
+        self.location = location.rstrip("/") if location else None
+        where = f" LOCATION '{self.location}'" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}`{where}")
 
     def qualified(self, name: str) -> str:
@@ -39,6 +40,12 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.schema}.{_ident(name)}")
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now.
+
+        The cached file listing is refreshed first: writes made from another
+        session (such as a streaming micro-batch's) do not invalidate it.
+        """
+        self.spark.catalog.refreshTable(f"{self.schema}.{_ident(name)}")
         return self.spark.table(self.qualified(name))
 
     def read_if_exists(self, name: str) -> DataFrame | None:
@@ -63,16 +70,21 @@ class TableStore:
         return self._write(name, df, "append")
 
     def overwrite_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
-        """Replace one partition of a partitioned table, so a re-run never duplicates it."""
+        """Replace one partition of a partitioned table, so a re-run never duplicates it.
+
+        Runs in ``df``'s own session, which inside ``foreachBatch`` is a clone
+        of the session that started the stream.
+        """
         cols = [f.name for f in self.read(name).schema.fields if f.name != column]
         view = f"__store_{_ident(name)}_{uuid.uuid4().hex}"
+        session = df.sparkSession
         df.select(*cols).createOrReplaceTempView(view)
         literal = value.replace("'", "''")
-        self.spark.sql(
+        session.sql(
             f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = '{literal}') "
             f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
         )
-        self.spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
     def drop(self, name: str) -> None:
         """Drop a managed table and its files."""
