@@ -30,10 +30,13 @@ def one_state_per_time(df: DataFrame, key: str, time_col: str, diff: str, payloa
     before the shuffle.
     """
     order = F.struct(F.col(diff), *[F.col(c) for c in payload])
-    return (
-        df.groupBy(key, time_col)
-        .agg(F.max(order).alias("__s"))
-        .select(key, *[F.col("__s")[c].alias(c) for c in payload], F.col("__s")[diff].alias(diff), time_col)
+    picked = sequence.one_per_instant(df, [key], time_col, F.max(order), "__s")
+    return picked.select(
+        *[c for c in picked.columns if c.startswith("__seq_")],
+        key,
+        *[F.col("__s")[c].alias(c) for c in payload],
+        F.col("__s")[diff].alias(diff),
+        time_col,
     )
 
 

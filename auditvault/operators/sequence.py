@@ -10,6 +10,10 @@ again.
 
 Keys are packed into one struct column, which compares NULL fields as equal,
 so NULL is an ordinary key value throughout.
+
+The bucket width is the session setting ``auditvault.sequence.bucket`` (a
+``date_trunc`` unit, default 'hour'); choose 'minute' when a single key can
+hold billions of rows within an hour.
 """
 
 from __future__ import annotations
@@ -20,14 +24,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = "hour"
+BUCKET_SETTING = "auditvault.sequence.bucket"
 
 _KEY = "__seq_key"
 _BUCKET = "__seq_bucket"
 
 
-def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: str) -> DataFrame:
+def bucket_unit(df: DataFrame, unit: str | None = None) -> str:
+    """The time-bucket unit: the argument, else the session setting, else 'hour'."""
+    return unit or df.sparkSession.conf.get(BUCKET_SETTING, DEFAULT_BUCKET)
+
+
+def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: str | None) -> DataFrame:
+    if _KEY in df.columns:
+        return df
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_BUCKET, F.date_trunc(unit, t))
+    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(
+        _BUCKET, F.date_trunc(bucket_unit(df, unit), t)
+    )
+
+
+def one_per_instant(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    pick: Column,
+    name: str,
+    unit: str | None = None,
+) -> DataFrame:
+    """One row per (key, instant) holding the aggregate ``pick``, laid out for the sequence operators.
+
+    The rows are hash-partitioned once by (key, time bucket); the aggregate and
+    a following :func:`with_previous` or :func:`changes` on the same keys and
+    time reuse that partitioning, so the input is shuffled only once.
+    """
+    packed = _packed(df, keys, time_col, unit).repartition(_KEY, _BUCKET)
+    return packed.groupBy(_KEY, _BUCKET, *keys, time_col).agg(pick.alias(name))
 
 
 def with_previous(
@@ -38,7 +70,7 @@ def with_previous(
     tiebreak: Sequence[str] = (),
     seed: DataFrame | None = None,
     name: str = "prev",
-    unit: str = DEFAULT_BUCKET,
+    unit: str | None = None,
 ) -> DataFrame:
     """Attach each row's predecessor within its key.
 
@@ -80,7 +112,7 @@ def changes(
     state_col: str,
     tiebreak: Sequence[str] = (),
     seed: DataFrame | None = None,
-    unit: str = DEFAULT_BUCKET,
+    unit: str | None = None,
 ) -> DataFrame:
     """Keep each key's first row and every row whose state differs from its predecessor's.
 
@@ -103,7 +135,7 @@ def as_of(
     payload: Sequence[str],
     name: str = "in_force",
     history_keys: Sequence[str] | None = None,
-    unit: str = DEFAULT_BUCKET,
+    unit: str | None = None,
 ) -> DataFrame:
     """Point-in-time lookup: for each probe row, the history row in force at its time.
 
@@ -115,6 +147,7 @@ def as_of(
     times the greatest payload wins.
     """
     hkeys = list(history_keys or keys)
+    unit = bucket_unit(probe, unit)
     p = F.struct(*[F.col(c) for c in payload])
     probe_rows = _packed(probe, keys, probe_time, unit).withColumns(
         {"__asof_t": F.col(probe_time), "__asof_probe": F.lit(True)}

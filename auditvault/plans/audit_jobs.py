@@ -130,7 +130,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of every column with approximate distinct counts (HyperLogLog++)."""
-    return audit.column_profile(read_table(spark, folder, "model_rows"), approx=True, rsd=0.01)
+    return audit.column_profile(read_table(spark, folder, "model_rows"), approx=True, rsd=0.02)
 
 
 def audit_built_models(spark: SparkSession, folder: str) -> DataFrame:

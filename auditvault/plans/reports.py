@@ -155,7 +155,7 @@ def daily_flag_usage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_models_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def distinct_models_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Per day: exact logged events and an approximate count of distinct models (HyperLogLog++)."""
     return _stage(spark, folder).groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditvault.context import ntz
 from auditvault.functions.hashing import hash_key
 from auditvault.operators import hubs, links, satellites
 from auditvault.schemas import COUNT_COLUMNS, EVENT_COLUMNS, FLAG_COLUMNS, VAULT_COLUMNS, VAULT_TABLES
@@ -166,9 +167,17 @@ def build_vault(log: DataFrame, run_id: str, compat: bool = False) -> dict[str,
 Target = Callable[[str], DataFrame | None]
 
 
-def batch_time_range(log: DataFrame) -> tuple[Column, Column]:
-    """The batch's least and greatest ``load_dte`` as scalar subqueries (no separate job)."""
-    return log.select(F.min("load_dte")).scalar(), log.select(F.max("load_dte")).scalar()
+def batch_time_range(log: DataFrame) -> tuple[Column, Column] | None:
+    """The batch's least and greatest ``load_dte`` as literals, or None for an empty batch.
+
+    Literals (rather than subqueries) reach the Parquet scan of the stored
+    link as pushed filters, so row groups and files outside the batch's time
+    range are skipped; the two values come from one small aggregate.
+    """
+    bounds = log.agg(F.min("load_dte").alias("lo"), F.max("load_dte").alias("hi")).first()
+    if bounds.lo is None:
+        return None
+    return ntz(bounds.lo), ntz(bounds.hi)
 
 
 def table_delta(
