@@ -28,3 +28,8 @@ def hash_key(*cols: str | Column, sep: str = DEFAULT_SEPARATOR, null_token: str
     parts = [F.coalesce(_as_text(c), F.lit(null_token)) for c in cols]
     text = parts[0] if len(parts) == 1 else F.concat_ws(sep, *parts)
     return F.md5(text)
+
+
+def with_hash_keys(df, spec: dict[str, list[str]], sep: str = DEFAULT_SEPARATOR, null_token: str = DEFAULT_NULL_TOKEN):
+    """Add one hash-key column per entry of ``spec`` (output name -> key columns, in order)."""
+    return df.withColumns({name: hash_key(*cols, sep=sep, null_token=null_token) for name, cols in spec.items()})

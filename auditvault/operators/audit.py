@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditvault.schemas import EVENT_COLUMNS
+
 RUN_COLUMN = "invocation_id"
 
 
@@ -139,3 +141,30 @@ def column_profile(
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     agg = df.groupBy(*keys).agg(*profile_expressions(df, cols, approx, rsd))
     return agg.select(*keys, profile_rows(df, cols))
+
+
+def log_event(df: DataFrame, ctx, schema: str, name: str, column: str = RUN_COLUMN, compat: bool = False) -> DataFrame:
+    """The invocation-stage row that logs one built table for run context ``ctx``.
+
+    Columns are those of the invocation stage: the context's run id, versions,
+    clock and Y/N flags, the table's schema and name, and its three counts.
+    """
+    require_run_column(df, column)
+    counts = df.agg(*count_columns(ctx.invocation_id, column, compat))
+    values = {**ctx.columns(), "model_schema": F.lit(schema), "model_name": F.lit(name)}
+    return counts.select(*[values[c].alias(c) if c in values else F.col(c) for c in EVENT_COLUMNS])
+
+
+def log_tables(tables: dict[tuple[str, str], DataFrame], ctx, skip_schema: str | None = None) -> DataFrame:
+    """Log rows for several built tables, keyed by (schema, name), as one DataFrame.
+
+    Tables in ``skip_schema`` (the audit's own schema) are not logged.  The rows
+    are computed by a single action when the result is written.
+    """
+    rows = [log_event(df, ctx, s, n) for (s, n), df in tables.items() if s != skip_schema]
+    if not rows:
+        raise ValueError("no table left to log")
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

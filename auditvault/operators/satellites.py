@@ -131,12 +131,38 @@ def condense_compat(states: DataFrame, key: str, time_col: str, diff: str) -> Da
     return sequence.changes(states, [key], time_col, diff, tiebreak=[diff])
 
 
+def replay_guard(rows: DataFrame, target: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Incoming rows whose (key, time) is not stored yet."""
+    return rows.join(target.select(key, time_col), [key, time_col], "left_anti")
+
+
 def delta_compat(states: DataFrame, target: DataFrame | None, key: str, time_col: str, diff: str) -> DataFrame:
     """Rows to append under the as-written rules (reverts to the stored state are lost)."""
     if target is None:
         return condense_compat(states, key, time_col, diff)
-    guarded = states.join(target.select(key, time_col), [key, time_col], "left_anti")
+    guarded = replay_guard(states, target, key, time_col)
     runs = condense_compat(guarded, key, time_col, diff)
     newest = target.groupBy(key).agg(F.max(time_col).alias(time_col))
     current_states = target.join(newest, [key, time_col], "left_semi").select(key, diff).distinct()
     return runs.join(current_states, [key, diff], "left_anti")
+
+
+def snapshot(
+    spine: DataFrame,
+    sat: DataFrame,
+    key: str,
+    as_of: str,
+    payload: Sequence[str],
+    time_col: str = "load_dte",
+    spine_key: str | None = None,
+) -> DataFrame:
+    """Point in time: for each (key, as_of) of the spine, the satellite row in force.
+
+    Adds the ``payload`` columns (and the row's time as ``time_col``) from the
+    row with the greatest time not after ``as_of``; NULL when none is in force.
+    """
+    probe_key = spine_key or key
+    found = sequence.as_of(
+        spine, sat, [probe_key], as_of, time_col, [*payload, time_col], name="__pit", history_keys=[key]
+    )
+    return found.select(*spine.columns, *[F.col(f"__pit.{c}").alias(c) for c in [*payload, time_col] if c not in spine.columns])

@@ -220,14 +220,7 @@ def pit_project_daily(
     spine = vault.h_project(log, FIRST_LOAD).select(
         "project_hsh", F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 DAY"))).alias("as_of")
     )
-    found = sequence.as_of(spine, sat, ["project_hsh"], "as_of", "load_dte", ["project_version", "diff_hsh", "load_dte"])
-    return found.select(
-        "project_hsh",
-        "as_of",
-        F.col("in_force.project_version").alias("project_version"),
-        F.col("in_force.diff_hsh").alias("diff_hsh"),
-        F.col("in_force.load_dte").alias("load_dte"),
-    )
+    return satellites.snapshot(spine, sat, "project_hsh", "as_of", ["project_version", "diff_hsh"])
 
 
 def mart_from_vault(tables: dict[str, DataFrame]) -> DataFrame:

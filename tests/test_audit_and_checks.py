@@ -116,3 +116,16 @@ def test_column_profile_counts_empty_text_and_distinct_values(spark):
     df = spark.createDataFrame([("", 1), (" ", None), (None, 1), ("A", 2), ("a", 2)], "s string, n int")
     got = {r.column_name: (r.data_type_name, r.empty_row_count, r.unique_value_count) for r in audit.column_profile(df).collect()}
     assert got == {"s": ("string", 2, 4), "n": ("int", 1, 2)}
+
+
+def test_log_tables_skips_the_audit_schema(spark):
+    from auditvault import RunContext
+
+    ctx = RunContext("r2", "1.0", "p", "1", "p", "1", dt.datetime(2026, 1, 1), non_destructive=True)
+    built = spark.createDataFrame([("r1",), ("r2",), (None,)], "invocation_id string")
+    rows = audit.log_tables({("core", "orders"): built, ("metrics", "log"): built}, ctx, skip_schema="metrics").collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.model_schema, r.model_name, r.initial_row_count, r.invocation_row_count, r.final_row_count) == ("core", "orders", 2, 1, 3)
+    assert (r.flag_strict_mode, r.flag_non_destructive, r.flag_full_refresh, r.invocation_id) == ("N", "Y", "N", "r2")
+    assert ctx.event_name == "model run:NON_DESTRUCTIVE"
