@@ -74,11 +74,17 @@ def delta(
     """
     if target is None:
         return condense(states, key, time_col, diff)
-    stored = current(target, key, time_col, [diff]).select(key, F.col(time_col).alias("__high_water"), diff)
-    fresh = states.join(stored.select(key, "__high_water"), key, "left").where(
-        F.col("__high_water").isNull() | (F.col(time_col) > F.col("__high_water"))
-    ).drop("__high_water")
-    return condense(fresh, key, time_col, diff, seed=stored.select(key, diff))
+    stored = current(target, key, time_col, [diff]).select(
+        key, F.col(time_col).alias("__high_water"), F.col(diff).alias("__stored_diff")
+    )
+    marked = sequence.with_previous(states, [key], time_col, [diff, time_col], name="__p", context=stored)
+    high, prev = F.col("__high_water"), F.col("__p")
+    # The predecessor counts only when it is itself a fresh row; otherwise the stored state does.
+    prev_is_fresh = prev.isNotNull() & (high.isNull() | (prev[time_col] > high))
+    prev_state = F.when(prev_is_fresh, prev[diff]).otherwise(F.col("__stored_diff"))
+    fresh = high.isNull() | (F.col(time_col) > high)
+    changed = prev_state.isNull() | ~F.col(diff).eqNullSafe(prev_state)
+    return marked.where(fresh & changed).drop("__p", "__high_water", "__stored_diff")
 
 
 def late_rows(

@@ -71,6 +71,7 @@ def with_previous(
     seed: DataFrame | None = None,
     name: str = "prev",
     unit: str | None = None,
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """Attach each row's predecessor within its key.
 
@@ -79,6 +80,9 @@ def with_previous(
     ``name`` holding the predecessor's ``cols``, NULL for a key's first row.
     ``seed`` (columns ``keys + cols``, one row per key) supplies the
     predecessor of each key's first row, such as a stored current state.
+    ``context`` (columns ``keys`` and others, one row per key) adds its other
+    columns to every row of the key; it is joined to the small per-bucket
+    summary, not to the rows.
     """
     order = [time_col, *tiebreak]
     state = F.struct(*[F.col(c) for c in cols])
@@ -97,6 +101,9 @@ def with_previous(
             "__seq_entry", F.coalesce("__seq_entry", "__seq_seed")
         )
     entry = entry.select(_KEY, _BUCKET, "__seq_entry")
+    if context is not None:
+        extra = [c for c in context.columns if c not in keys]
+        entry = entry.join(context.select(F.struct(*[F.col(k) for k in keys]).alias(_KEY), *extra), _KEY, "left")
 
     return (
         windowed.join(entry, [_KEY, _BUCKET], "left")

@@ -33,6 +33,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("rows_appended", T.LongType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 LATE_SCHEMA = T.StructType(
@@ -65,6 +66,26 @@ def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> Da
     return stage.where((F.col(column) >= start) & (F.col(column) < end))
 
 
+class LoadHistory:
+    """A snapshot of the load ledger: batch id -> (loading run, first load time, tables appended).
+
+    Batches are few (one per staging day), so the snapshot is a small driver-side map.
+    """
+
+    def __init__(self, batches: dict):
+        self.batches = batches
+
+    def completed(self) -> set[str]:
+        return {b for b, (_, _, tables) in self.batches.items() if tables >= set(VAULT_TABLES)}
+
+    def runs_from(self, batch_id: str) -> frozenset[str]:
+        """Loading runs of ``batch_id`` and of every batch first loaded after it (empty on a first load)."""
+        if batch_id not in self.batches:
+            return frozenset()
+        first = self.batches[batch_id][1]
+        return frozenset(run for run, loaded, _ in self.batches.values() if loaded >= first)
+
+
 class VaultLoader:
     """Loads logs into the six vault tables of a :class:`TableStore`."""
 
@@ -99,6 +120,7 @@ class VaultLoader:
         batch_id: str,
         tables: Iterable[str] = VAULT_TABLES,
         attempt: str | None = None,
+        history: LoadHistory | None = None,
     ) -> dict[str, int]:
         """Append one batch's deltas to the given tables (all six by default).
 
@@ -112,13 +134,14 @@ class VaultLoader:
         tables = [t for t in VAULT_TABLES if t in wanted]
         self.prepare()
         link_range = vault.batch_time_range(log)
+        exclude = (history or self.history()).runs_from(batch_id) | {run_id}
 
         def append(name: str) -> int:
-            delta = vault.table_delta(name, log, self._target, run_id, self.compat, link_range)
+            delta = vault.table_delta(name, log, self._target, run_id, self.compat, link_range, exclude)
             return self.store.append(name, delta)
 
         def report_late() -> None:
-            late = vault.late_satellite_rows(log, self._target, exclude_run_id=run_id)
+            late = vault.late_satellite_rows(log, self._target, exclude_runs=exclude)
             if late is not None:
                 self.store.overwrite_partition(LATE_ROWS, late, "batch_id", batch_id)
 
@@ -129,22 +152,23 @@ class VaultLoader:
             if late_job is not None:
                 late_job.result()
         ledger = [(batch_id, run_id, name, n, attempt or "") for name, n in appended.items()]
-        self.store.append(LEDGER, self.store.spark.createDataFrame(ledger, LEDGER_SCHEMA))
+        rows = self.store.spark.createDataFrame(ledger, T.StructType(LEDGER_SCHEMA.fields[:-1]))
+        self.store.append(LEDGER, rows.withColumn("loaded_at", F.current_timestamp()))
         return appended
 
-    def completed_batches(self) -> set[str]:
-        """Batches appended to all six tables, from the ledger."""
+    def history(self) -> LoadHistory:
+        """What the ledger records now: each batch's loading run, first load time and tables."""
         ledger = self._target(LEDGER)
         if ledger is None:
-            return set()
-        done = (
-            ledger.groupBy("batch_id")
-            .agg(F.count_distinct("table_name").alias("n"))
-            .where(F.col("n") == len(VAULT_TABLES))
-            .select("batch_id")
-            .collect()
-        )
-        return {r.batch_id for r in done}
+            return LoadHistory({})
+        rows = ledger.groupBy("batch_id", "run_id").agg(
+            F.min("loaded_at").alias("first_loaded"), F.collect_set("table_name").alias("tables")
+        ).collect()
+        return LoadHistory({r.batch_id: (r.run_id, r.first_loaded, frozenset(r.tables)) for r in rows})
+
+    def completed_batches(self) -> set[str]:
+        """Batches appended to all six tables, from the ledger."""
+        return self.history().completed()
 
     def load_days(
         self,
@@ -161,7 +185,8 @@ class VaultLoader:
         the ledger for the batches loaded.
         """
         attempt = attempt or uuid.uuid4().hex
-        done = set() if replay else self.completed_batches()
+        history = self.history()
+        done = set() if replay else history.completed()
         for day in staged_days(stage):
             if through is not None and day > through:
                 break
@@ -169,7 +194,7 @@ class VaultLoader:
             if batch_id in done:
                 continue
             log = vault.invocation_log(rows_of_day(stage, day))
-            self.load_batch(log, run_id_for(day), batch_id, attempt=attempt)
+            self.load_batch(log, run_id_for(day), batch_id, attempt=attempt, history=history)
         return attempt
 
     def appended_by_attempt(self, attempt: str) -> DataFrame:

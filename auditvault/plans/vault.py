@@ -187,6 +187,7 @@ def table_delta(
     run_id: str,
     compat: bool = False,
     link_range: tuple[Column, Column] | None = None,
+    exclude_runs: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Rows table ``name`` must append for one batch, given the stored tables.
 
@@ -197,6 +198,13 @@ def table_delta(
     as-written rules: NULL keys never match, the link is unguarded, satellites
     use :func:`auditvault.operators.satellites.delta_compat`.  ``link_range``
     bounds the stored link rows read by the guard to the batch's time range.
+
+    ``exclude_runs`` names the loading runs of this batch and of batches loaded
+    after it (when the batch is loaded again).  Satellite deltas are computed
+    against the stored rows without those runs, which is the state the batch
+    first met, and then stripped of rows already stored.  A first load is not
+    affected; a replay or a restart reproduces the batch's original delta and
+    appends only what is missing.
     """
     null_safe = not compat
     if name == "h_invocation":
@@ -216,45 +224,67 @@ def table_delta(
         if compat:
             d = satellites.delta_compat(run_rows(log), target(name), "invocation_hsh", "load_dte", "diff_hsh")
         else:
-            d = satellites.delta(run_states(log), target(name), "invocation_hsh", "load_dte", "diff_hsh")
+            d = _replay_safe_delta(run_states(log), target(name), "invocation_hsh", exclude_runs)
         return _stamp(d, name, run_id)
     if name == "s_project_details":
         if compat:
             d = satellites.delta_compat(project_first_sightings(log), target(name), "project_hsh", "load_dte", "diff_hsh")
         else:
-            d = satellites.delta(project_states(log), target(name), "project_hsh", "load_dte", "diff_hsh")
+            d = _replay_safe_delta(project_states(log), target(name), "project_hsh", exclude_runs)
         return _stamp(d, name, run_id)
     raise ValueError(f"not a vault table: {name}")
 
 
+def _replay_safe_delta(states: DataFrame, stored: DataFrame | None, key: str, exclude_runs: frozenset[str]) -> DataFrame:
+    if stored is None:
+        return satellites.delta(states, None, key, "load_dte", "diff_hsh")
+    prior = stored.where(~F.col("invocation_id").isin(*sorted(exclude_runs))) if exclude_runs else stored
+    d = satellites.delta(states, prior, key, "load_dte", "diff_hsh")
+    if not exclude_runs:
+        return d
+    return d.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti")
+
+
 def vault_deltas(
     log: DataFrame,
     target: Target,
     run_id: str,
     compat: bool = False,
     link_range: tuple[Column, Column] | None = None,
+    exclude_runs: frozenset[str] = frozenset(),
 ) -> dict[str, DataFrame]:
     """The deltas of all six tables for one batch (see :func:`table_delta`)."""
-    return {t: table_delta(t, log, target, run_id, compat, link_range) for t in VAULT_TABLES}
+    return {t: table_delta(t, log, target, run_id, compat, link_range, exclude_runs) for t in VAULT_TABLES}
 
 
-def late_satellite_rows(log: DataFrame, target: Target, exclude_run_id: str | None = None) -> DataFrame | None:
-    """Batch rows of both satellites that arrive behind a later stored state and disagree with it.
+def late_satellite_rows(
+    log: DataFrame,
+    target: Target,
+    exclude_run_id: str | None = None,
+    tables: tuple[str, ...] = ("s_project_details",),
+    exclude_runs: frozenset[str] = frozenset(),
+) -> DataFrame | None:
+    """Batch rows of satellites ``tables`` that arrive behind a later stored state and disagree with it.
 
     Columns: satellite, key_hsh, diff_hsh, load_dte, stored_diff_hsh.  Stored
-    rows loaded by ``exclude_run_id`` are ignored, so the report for a batch is
-    the same whether or not that batch was already partly appended.
+    rows loaded by ``exclude_run_id`` or ``exclude_runs`` are ignored, so the
+    report for a batch is the same whether or not that batch (or later ones)
+    was already appended.
     """
+    excluded = sorted(set(exclude_runs) | ({exclude_run_id} if exclude_run_id else set()))
     parts = []
     for table, key, states in (
-        ("s_invocation_details", "invocation_hsh", run_states(log)),
-        ("s_project_details", "project_hsh", project_states(log)),
+        ("s_invocation_details", "invocation_hsh", run_states),
+        ("s_project_details", "project_hsh", project_states),
     ):
+        if table not in tables:
+            continue
         stored = target(table)
         if stored is None:
             continue
-        if exclude_run_id is not None:
-            stored = stored.where(F.col("invocation_id") != F.lit(exclude_run_id))
+        states = states(log)
+        if excluded:
+            stored = stored.where(~F.col("invocation_id").isin(*excluded))
         late = satellites.late_rows(states, stored, key, "load_dte", "diff_hsh", [])
         parts.append(
             late.select(

@@ -146,13 +146,14 @@ def load_stream_into_vault(stream: DataFrame, loader: VaultLoader, checkpoint: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        done = loader.completed_batches()
+        history = loader.history()
+        done = history.completed()
         days = [r.d for r in batch.select(F.to_date("staged_at").alias("d")).distinct().orderBy("d").collect()]
         for day in days:
             if day is None or day.isoformat() in done:
                 continue
             log = vault.invocation_log(rows_of_day(batch, day))
-            loader.load_batch(log, day_run_id(day), day.isoformat(), attempt=f"stream-{batch_id}")
+            loader.load_batch(log, day_run_id(day), day.isoformat(), attempt=f"stream-{batch_id}", history=history)
         batch.unpersist()
 
     _run(stream, handle, checkpoint)
