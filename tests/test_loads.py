@@ -102,3 +102,43 @@ def test_stream_load_equals_batch_load_and_resumes(spark, tmp_path):
     # A restart from the same checkpoint finds nothing new and changes nothing.
     load_stream_into_vault(read_stream(spark, str(folder), "invocation_stage"), streamed, checkpoint)
     assert tables_of(streamed.store) == tables_of(plain.store)
+
+
+def test_replaying_every_day_appends_nothing(full_load):
+    loader, folder = full_load
+    before = tables_of(loader.store)
+    attempt = loader.load_days(stage_of(loader.store.spark, folder), replay=True)
+    appended = {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()}
+    assert appended == {t: 0 for t in VAULT_TABLES}
+    assert tables_of(loader.store) == before
+
+
+def test_replay_after_out_of_order_change_appends_nothing(spark):
+    # Made-up stage rows: one run logs states A, B, B on day one; a row staged on day two
+    # reports state A at a time between the two B rows.
+    base = dt.datetime(2026, 3, 1)
+    cols = vault_model_columns()
+
+    def row(hours, strict, staged_day):
+        t = base + dt.timedelta(hours=hours)
+        return ("run-1", "1.0", "p", "1", "p", "1", t, "s", "m", strict, "N", "N", 1, 1, 2, base + dt.timedelta(days=staged_day, hours=23))
+
+    rows = [row(1, "N", 0), row(5, "Y", 0), row(9, "Y", 0), row(7, "N", 1)]
+    st = spark.createDataFrame(rows, cols)
+    loader = VaultLoader(store_for(spark, "test_out_of_order"))
+    loader.load_days(st)
+    expected = vault_model.load_days([dict(zip([c.split()[0] for c in cols.split(", ")], r)) for r in rows])
+    first = tables_of(loader.store)
+    assert first["s_invocation_details"] == sorted(expected["s_invocation_details"], key=repr)
+    attempt = loader.load_days(st, replay=True)
+    assert {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
+    assert tables_of(loader.store) == first
+
+
+def vault_model_columns():
+    return (
+        "invocation_id string, engine_version string, project_name string, project_version string, "
+        "package_name string, package_version string, event_timestamp timestamp_ntz, model_schema string, "
+        "model_name string, flag_strict_mode string, flag_non_destructive string, flag_full_refresh string, "
+        "initial_row_count bigint, invocation_row_count bigint, final_row_count bigint, staged_at timestamp_ntz"
+    )
