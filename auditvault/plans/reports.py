@@ -16,7 +16,8 @@ from auditvault.context import METRICS_SCHEMA, ntz
 from auditvault.functions.rules import stage_reject_reason
 from auditvault.functions.timing import days_between, seconds_between
 from auditvault.operators import sequence
-from auditvault.operators.satellites import first_sightings
+from auditvault.functions.hashing import hash_key
+from auditvault.operators.satellites import condense, first_sightings, one_state_per_time
 from auditvault.plans.vault_jobs import store_for
 from auditvault.schemas import EVENT_COLUMNS, INVOCATION_STAGE_COLUMNS
 from auditvault.sources.tables import read_table
@@ -278,3 +279,38 @@ def stage_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     store.overwrite("stage_quarantine", checked.where(F.col("reason").isNotNull()))
     clean = store.read("stage_clean").withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(store.read("stage_quarantine"))
+
+
+PROFILE_PAYLOAD = ["data_type_name", "empty_row_count", "unique_value_count"]
+
+
+def column_profile_states(column_stage: DataFrame) -> DataFrame:
+    """Column-profile rows keyed for a satellite: hash of (schema, model, column), fingerprint of the profile."""
+    keyed = column_stage.select(
+        hash_key(*MODEL_KEYS, "column_name").alias("column_hsh"),
+        *MODEL_KEYS,
+        "column_name",
+        *PROFILE_PAYLOAD,
+        hash_key(*PROFILE_PAYLOAD).alias("diff_hsh"),
+        F.col("event_timestamp").alias("load_dte"),
+    )
+    return one_state_per_time(keyed, "column_hsh", "load_dte", "diff_hsh", [*MODEL_KEYS, "column_name", *PROFILE_PAYLOAD])
+
+
+def s_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Satellite of column profiles: each change of a column's type, empty count or distinct count."""
+    states = column_profile_states(read_table(spark, folder, "column_stage"))
+    return condense(states, "column_hsh", "load_dte", "diff_hsh").select(
+        "column_hsh", *MODEL_KEYS, "column_name", *PROFILE_PAYLOAD, "diff_hsh", "load_dte"
+    )
+
+
+def unaudited_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that wrote rows to built models but logged no audit event, with the rows they wrote per model."""
+    rows = read_table(spark, folder, "model_rows").where(F.col("invocation_id").isNotNull())
+    logged = _stage(spark, folder).where(F.col("invocation_id").isNotNull()).select("invocation_id").distinct()
+    return (
+        rows.join(logged, "invocation_id", "left_anti")
+        .groupBy("invocation_id", *MODEL_KEYS)
+        .agg(F.count(F.lit(1)).alias("rows_written"))
+    )

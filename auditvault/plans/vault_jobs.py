@@ -400,3 +400,8 @@ def vault_restart_load(
     loader.load_batch(vault.invocation_log(rows_of_day(st, stop)), day_run_id(stop), stop.isoformat(), tables=interrupted_tables)
     loader.load_days(st)
     return loader.store.row_counts(VAULT_TABLES)
+
+
+def s_invocation_details_compat(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD) -> DataFrame:
+    """Run-detail history under the as-written rules: rows ordered by time then fingerprint, no per-instant choice."""
+    return vault.s_invocation_details_compat(log_of(spark, folder), run_id)
