@@ -82,3 +82,23 @@ def read_seed_csv(spark: SparkSession, path: str, schema: str | None = None) ->
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+PEOPLE_SCHEMA = (
+    "id bigint, first_name string, last_name string, email string, ip_address string, "
+    "created_at timestamp_ntz, is_active boolean"
+)
+
+
+def load_seed(spark: SparkSession, path: str, store, table: str, schema: str | None = None) -> int:
+    """Load headed CSV seed files into ``table`` of a store, replacing its contents; returns rows written.
+
+    Timestamps are read as ``timestamp_ntz`` in the form YYYY-MM-DD HH:MM:SS.
+    """
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    )
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return store.overwrite(table, reader.csv(path))

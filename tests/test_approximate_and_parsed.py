@@ -132,3 +132,22 @@ def test_audit_then_load_matches_model(spark):
     expected = {n: len(tables[n]) - before[n] for n in VAULT_TABLES}
     got = {r.table_name: r.rows_appended for r in audit_jobs.audit_and_historize(spark, folder).collect()}
     assert got == expected
+
+
+def test_seed_files_load_into_a_typed_table_replacing_it(spark, tmp_path):
+    from auditvault.plans.vault_jobs import store_for
+    from auditvault.sources.seed import PEOPLE_SCHEMA, load_seed
+
+    # Made-up people rows for the test.
+    (tmp_path / "a.csv").write_text(
+        "id,first_name,last_name,email,ip_address,created_at,is_active\n"
+        '1,Ana,"Ray, Jr",ana@example.test,192.0.2.1,2020-01-02 03:04:05,true\n'
+        "2,Bo,O'Neil,bo@example.test,192.0.2.2,2021-05-06 07:08:09,false\n"
+    )
+    store = store_for(spark, "test_seed_files")
+    assert load_seed(spark, str(tmp_path / "a.csv"), store, "people", PEOPLE_SCHEMA) == 2
+    assert load_seed(spark, str(tmp_path / "a.csv"), store, "people", PEOPLE_SCHEMA) == 2
+    rows = sorted(store.read("people").collect())
+    assert len(rows) == 2
+    assert rows[0].last_name == "Ray, Jr" and rows[0].created_at == dt.datetime(2020, 1, 2, 3, 4, 5)
+    assert rows[1].is_active is False and rows[1].last_name == "O'Neil"
