@@ -36,8 +36,11 @@ def bucket_unit(df: DataFrame, unit: str | None = None) -> str:
 
 
 def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: str | None) -> DataFrame:
-    if _KEY in df.columns:
-        return df
+    """Add the packed key and time bucket, reusing them when ``df`` was packed for the same keys."""
+    if _KEY in df.columns and _BUCKET in df.columns:
+        packed_keys = [f.name for f in df.schema[_KEY].dataType.fields]
+        if packed_keys == list(keys):
+            return df
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(
         _BUCKET, F.date_trunc(bucket_unit(df, unit), t)

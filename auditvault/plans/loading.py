@@ -110,8 +110,14 @@ class VaultLoader:
         return self.store.read_if_exists(name)
 
     def full_refresh(self, log: DataFrame, run_id: str) -> dict[str, int]:
-        """Rebuild all six tables from ``log`` alone, replacing what they held."""
-        return {name: self.store.overwrite(name, df) for name, df in vault.build_vault(log, run_id, self.compat).items()}
+        """Rebuild all six tables from ``log`` alone, replacing what they held.
+
+        The six tables are independent, so they are written by concurrent jobs.
+        """
+        tables = vault.build_vault(log, run_id, self.compat)
+        with ThreadPoolExecutor(self.parallel) as pool:
+            jobs = {name: pool.submit(self.store.overwrite, name, df) for name, df in tables.items()}
+            return {name: job.result() for name, job in jobs.items()}
 
     def load_batch(
         self,
