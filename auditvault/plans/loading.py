@@ -1,11 +1,17 @@
 """Loading the run-history vault: full refresh, batch by batch, replay and restart.
 
 Every batch is loaded by computing six deltas against the stored tables and
-appending them, hubs first.  Each delta is idempotent for the most recent
-batch: loading a batch again appends nothing.  A ledger row per table is
-written after a batch's appends, so a restarted load resumes from the first
-batch not appended to all six tables; re-running that batch appends only what
-is missing.
+appending them.  Each batch has its own loading run id, which every hub (but
+the run hub), link and satellite row it appends carries.  Ledger rows record,
+per batch and table, the rows appended, the loading run and the time; they are
+written once all of a batch's appends succeeded.
+
+Loading a batch again appends nothing: hub and link deltas are anti-joins
+against everything stored, and satellite deltas are computed against the state
+the batch first met (rows of its own and later loading runs left out, as the
+ledger tells) and then stripped of rows already stored.  So a restarted load
+resumes from the first batch not appended to all six tables, and a replay of
+any batch is a no-op.  Loading run ids must therefore be unique per batch.
 """
 
 from __future__ import annotations
@@ -132,9 +138,11 @@ class VaultLoader:
 
         Each table's delta depends only on the batch and that table, so the
         appends run as concurrent Spark jobs.  The late-row report reads the
-        satellites without this batch's own rows, so it is the same whether it
-        runs before, during or after the satellite appends.  The ledger is
-        written last, once every append has succeeded.
+        satellites without the rows of this batch's and later loading runs, so
+        it is the same whether it runs before, during or after the satellite
+        appends.  The ledger is written last, once every append has succeeded.
+        ``history`` is a ledger snapshot taken before the batch (read when
+        not given).
         """
         wanted = set(tables)
         tables = [t for t in VAULT_TABLES if t in wanted]

@@ -129,3 +129,11 @@ def test_log_tables_skips_the_audit_schema(spark):
     assert (r.model_schema, r.model_name, r.initial_row_count, r.invocation_row_count, r.final_row_count) == ("core", "orders", 2, 1, 3)
     assert (r.flag_strict_mode, r.flag_non_destructive, r.flag_full_refresh, r.invocation_id) == ("N", "Y", "N", "r2")
     assert ctx.event_name == "model run:NON_DESTRUCTIVE"
+
+
+def test_hash_key_separator_and_null_token_remove_ambiguities(spark):
+    df = spark.createDataFrame([("a-b", "c"), ("a", "b-c"), (None, "x"), ("", "x")], "k1 string, k2 string")
+    default = {r.h for r in df.select(hash_key("k1", "k2").alias("h")).collect()}
+    chosen = {r.h for r in df.select(hash_key("k1", "k2", sep="\u001f", null_token="\u0000").alias("h")).collect()}
+    assert len(default) == 2
+    assert len(chosen) == 4

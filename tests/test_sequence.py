@@ -72,3 +72,14 @@ def test_latest_keeps_one_row_per_key(spark):
     got = {r.k: r.v for r in sequence.latest(df, ["k"], ["o", "v"], ["v"]).collect()}
     assert got == {"a": "z", None: "w"}
     assert df.where(F.col("k").isNull()).count() == 1
+
+
+def test_bucket_setting_does_not_change_results(spark):
+    data = rows(n_hot=500)
+    df = spark.createDataFrame(data, "k string, t timestamp_ntz, s string")
+    results = []
+    for unit in ["minute", "hour", "day"]:
+        spark.conf.set(sequence.BUCKET_SETTING, unit)
+        results.append(sorted((r.k or "", r.t, r.s) for r in sequence.changes(df, ["k"], "t", "s").collect()))
+    spark.conf.unset(sequence.BUCKET_SETTING)
+    assert results[0] == results[1] == results[2]
