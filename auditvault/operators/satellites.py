@@ -7,9 +7,10 @@ payload) and the time it began (``load_dte``).  Two rule sets are offered:
   predecessor (the stored current row for a key's first incoming row) and
   ignores incoming rows at or before the key's latest stored time, so a replay
   adds nothing and a state that returns is recorded again;
-* ``compat`` reproduces the as-written incremental rules: drop incoming rows
-  whose (key, time) is stored, condense runs of equal states, then drop every
-  run whose state equals the key's stored current state.
+* ``compat`` reproduces the legacy incremental rules, kept for parity with
+  vaults loaded by them: drop incoming rows whose (key, time) is stored,
+  condense runs of equal states, then drop every run whose state equals the
+  key's stored current state (so a revert to the stored state is lost).
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def first_sightings(
 
 
 def condense_compat(states: DataFrame, key: str, time_col: str, diff: str) -> DataFrame:
-    """As-written condensing: order by time then state, keep where each run of equal states begins.
+    """Legacy condensing: order by time then state, keep where each run of equal states begins.
 
     No per-time deduplication is done, so a key may get two rows at one time.
     """
@@ -143,7 +144,7 @@ def replay_guard(rows: DataFrame, target: DataFrame, key: str, time_col: str) ->
 
 
 def delta_compat(states: DataFrame, target: DataFrame | None, key: str, time_col: str, diff: str) -> DataFrame:
-    """Rows to append under the as-written rules (reverts to the stored state are lost)."""
+    """Rows to append under the legacy rules (reverts to the stored state are lost)."""
     if target is None:
         return condense_compat(states, key, time_col, diff)
     guarded = replay_guard(states, target, key, time_col)

@@ -132,7 +132,7 @@ def s_project_details(log: DataFrame, run_id: str) -> DataFrame:
 
 
 def project_first_sightings(log: DataFrame) -> DataFrame:
-    """As-written project satellite input: first sighting of each (name, version) per role."""
+    """Legacy project satellite input: first sighting of each (name, version) per role."""
     seen = satellites.first_sightings(log, PROJECT_ROLES, ["name", "version"], "load_dte")
     return seen.select(
         hash_key("name").alias("project_hsh"),
@@ -195,7 +195,7 @@ def table_delta(
     Default rules: hubs append keys not stored (NULL equal to NULL); the link
     appends rows whose (link hash, ``load_dte``) is not stored; satellites use
     :func:`auditvault.operators.satellites.delta`.  ``compat`` applies the
-    as-written rules: NULL keys never match, the link is unguarded, satellites
+    legacy rules: NULL keys never match, the link is unguarded, satellites
     use :func:`auditvault.operators.satellites.delta_compat`.  ``link_range``
     bounds the stored link rows read by the guard to the batch's time range.
 

@@ -101,7 +101,7 @@ def s_project_details(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD
 
 
 def s_project_details_compat(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD) -> DataFrame:
-    """Version history under the as-written rules (first sightings, so rollbacks vanish)."""
+    """Version history under the legacy rules (first sightings, so rollbacks vanish)."""
     return vault.s_project_details_compat(log_of(spark, folder), run_id)
 
 
@@ -145,7 +145,7 @@ def sat_delta_invocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sat_delta_project_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Project satellite rows an incoming batch appends under the as-written rules."""
+    """Project satellite rows an incoming batch appends under the legacy rules."""
     stored, batch = _split(spark, folder)
     target = vault.s_project_details_compat(stored, FIRST_LOAD)
     d = satellites.delta_compat(vault.project_first_sightings(batch), target, "project_hsh", "load_dte", "diff_hsh")
@@ -368,7 +368,7 @@ def vault_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault_incremental_load_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Day-by-day load under the as-written rules (unguarded link, NULL keys never match)."""
+    """Day-by-day load under the legacy rules (unguarded link, NULL keys never match)."""
     loader, _ = _incremental(spark, folder, "vault_incremental_load_compat", compat=True)
     return loader.store.row_counts(VAULT_TABLES)
 
@@ -403,5 +403,5 @@ def vault_restart_load(
 
 
 def s_invocation_details_compat(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD) -> DataFrame:
-    """Run-detail history under the as-written rules: rows ordered by time then fingerprint, no per-instant choice."""
+    """Run-detail history under the legacy rules: rows ordered by time then fingerprint, no per-instant choice."""
     return vault.s_invocation_details_compat(log_of(spark, folder), run_id)

@@ -1,4 +1,4 @@
-"""Incremental satellite rules on one key, default and as-written (compat)."""
+"""Incremental satellite rules on one key, default and legacy (compat)."""
 
 import datetime as dt
 
@@ -24,7 +24,7 @@ def result(df) -> str:
 
 
 CASES = [
-    # stored, incoming, as written (compat), default
+    # stored, incoming, legacy (compat), default
     ("", "A1 A2 B3 B4 A5", "A1 B3 A5", "A1 B3 A5"),
     ("A1", "A2 A3", "", ""),
     ("A1", "A2 B3", "B3", "B3"),
@@ -44,7 +44,7 @@ def test_default_rules(spark, stored, incoming, compat, default):
 
 
 @pytest.mark.parametrize("stored,incoming,compat,default", CASES)
-def test_as_written_rules(spark, stored, incoming, compat, default):
+def test_legacy_rules(spark, stored, incoming, compat, default):
     target = frame(spark, stored) if stored else None
     assert result(satellites.delta_compat(frame(spark, incoming), target, "k", "t", "d")) == compat
 
