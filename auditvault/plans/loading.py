@@ -19,7 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import threading
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from auditvault.sources.store import TableStore
 
 LEDGER = "load_ledger"
 LATE_ROWS = "late_rows"
+LATE_SOURCE = "s_project_details"
+HUB_TABLES = ("h_invocation", "h_model", "h_project")
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -65,6 +68,17 @@ def staged_days(stage: DataFrame, column: str = "staged_at") -> list[dt.date]:
     return [r.d for r in rows if r.d is not None]
 
 
+def day_bounds(stage: DataFrame, column: str = "staged_at", time_col: str = "event_timestamp") -> list[tuple]:
+    """Per UTC staging day, in order: (day, least event time, greatest event time), from one aggregate."""
+    rows = (
+        stage.groupBy(F.to_date(column).alias("d"))
+        .agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
+        .orderBy("d")
+        .collect()
+    )
+    return [(r.d, r.lo, r.hi) for r in rows if r.d is not None]
+
+
 def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> DataFrame:
     """Rows staged on one UTC day; a range predicate the Parquet scan can push down."""
     start = ntz(dt.datetime.combine(day, dt.time()))
@@ -73,23 +87,33 @@ def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> Da
 
 
 class LoadHistory:
-    """A snapshot of the load ledger: batch id -> (loading run, first load time, tables appended).
+    """A snapshot of the load ledger: per batch and table, the loading run and first load time.
 
     Batches are few (one per staging day), so the snapshot is a small driver-side map.
     """
 
-    def __init__(self, batches: dict):
-        self.batches = batches
+    def __init__(self, entries: dict[tuple[str, str], tuple[str, dt.datetime]]):
+        self.entries = entries
+
+    def has(self, batch_id: str, table: str) -> bool:
+        return (batch_id, table) in self.entries
 
     def completed(self) -> set[str]:
-        return {b for b, (_, _, tables) in self.batches.items() if tables >= set(VAULT_TABLES)}
+        """Batches appended to all six tables."""
+        tables: dict[str, set[str]] = {}
+        for batch_id, table in self.entries:
+            tables.setdefault(batch_id, set()).add(table)
+        return {b for b, t in tables.items() if t >= set(VAULT_TABLES)}
+
+    def runs_from(self, batch_id: str, table: str) -> frozenset[str]:
+        """Loading runs of ``batch_id`` and of every batch first appended to ``table`` after it.
 
-    def runs_from(self, batch_id: str) -> frozenset[str]:
-        """Loading runs of ``batch_id`` and of every batch first loaded after it (empty on a first load)."""
-        if batch_id not in self.batches:
+        Empty when the batch was never appended to the table (a first load).
+        """
+        if (batch_id, table) not in self.entries:
             return frozenset()
-        first = self.batches[batch_id][1]
-        return frozenset(run for run, loaded, _ in self.batches.values() if loaded >= first)
+        first = self.entries[(batch_id, table)][1]
+        return frozenset(run for (b, t), (run, loaded) in self.entries.items() if t == table and loaded >= first)
 
 
 class VaultLoader:
@@ -101,13 +125,15 @@ class VaultLoader:
         self.report_late = report_late and not compat
         self.parallel = max(1, parallel)
         self._prepared = False
+        self._side_pool = ThreadPoolExecutor(2)
 
     def prepare(self) -> None:
-        """Create the six tables (and the late-row report) when missing."""
+        """Create the six tables, the ledger (and the late-row report) when missing."""
         if self._prepared:
             return
         for name in VAULT_TABLES:
             self.store.create_if_missing(name, VAULT_SCHEMAS[name])
+        self.store.create_if_missing(LEDGER, LEDGER_SCHEMA)
         if self.report_late:
             self.store.create_if_missing(LATE_ROWS, LATE_SCHEMA, partition_by="batch_id")
         self._prepared = True
@@ -140,7 +166,7 @@ class VaultLoader:
         appends run as concurrent Spark jobs.  The late-row report reads the
         satellites without the rows of this batch's and later loading runs, so
         it is the same whether it runs before, during or after the satellite
-        appends.  The ledger is written last, once every append has succeeded.
+        appends.  The ledger rows are written last, in one write.
         ``history`` is a ledger snapshot taken before the batch (read when
         not given).
         """
@@ -148,16 +174,15 @@ class VaultLoader:
         tables = [t for t in VAULT_TABLES if t in wanted]
         self.prepare()
         link_range = vault.batch_time_range(log)
-        exclude = (history or self.history()).runs_from(batch_id) | {run_id}
+        history = history or self.history()
 
         def append(name: str) -> int:
+            exclude = history.runs_from(batch_id, name) | {run_id}
             delta = vault.table_delta(name, log, self._target, run_id, self.compat, link_range, exclude)
             return self.store.append(name, delta)
 
         def report_late() -> None:
-            late = vault.late_satellite_rows(log, self._target, exclude_runs=exclude)
-            if late is not None:
-                self.store.overwrite_partition(LATE_ROWS, late, "batch_id", batch_id)
+            self._report_late(log, batch_id, history.runs_from(batch_id, LATE_SOURCE) | {run_id})
 
         with ThreadPoolExecutor(self.parallel) as pool:
             late_job = pool.submit(report_late) if self.report_late else None
@@ -165,20 +190,34 @@ class VaultLoader:
             appended = {name: job.result() for name, job in jobs.items()}
             if late_job is not None:
                 late_job.result()
-        ledger = [(batch_id, run_id, name, n, attempt or "") for name, n in appended.items()]
-        rows = self.store.spark.createDataFrame(ledger, T.StructType(LEDGER_SCHEMA.fields[:-1]))
-        self.store.append(LEDGER, rows.withColumn("loaded_at", F.current_timestamp()))
+        self._write_ledger([self._entry(batch_id, run_id, name, n, attempt) for name, n in appended.items()])
         return appended
 
+    def _report_late(self, log: DataFrame, batch_id: str, exclude: frozenset[str]) -> None:
+        late = vault.late_satellite_rows(log, self._target, exclude_runs=exclude)
+        if late is not None:
+            self.store.overwrite_partition(LATE_ROWS, late, "batch_id", batch_id)
+
+    @staticmethod
+    def _entry(batch_id: str, run_id: str, table: str, rows_appended: int, attempt: str | None) -> tuple:
+        return (batch_id, run_id, table, rows_appended, attempt or "", dt.datetime.now(dt.timezone.utc))
+
+    def _write_ledger(self, entries: list[tuple]) -> None:
+        """Append ledger rows in one small write (the ledger has a single writer)."""
+        if entries:
+            self.store.append(LEDGER, self.store.spark.createDataFrame(entries, LEDGER_SCHEMA))
+
+    def ledger(self) -> DataFrame | None:
+        """All ledger rows, or None before the first load."""
+        return self._target(LEDGER)
+
     def history(self) -> LoadHistory:
-        """What the ledger records now: each batch's loading run, first load time and tables."""
-        ledger = self._target(LEDGER)
+        """What the ledgers record now: per batch and table, the loading run and first load time."""
+        ledger = self.ledger()
         if ledger is None:
             return LoadHistory({})
-        rows = ledger.groupBy("batch_id", "run_id").agg(
-            F.min("loaded_at").alias("first_loaded"), F.collect_set("table_name").alias("tables")
-        ).collect()
-        return LoadHistory({r.batch_id: (r.run_id, r.first_loaded, frozenset(r.tables)) for r in rows})
+        rows = ledger.groupBy("batch_id", "table_name", "run_id").agg(F.min("loaded_at").alias("first_loaded")).collect()
+        return LoadHistory({(r.batch_id, r.table_name): (r.run_id, r.first_loaded) for r in rows})
 
     def completed_batches(self) -> set[str]:
         """Batches appended to all six tables, from the ledger."""
@@ -191,29 +230,102 @@ class VaultLoader:
         through: dt.date | None = None,
         replay: bool = False,
         attempt: str | None = None,
+        ledger_every: float = 5.0,
     ) -> str:
-        """Load a stage one UTC staging day at a time, in date order.
-
-        Days already appended to all six tables are skipped unless ``replay``.
-        ``through`` stops after that day.  Returns the attempt id recorded in
-        the ledger for the batches loaded.
+        """Load a stage one UTC staging day at a time, in date order, into every table.
+
+        Each table loads its days in order in its own thread, so a fast table
+        does not wait for a slow one; the link and the satellites load a day
+        only once all three hubs have it, so no loaded row lacks its hub row.
+        A day's satellite delta is computed against the state the day first
+        met: rows of its own and later days' loading runs are left out, so a
+        replay or a restart reproduces the original delta and appends only
+        what is missing.  Ledger rows are collected and written by this thread
+        every ``ledger_every`` seconds and at the end; a ledger row lost to a
+        failure only means that day is loaded again, which is idempotent.
+        Days a table already has are skipped unless ``replay``; ``through``
+        stops after that day.  Returns the attempt id recorded in the ledger.
         """
         attempt = attempt or uuid.uuid4().hex
+        self.prepare()
         history = self.history()
-        done = set() if replay else history.completed()
-        for day in staged_days(stage):
-            if through is not None and day > through:
-                break
-            batch_id = day.isoformat()
-            if batch_id in done:
-                continue
-            log = vault.invocation_log(rows_of_day(stage, day))
-            self.load_batch(log, run_id_for(day), batch_id, attempt=attempt, history=history)
+        days = [d for d in day_bounds(stage) if through is None or d[0] <= through]
+        later_runs = {}
+        runs_so_far: set[str] = set()
+        for day, _, _ in reversed(days):
+            runs_so_far.add(run_id_for(day))
+            later_runs[day] = frozenset(runs_so_far)
+        hubs_done = {(t, d[0]): threading.Event() for t in HUB_TABLES for d in days}
+        failed = threading.Event()
+        pending: list[tuple] = []
+        lock = threading.Lock()
+
+        def wait_for_hubs(day: dt.date) -> None:
+            for t in HUB_TABLES:
+                while not hubs_done[(t, day)].wait(1.0):
+                    if failed.is_set():
+                        raise RuntimeError("a hub load failed")
+            if failed.is_set():
+                raise RuntimeError("a hub load failed")
+
+        def chain(table: str) -> None:
+            try:
+                for day, lo, hi in days:
+                    batch_id, run_id = day.isoformat(), run_id_for(day)
+                    if table not in HUB_TABLES:
+                        wait_for_hubs(day)
+                    if replay or not history.has(batch_id, table):
+                        n = self._load_table_day(table, stage, day, batch_id, run_id, (lo, hi), later_runs[day])
+                        with lock:
+                            pending.append(self._entry(batch_id, run_id, table, n, attempt))
+                    if table in HUB_TABLES:
+                        hubs_done[(table, day)].set()
+            except BaseException:
+                failed.set()
+                for event in hubs_done.values():
+                    event.set()
+                raise
+
+        def flush() -> None:
+            with lock:
+                entries, pending[:] = list(pending), []
+            self._write_ledger(entries)
+
+        with ThreadPoolExecutor(len(VAULT_TABLES)) as pool:
+            jobs = [pool.submit(chain, t) for t in VAULT_TABLES]
+            while not all(job.done() for job in jobs):
+                wait(jobs, timeout=ledger_every)
+                flush()
+            flush()
+            for job in jobs:
+                job.result()
         return attempt
 
+    def _load_table_day(
+        self,
+        table: str,
+        stage: DataFrame,
+        day: dt.date,
+        batch_id: str,
+        run_id: str,
+        bounds: tuple,
+        exclude: frozenset[str],
+    ) -> int:
+        """Append one day's delta to one table (and report that day's late rows with the project satellite)."""
+        log = vault.invocation_log(rows_of_day(stage, day))
+        link_range = (ntz(bounds[0]), ntz(bounds[1])) if bounds[0] is not None else None
+        late = None
+        if table == LATE_SOURCE and self.report_late:
+            late = self._side_pool.submit(self._report_late, log, batch_id, exclude)
+        delta = vault.table_delta(table, log, self._target, run_id, self.compat, link_range, exclude)
+        n = self.store.append(table, delta)
+        if late is not None:
+            late.result()
+        return n
+
     def appended_by_attempt(self, attempt: str) -> DataFrame:
         """Rows appended per table by one load attempt: ``table_name``, ``rows_appended``."""
-        ledger = self.store.read(LEDGER).where(F.col("attempt") == attempt)
+        ledger = self.ledger().where(F.col("attempt") == attempt)
         names = self.store.spark.createDataFrame([(t,) for t in VAULT_TABLES], "table_name string")
         sums = ledger.groupBy("table_name").agg(F.sum("rows_appended").alias("rows_appended"))
         return names.join(sums, "table_name", "left").select(

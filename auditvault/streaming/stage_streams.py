@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from auditvault.functions.rules import stage_reject_reason
 from auditvault.operators.audit import counts_from_groups
-from auditvault.plans import vault
-from auditvault.plans.loading import VaultLoader, day_run_id, rows_of_day
+from auditvault.plans.loading import VaultLoader
 from auditvault.plans.vault_jobs import store_for
 from auditvault.schemas import VAULT_TABLES
 from auditvault.sources.store import TableStore
@@ -138,21 +137,14 @@ def stream_audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_stream_into_vault(stream: DataFrame, loader: VaultLoader, checkpoint: str) -> None:
     """Load a streamed stage into the vault, one UTC staging day at a time, in day order.
 
-    A micro-batch may carry several staging days; they are loaded one by one
-    under the daily rules and run ids.  Days already recorded in the load
-    ledger are skipped, so a restart after a failure resumes where it stopped.
+    A micro-batch may carry several staging days; they are loaded in day order
+    under the daily rules and run ids.  Days a table already has (by the load
+    ledger) are skipped, so a restart after a failure resumes where it stopped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        history = loader.history()
-        done = history.completed()
-        days = [r.d for r in batch.select(F.to_date("staged_at").alias("d")).distinct().orderBy("d").collect()]
-        for day in days:
-            if day is None or day.isoformat() in done:
-                continue
-            log = vault.invocation_log(rows_of_day(batch, day))
-            loader.load_batch(log, day_run_id(day), day.isoformat(), attempt=f"stream-{batch_id}", history=history)
+        loader.load_days(batch, attempt=f"stream-{batch_id}")
         batch.unpersist()
 
     _run(stream, handle, checkpoint)
