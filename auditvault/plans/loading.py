@@ -1,17 +1,17 @@
 """Loading the run-history vault: full refresh, batch by batch, replay and restart.
 
-Every batch is loaded by computing six deltas against the stored tables and
-appending them.  Each batch has its own loading run id, which every hub (but
-the run hub), link and satellite row it appends carries.  Ledger rows record,
-per batch and table, the rows appended, the loading run and the time; they are
-written once all of a batch's appends succeeded.
+A batch (one UTC staging day) is loaded by computing six deltas against the
+stored tables and appending them.  Each batch has its own loading run id,
+which every row it appends to the hubs (but the run hub), the link and the
+satellites carries.
 
 Loading a batch again appends nothing: hub and link deltas are anti-joins
 against everything stored, and satellite deltas are computed against the state
-the batch first met (rows of its own and later loading runs left out, as the
-ledger tells) and then stripped of rows already stored.  So a restarted load
-resumes from the first batch not appended to all six tables, and a replay of
-any batch is a no-op.  Loading run ids must therefore be unique per batch.
+the batch first met (rows of its own and later batches' loading runs left out)
+and then stripped of rows already stored.  So a restarted load can simply
+resume, and a replay of any batch is a no-op; loading run ids must be unique
+per batch.  A ledger records the rows appended per batch and table; it lets a
+restart skip finished work and reports what a load appended.
 """
 
 from __future__ import annotations
