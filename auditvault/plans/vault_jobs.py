@@ -17,7 +17,7 @@ from auditvault.context import ntz
 from auditvault.functions.hashing import hash_key
 from auditvault.operators import hubs, links, satellites, sequence
 from auditvault.plans import vault
-from auditvault.plans.loading import VaultLoader, day_run_id, rows_of_day, staged_days
+from auditvault.plans.loading import LATE_ROWS, VaultLoader, day_run_id, rows_of_day, staged_days
 from auditvault.schemas import VAULT_TABLES
 from auditvault.session import new_work_dir
 from auditvault.sources.store import TableStore
@@ -405,3 +405,19 @@ def vault_restart_load(
 def s_invocation_details_compat(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD) -> DataFrame:
     """Run-detail history under the legacy rules: rows ordered by time then fingerprint, no per-instant choice."""
     return vault.s_invocation_details_compat(log_of(spark, folder), run_id)
+
+
+def vault_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late project-satellite rows that the day-by-day load reported, per staged day.
+
+    Each row arrived behind a later stored state of its key and disagrees with
+    the state stored for its time (``stored_diff_hsh`` NULL when none was in force).
+    """
+    loader, _ = _incremental(spark, folder, "vault_late_rows_report")
+    return loader.store.read(LATE_ROWS).select(
+        "batch_id",
+        F.col("key_hsh").alias("project_hsh"),
+        "diff_hsh",
+        "load_dte",
+        "stored_diff_hsh",
+    )

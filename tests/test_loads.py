@@ -142,3 +142,15 @@ def vault_model_columns():
         "model_name string, flag_strict_mode string, flag_non_destructive string, flag_full_refresh string, "
         "initial_row_count bigint, invocation_row_count bigint, final_row_count bigint, staged_at timestamp_ntz"
     )
+
+
+def test_late_rows_report_matches_model(full_load):
+    loader, folder = full_load
+    expected = []
+    vault_model.load_days(stage_rows(folder), late=expected)
+    got = [
+        tuple(r)
+        for r in loader.store.read("late_rows").select("batch_id", "key_hsh", "diff_hsh", "load_dte", "stored_diff_hsh").collect()
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert expected

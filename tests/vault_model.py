@@ -16,17 +16,50 @@ def h(*values) -> str:
     return hashlib.md5("-".join("" if v is None else str(v) for v in values).encode()).hexdigest()
 
 
-def load_days(rows: list[dict]) -> dict[str, list[tuple]]:
-    """Load stage rows one UTC staging day at a time into empty tables."""
+def load_days(rows: list[dict], late: list | None = None) -> dict[str, list[tuple]]:
+    """Load stage rows one UTC staging day at a time into empty tables.
+
+    With ``late`` a list, the project-satellite rows reported late are added to
+    it as (day, key, diff, time, stored diff).
+    """
     tables = {n: [] for n in ["h_invocation", "h_model", "h_project", "l_invocation_history", "s_invocation_details", "s_project_details"]}
     by_day = defaultdict(list)
     for r in rows:
         by_day[r["staged_at"].date()].append(r)
     for day in sorted(by_day):
+        if late is not None:
+            late.extend((day.isoformat(), *row) for row in late_rows(tables["s_project_details"], by_day[day]))
         load_batch(tables, by_day[day], f"load-{day:%Y%m%d}")
     return tables
 
 
+def project_states(batch):
+    states = {}
+    for r in batch:
+        for name, version in ((r["project_name"], r["project_version"]), (r["package_name"], r["package_version"])):
+            key = (h(name), r["event_timestamp"])
+            cand = (h(version), "" if version is None else version, version)
+            if key not in states or cand[:2] > states[key][:2]:
+                states[key] = cand
+    return states
+
+
+def late_rows(stored, batch):
+    """Batch states at or before the key's latest stored time that disagree with the state in force."""
+    history = defaultdict(list)
+    for k, _, d, t, _ in stored:
+        history[k].append((t, d))
+    out = []
+    for (k, t), (d, _, _) in project_states(batch).items():
+        if k not in history or t > max(x[0] for x in history[k]):
+            continue
+        before = [x for x in history[k] if x[0] <= t]
+        in_force = max(before)[1] if before else None
+        if in_force != d:
+            out.append((k, d, t, in_force))
+    return out
+
+
 def _hub(stored, batch, key_of, make):
     known = {key_of(r) for r in stored}
     first = {}
