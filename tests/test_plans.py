@@ -15,7 +15,7 @@ READ_JOBS = {
         "s_invocation_details", "s_project_details", "s_project_details_compat", "h_model_delta", "link_delta",
         "sat_delta_project", "sat_delta_project_compat", "sat_delta_invocation", "sat_late_rows", "link_hub_lookup",
         "project_current_version", "pit_project_daily", "mart_run_history", "vault_integrity_checks",
-        "hash_key_ambiguities",
+        "hash_key_ambiguities", "s_invocation_details_compat",
     ]},
     **{n: getattr(audit_jobs, n) for n in ["audit_row_counts", "column_profile", "column_profile_approx", "audit_labeled_events"]},
     **{n: getattr(check_jobs, n) for n in [
@@ -26,7 +26,8 @@ READ_JOBS = {
         "run_summary", "row_count_drops", "stale_models", "version_rollout", "package_version_history",
         "engine_version_timeline", "column_type_history", "current_column_profiles", "daily_flag_usage",
         "distinct_models_daily_approx", "largest_models", "duplicate_stage_rows", "stage_arrival_lag",
-        "run_duration_percentiles", "model_growth_trend", "project_version_first_seen",
+        "run_duration_percentiles", "model_growth_trend", "project_version_first_seen", "s_column_profile",
+        "unaudited_runs",
     ]},
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
