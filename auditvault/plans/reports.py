@@ -314,3 +314,41 @@ def unaudited_runs(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("invocation_id", *MODEL_KEYS)
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )
+
+
+def column_profile_drift(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Column profiles whose empty or distinct count moved by more than ``factor`` since the previous audit.
+
+    Per model and column, audits are ordered by time (then by the profile, for
+    a deterministic order at equal times); an audit is output when either count
+    is more than ``factor`` times, or less than 1/``factor`` of, the previous
+    audit's count, a zero on one side counting as a jump when the other side is
+    not zero.  Audits with a NULL count are skipped.
+    """
+    cs = read_table(spark, folder, "column_stage").where(
+        F.col("empty_row_count").isNotNull() & F.col("unique_value_count").isNotNull()
+    )
+    keys = [*MODEL_KEYS, "column_name"]
+    marked = sequence.with_previous(
+        cs,
+        keys,
+        "event_timestamp",
+        ["empty_row_count", "unique_value_count"],
+        tiebreak=["empty_row_count", "unique_value_count", "data_type_name", "invocation_id"],
+        name="prev",
+    )
+
+    def jumped(col: str) -> F.Column:
+        now, before = F.col(col), F.col(f"prev.{col}")
+        return (now > before * factor) | (now * factor < before)
+
+    return marked.where(
+        F.col("prev").isNotNull() & (jumped("empty_row_count") | jumped("unique_value_count"))
+    ).select(
+        *keys,
+        "event_timestamp",
+        F.col("prev.empty_row_count").alias("previous_empty_row_count"),
+        "empty_row_count",
+        F.col("prev.unique_value_count").alias("previous_unique_value_count"),
+        "unique_value_count",
+    )

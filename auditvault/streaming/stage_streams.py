@@ -24,6 +24,8 @@ from auditvault.sources.store import TableStore
 from auditvault.streaming.sources import read_stream
 
 BATCH = "batch_id"
+# Files per micro-batch: bounds the rows one micro-batch holds, however much has landed.
+FILES_PER_TRIGGER = 64
 
 
 def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
@@ -76,7 +78,8 @@ def route_stage_stream(stream: DataFrame, store: TableStore, checkpoint: str) ->
 def stream_stage_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validate stage rows as they stream in; returns every routed row with its reason."""
     store = store_for(spark, "stream_stage_quarantine")
-    route_stage_stream(read_stream(spark, folder, "invocation_stage"), store, f"{store_location(store)}/_checkpoint")
+    stream = read_stream(spark, folder, "invocation_stage", FILES_PER_TRIGGER)
+    route_stage_stream(stream, store, f"{store_location(store)}/_checkpoint")
     return store.read("stage_clean").unionByName(store.read("stage_quarantine")).drop(BATCH)
 
 
@@ -116,7 +119,8 @@ def hourly_log_counts(stream: DataFrame) -> DataFrame:
 def stream_hourly_log_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly logged events and inserted rows per project, kept current while the stage streams in."""
     store = store_for(spark, "stream_hourly_log_counts")
-    emit_changes(hourly_log_counts(read_stream(spark, folder, "invocation_stage")), store, "hourly_counts", f"{store_location(store)}/_checkpoint")
+    stream = read_stream(spark, folder, "invocation_stage", FILES_PER_TRIGGER)
+    emit_changes(hourly_log_counts(stream), store, "hourly_counts", f"{store_location(store)}/_checkpoint")
     return latest_per_group(store.read("hourly_counts"), ["project_name", "window_start"]).select(
         "project_name", "window_start", "window_end", "events", "rows_inserted"
     )
@@ -126,7 +130,7 @@ def stream_audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run row counts of the audited models, kept current while their rows stream in."""
     store = store_for(spark, "stream_audit_row_counts")
     keys = ["model_schema", "model_name", "invocation_id"]
-    per_run = read_stream(spark, folder, "model_rows").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    per_run = read_stream(spark, folder, "model_rows", FILES_PER_TRIGGER).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     emit_changes(per_run, store, "rows_per_run", f"{store_location(store)}/_checkpoint")
     return counts_from_groups(latest_per_group(store.read("rows_per_run"), keys), ["model_schema", "model_name"])
 
@@ -143,9 +147,8 @@ def load_stream_into_vault(stream: DataFrame, loader: VaultLoader, checkpoint: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Not cached: each day's rows are read with a pushed-down staged_at range.
         loader.load_days(batch, attempt=f"stream-{batch_id}")
-        batch.unpersist()
 
     _run(stream, handle, checkpoint)
 
@@ -153,7 +156,8 @@ def load_stream_into_vault(stream: DataFrame, loader: VaultLoader, checkpoint: s
 def vault_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the streamed stage into the vault one staged day at a time; returns row counts."""
     loader = VaultLoader(store_for(spark, "vault_stream_load"))
-    load_stream_into_vault(read_stream(spark, folder, "invocation_stage"), loader, f"{store_location(loader.store)}/_checkpoint")
+    stream = read_stream(spark, folder, "invocation_stage", FILES_PER_TRIGGER)
+    load_stream_into_vault(stream, loader, f"{store_location(loader.store)}/_checkpoint")
     return loader.store.row_counts(VAULT_TABLES)
 
 
