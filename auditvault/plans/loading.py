@@ -238,9 +238,9 @@ class VaultLoader:
         does not wait for a slow one; the link and the satellites load a day
         only once all three hubs have it, so no loaded row lacks its hub row.
         A day's satellite delta is computed against the state the day first
-        met: rows of its own and later days' loading runs are left out, so a
-        replay or a restart reproduces the original delta and appends only
-        what is missing.  Ledger rows are collected and written by this thread
+        met: rows of its own and later days' loading runs (later in this stage,
+        or first loaded after it by the ledger) are left out, so a replay or a
+        restart reproduces the original delta and appends only what is missing.  Ledger rows are collected and written by this thread
         every ``ledger_every`` seconds and at the end; a ledger row lost to a
         failure only means that day is loaded again, which is idempotent.
         Days a table already has are skipped unless ``replay``; ``through``
@@ -275,7 +275,8 @@ class VaultLoader:
                     if table not in HUB_TABLES:
                         wait_for_hubs(day)
                     if replay or not history.has(batch_id, table):
-                        n = self._load_table_day(table, stage, day, batch_id, run_id, (lo, hi), later_runs[day])
+                        exclude = later_runs[day] | history.runs_from(batch_id, table)
+                        n = self._load_table_day(table, stage, day, batch_id, run_id, (lo, hi), exclude)
                         with lock:
                             pending.append(self._entry(batch_id, run_id, table, n, attempt))
                     if table in HUB_TABLES:

@@ -133,6 +133,10 @@ def test_replay_after_out_of_order_change_appends_nothing(spark):
     attempt = loader.load_days(st, replay=True)
     assert {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
     assert tables_of(loader.store) == first
+    first_day_only = st.where(F.col("staged_at") < F.lit("2026-03-02").cast("timestamp_ntz"))
+    attempt = loader.load_days(first_day_only, replay=True)
+    assert {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
+    assert tables_of(loader.store) == first
 
 
 def vault_model_columns():
@@ -154,3 +158,13 @@ def test_late_rows_report_matches_model(full_load):
     ]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert expected
+
+
+def test_replaying_one_early_day_alone_appends_nothing(spark):
+    loader, st = few_days(spark, "test_replay_one_day")
+    loader.load_days(st)
+    before = tables_of(loader.store)
+    first_day = staged_days(st)[0]
+    attempt = loader.load_days(rows_of_day(st, first_day), replay=True)
+    assert {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
+    assert tables_of(loader.store) == before
