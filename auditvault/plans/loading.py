@@ -86,6 +86,10 @@ def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> Da
     return stage.where((F.col(column) >= start) & (F.col(column) < end))
 
 
+class _Stopped(Exception):
+    """A table's load stopped because another table's load failed."""
+
+
 class LoadHistory:
     """A snapshot of the load ledger: per batch and table, the loading run and first load time.
 
@@ -264,9 +268,9 @@ class VaultLoader:
             for t in HUB_TABLES:
                 while not hubs_done[(t, day)].wait(1.0):
                     if failed.is_set():
-                        raise RuntimeError("a hub load failed")
+                        raise _Stopped()
             if failed.is_set():
-                raise RuntimeError("a hub load failed")
+                raise _Stopped()
 
         def chain(table: str) -> None:
             try:
@@ -298,8 +302,10 @@ class VaultLoader:
                 wait(jobs, timeout=ledger_every)
                 flush()
             flush()
-            for job in jobs:
-                job.result()
+        errors = [job.exception() for job in jobs if job.exception() is not None]
+        causes = [e for e in errors if not isinstance(e, _Stopped)]
+        if causes:
+            raise causes[0]
         return attempt
 
     def _load_table_day(

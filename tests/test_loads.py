@@ -168,3 +168,29 @@ def test_replaying_one_early_day_alone_appends_nothing(spark):
     attempt = loader.load_days(rows_of_day(st, first_day), replay=True)
     assert {r.table_name: r.rows_appended for r in loader.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
     assert tables_of(loader.store) == before
+
+
+def test_restart_after_a_failed_append_equals_uninterrupted_load(spark):
+    plain, st = few_days(spark, "test_failure_plain")
+    plain.load_days(st)
+    failing, _ = few_days(spark, "test_failure")
+    days = staged_days(st)
+    fail_on = days[len(days) // 2]
+    real_append = failing.store.append
+    calls = {"n": 0}
+
+    def append(name, df):
+        if name == "s_project_details":
+            calls["n"] += 1
+            if calls["n"] == len(days) // 2 + 1:
+                raise RuntimeError(f"simulated failure while loading {fail_on}")
+        return real_append(name, df)
+
+    failing.store.append = append
+    with pytest.raises(RuntimeError, match="simulated failure"):
+        failing.load_days(st)
+    failing.store.append = real_append
+    failing.load_days(st)
+    assert tables_of(failing.store) == tables_of(plain.store)
+    attempt = failing.load_days(st, replay=True)
+    assert {r.table_name: r.rows_appended for r in failing.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
