@@ -194,3 +194,18 @@ def test_restart_after_a_failed_append_equals_uninterrupted_load(spark):
     assert tables_of(failing.store) == tables_of(plain.store)
     attempt = failing.load_days(st, replay=True)
     assert {r.table_name: r.rows_appended for r in failing.appended_by_attempt(attempt).collect()} == {t: 0 for t in VAULT_TABLES}
+
+
+def test_day_by_day_vault_passes_integrity_checks(full_load):
+    from auditvault.plans.vault_jobs import vault_integrity
+
+    loader, _ = full_load
+    tables = {t: loader.store.read(t) for t in VAULT_TABLES}
+    results = {r.check_name: (r.failures, r.passed) for r in vault_integrity(tables).collect()}
+    assert results == {
+        "hub_key_unique": (0, True),
+        "hub_hash_unique": (0, True),
+        "link_orphans": (0, True),
+        "sat_adjacent_equal": (0, True),
+        "sat_orphans": (0, True),
+    }
