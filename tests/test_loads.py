@@ -209,3 +209,13 @@ def test_day_by_day_vault_passes_integrity_checks(full_load):
         "sat_adjacent_equal": (0, True),
         "sat_orphans": (0, True),
     }
+
+
+def test_full_refresh_twice_leaves_the_same_tables(spark):
+    loader, st = few_days(spark, "test_full_refresh_twice")
+    log = vault.invocation_log(st)
+    first = loader.full_refresh(log, "load-0001")
+    once = tables_of(loader.store)
+    second = loader.full_refresh(log, "load-0001")
+    assert first == second
+    assert tables_of(loader.store) == once

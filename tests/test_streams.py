@@ -72,3 +72,22 @@ def test_row_counts_stream_restart(spark, tmp_path):
     got = counts_from_groups(stage_streams.latest_per_group(store.read("rows_per_run"), keys), ["model_schema", "model_name"])
     expected = counts_per_run(spark.read.parquet(f"{scale_folder('sf0.001')}/model_rows.parquet"), ["model_schema", "model_name"])
     assert rows_of(got, expected.columns) == rows_of(expected, expected.columns)
+
+
+def test_stream_reads_only_files_of_its_table(spark, tmp_path):
+    folder, land_second = land(tmp_path, "model_rows", "row_id % 2 = 0", "row_id % 2 = 1")
+    land_second()
+    source = f"read_parquet('{scale_folder('sf0.001')}/model_rows.parquet')"
+    # Another table whose name starts like this one must not be streamed.
+    duckdb.sql(f"COPY (SELECT * FROM {source}) TO '{folder}/model_rows_archive.parquet' (FORMAT parquet)")
+    store = store_for(spark, "test_stream_names")
+    seen = []
+    query = (
+        read_stream(spark, folder, "model_rows")
+        .writeStream.foreachBatch(lambda df, _: seen.append(df.count()))
+        .option("checkpointLocation", f"{store.location}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert sum(seen) == spark.read.parquet(f"{scale_folder('sf0.001')}/model_rows.parquet").count()
