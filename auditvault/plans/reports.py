@@ -352,3 +352,34 @@ def column_profile_drift(spark: SparkSession, folder: str, factor: float = 2.0)
         F.col("prev.unique_value_count").alias("previous_unique_value_count"),
         "unique_value_count",
     )
+
+
+def run_model_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: how many built models its project owns, how many of those it audited, how many it skipped.
+
+    A run's project is the least project_name among its rows; a project owns
+    the catalog models (outside the audit's own schema) whose owner_name is the
+    project's name.  Models compare exactly by schema and name.
+    """
+    catalog = read_table(spark, folder, "model_catalog").where(F.col("model_schema") != METRICS_SCHEMA)
+    owned = catalog.groupBy("owner_name").agg(F.count_distinct(_model()).alias("owned_models"))
+    stage = _stage(spark, folder).where(F.col("invocation_id").isNotNull())
+    runs = stage.groupBy("invocation_id").agg(F.min("project_name").alias("project_name"))
+    logged = stage.select("invocation_id", *MODEL_KEYS).distinct().join(runs, "invocation_id")
+    audited = (
+        logged.join(catalog.select(*MODEL_KEYS, "owner_name"), MODEL_KEYS)
+        .where(F.col("owner_name") == F.col("project_name"))
+        .groupBy("invocation_id")
+        .agg(F.count_distinct(_model()).alias("audited_models"))
+    )
+    return (
+        runs.join(owned, runs["project_name"] == owned["owner_name"], "left")
+        .join(audited, "invocation_id", "left")
+        .select(
+            "invocation_id",
+            "project_name",
+            F.coalesce("owned_models", F.lit(0)).cast("bigint").alias("owned_models"),
+            F.coalesce("audited_models", F.lit(0)).cast("bigint").alias("audited_models"),
+            (F.coalesce("owned_models", F.lit(0)) - F.coalesce("audited_models", F.lit(0))).cast("bigint").alias("skipped_models"),
+        )
+    )

@@ -27,7 +27,7 @@ READ_JOBS = {
         "engine_version_timeline", "column_type_history", "current_column_profiles", "daily_flag_usage",
         "distinct_models_daily_approx", "largest_models", "duplicate_stage_rows", "stage_arrival_lag",
         "run_duration_percentiles", "model_growth_trend", "project_version_first_seen", "s_column_profile",
-        "unaudited_runs", "column_profile_drift",
+        "unaudited_runs", "column_profile_drift", "run_model_coverage",
     ]},
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
