@@ -137,3 +137,33 @@ def test_hash_key_separator_and_null_token_remove_ambiguities(spark):
     chosen = {r.h for r in df.select(hash_key("k1", "k2", sep="\u001f", null_token="\u0000").alias("h")).collect()}
     assert len(default) == 2
     assert len(chosen) == 4
+
+
+@pytest.mark.parametrize(
+    "run,schema,flags,counts,reason",
+    [
+        ("r", "s", ("Y", "N", "N"), (1, 2, 3), None),
+        ("r", "s", ("Y", "N", "N"), (None, None, 0), None),
+        (None, "s", (None, "N", "N"), (1, 2, 9), "missing_key"),
+        ("r", None, ("Y", "N", "N"), (1, 2, 3), "missing_key"),
+        ("r", "s", (None, "N", "N"), (1, 2, 3), "bad_flag"),
+        ("r", "s", ("y", "N", "N"), (1, 2, 3), "bad_flag"),
+        ("r", "s", (" Y", "N", "N"), (1, 2, 3), "bad_flag"),
+        ("r", "s", ("Y", "N", "N"), (1, 2, 4), "bad_counts"),
+        ("r", "s", ("Y", "N", "N"), (None, None, 5), "bad_counts"),
+        ("r", "s", ("Y", "N", "N"), (None, 2, 2), "bad_counts"),
+        ("r", "s", ("Y", "N", "N"), (-1, 2, 1), "bad_counts"),
+        ("r", "s", ("Y", "N", "N"), (0, 0, None), "bad_counts"),
+    ],
+)
+def test_stage_reject_reason(spark, run, schema, flags, counts, reason):
+    from auditvault.functions.rules import stage_reject_reason
+
+    row = (run, schema, "m", *flags, *counts)
+    df = spark.createDataFrame(
+        [row],
+        "invocation_id string, model_schema string, model_name string, flag_strict_mode string, "
+        "flag_non_destructive string, flag_full_refresh string, initial_row_count bigint, "
+        "invocation_row_count bigint, final_row_count bigint",
+    )
+    assert df.select(stage_reject_reason().alias("r")).first().r == reason
