@@ -1,0 +1,17 @@
+"""Cutting lineage between the steps of a job, in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from auditvault.session import new_work_dir
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once as Parquet below the shared folder and read back from there.
+
+    Later steps then neither repeat the work nor lose it with an executor.
+    """
+    path = new_work_dir(df.sparkSession, "llm")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
