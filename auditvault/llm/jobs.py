@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditvault.llm import bpe, packing, sharding
+from auditvault.llm import archives, bpe, classifier, packing, quality_rules, secrets, sharding
 from auditvault.llm.work import saved
 from auditvault.sources.tables import read_table
 
@@ -49,3 +49,38 @@ def byte_balanced_shards(spark: SparkSession, folder: str, shards: int = 40) ->
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def credential_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many of each base kind, and where all of them stand."""
+    found = secrets.scan(read_table(spark, folder, "documents"), "doc_id")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, *_ in secrets.BASE),
+        F.sha2(secrets.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def deduplicated_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives that hold each payload once, and report what the archives hold."""
+    return archives.rewritten(read_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier trained on the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = classifier.fit_on_labels(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", classifier.held_out("doc_id").alias("held_out"), classifier.scorer(spark, model)("text").alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def risk_controlled_quality(spark: SparkSession, folder: str, share: float = 0.02, level: float = 0.05) -> DataFrame:
+    """Measure all documents and keep those within cutoffs that reject at most `share` of a language's good documents."""
+    docs = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    known = quality_rules.measured(docs.join(good, "doc_id", "left_semi"), "lang").where(~quality_rules.base_failed())
+    limits = quality_rules.cutoffs(known, "lang", share, level)
+    judged = quality_rules.judge(quality_rules.measured(docs, "doc_id", "lang"), limits, "lang")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
