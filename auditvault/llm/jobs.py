@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditvault.llm import archives, bpe, classifier, packing, quality_rules, secrets, sharding
+from auditvault.llm import archives, bpe, classifier, near_text, packing, quality_rules, secrets, sharding
 from auditvault.llm.work import saved
 from auditvault.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def risk_controlled_quality(spark: SparkSession, folder: str, share: float = 0.0
     limits = quality_rules.cutoffs(known, "lang", share, level)
     judged = quality_rules.judge(quality_rules.measured(docs, "doc_id", "lang"), limits, "lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and the one document kept of it."""
+    return near_text.grouped(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "group_id", "kept")
