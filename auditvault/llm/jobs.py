@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditvault.llm import archives, bpe, classifier, near_text, packing, quality_rules, secrets, sharding
+from auditvault.llm import archives, bpe, classifier, near_text, near_vectors, packing, quality_rules, secrets, sharding
 from auditvault.llm.work import saved
 from auditvault.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def risk_controlled_quality(spark: SparkSession, folder: str, share: float = 0.0
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and the one document kept of it."""
     return near_text.grouped(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "group_id", "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors each embedding is linked to by a cosine of at least 0.95, and the component it is in."""
+    return near_vectors.linked(read_table(spark, folder, "embeddings"))
