@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditvault.llm import archives, bpe, classifier, near_text, near_vectors, packing, quality_rules, secrets, sharding
+from auditvault.llm import archives, bpe, classifier, near_text, near_vectors, packing, quality_rules, repeats, secrets, sharding
 from auditvault.llm.work import saved
 from auditvault.sources.tables import read_table
 
@@ -79,10 +79,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def risk_controlled_quality(spark: SparkSession, folder: str, share: float = 0.02, level: float = 0.05) -> DataFrame:
     """Measure all documents and keep those within cutoffs that reject at most `share` of a language's good documents."""
     docs = read_table(spark, folder, "documents")
+    measures = saved(quality_rules.measured(docs, "doc_id", "lang"))
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    known = quality_rules.measured(docs.join(good, "doc_id", "left_semi"), "lang").where(~quality_rules.base_failed())
-    limits = quality_rules.cutoffs(known, "lang", share, level)
-    judged = quality_rules.judge(quality_rules.measured(docs, "doc_id", "lang"), limits, "lang")
+    known = measures.join(good, "doc_id", "left_semi").where(~quality_rules.base_failed())
+    judged = quality_rules.judge(measures, quality_rules.cutoffs(known, "lang", share, level), "lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
@@ -94,3 +94,9 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many vectors each embedding is linked to by a cosine of at least 0.95, and the component it is in."""
     return near_vectors.linked(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 200-byte string that also starts elsewhere is removed."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs, with_text=False).select("row.*", "n_bytes", "n_removed", "n_spans", "kept_sha256")

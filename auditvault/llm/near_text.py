@@ -156,10 +156,16 @@ def groups(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFr
 
 
 def grouped(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
-    """All rows with `group_id`, the least id of the group of near duplicates, and `kept`, true for one row of each group."""
-    found = saved(groups(docs, text, order)).select(F.col("text_key").alias("__key"), F.col("group").alias("group_id"))
-    docs = docs.withColumn("__key", F.md5(F.col(text).cast("binary")))
-    docs = docs.join(found, "__key", "left").drop("__key")
-    return docs.withColumn("group_id", F.when(F.col(text).isNull(), F.col(order)).otherwise(F.col("group_id"))).withColumn(
-        "kept", F.col("group_id").eqNullSafe(F.col(order))
-    )
+    """All rows with `text_key`, `group_id` (the least id of the group of near duplicates) and `kept` (that row stays)."""
+    found = saved(groups(docs, text, order)).select("text_key", F.col("group").alias("group_id"))
+    docs = docs.withColumn("text_key", F.md5(F.col(text).cast("binary"))).join(found, "text_key", "left")
+    docs = docs.withColumn("group_id", F.when(F.col(text).isNull(), F.col(order)).otherwise(F.col("group_id")))
+    return docs.withColumn("kept", F.col("group_id").eqNullSafe(F.col(order)))
+
+
+def deduplicated(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
+    """One row of each group of near duplicates, with the columns of `docs`; a repeated row stays once."""
+    rest = F.struct(*(c for c in docs.columns if c not in (text, order)), F.lit(0).alias("__")).alias("__rest")
+    kept = grouped(docs.select(F.col(order).alias("id"), F.col(text).alias("text"), rest), "text", "id").where("kept")
+    kept = kept.dropDuplicates(["text_key", "id"])
+    return kept.select(*(F.col({order: "id", text: "text"}.get(c, f"__rest.`{c}`")).alias(c) for c in docs.columns))
