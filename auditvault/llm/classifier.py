@@ -91,22 +91,25 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 8, r
     return Model(vectors @ (output[1] - output[0]), float(bias[1] - bias[0]), prior)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model learned from all rows of the partition."""
+    found = []
     for batch in batches:
         for i in range(batch.num_rows):
-            found = np.concatenate([b for b, _ in features(*textbytes.utf8(batch.column("text").slice(i, 1)))])
-            buckets, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_pydict(
-                {"buckets": [buckets.astype("<i4").tobytes()], "counts": [counts.astype("<i4").tobytes()], "label": batch.column("label").slice(i, 1)}
-            )
+            every = np.concatenate([b for b, _ in features(*textbytes.utf8(batch.column("text").slice(i, 1)))])
+            buckets, counts = np.unique(every, return_counts=True)
+            found.append((buckets, counts.astype(np.int32), batch.column("label")[i].as_py()))
+    model = train(sorted(found, key=lambda e: (e[2], len(e[0]), e[0].tobytes())))
+    yield pa.RecordBatch.from_pydict({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias], "prior": [model.prior]})
 
 
 def fit(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
-    """Train on rows of text and label (0 or 1), of which there may be at most `most`."""
-    rows = labelled.select("text", F.col("label").cast("int")).where("label is not null").limit(most)
-    rows = rows.mapInArrow(_examples, "buckets binary, counts binary, label int").collect()
-    found = [(np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.counts, "<i4"), r.label) for r in rows]
-    return train(sorted(found, key=lambda e: (e[2], len(e[0]), e[0].tobytes())))
+    """Train in one task on rows of text and label (0 or 1), of which at most `most` are used."""
+    rows = labelled.select("text", F.col("label").cast("int")).where("label is not null").limit(most).coalesce(1)
+    found = rows.mapInArrow(_trained, "weights binary, bias double, prior double").first()
+    if found is None:
+        return train([])
+    return Model(np.frombuffer(found.weights, "<f4").astype(np.float64), found.bias, found.prior)
 
 
 def scorer(spark: SparkSession, model: Model):
