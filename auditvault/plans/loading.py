@@ -10,8 +10,9 @@ against everything stored, and satellite deltas are computed against the state
 the batch first met (rows of its own and later batches' loading runs left out)
 and then stripped of rows already stored.  So a restarted load can simply
 resume, and a replay of any batch is a no-op; loading run ids must be unique
-per batch.  A ledger records the rows appended per batch and table; it lets a
-restart skip finished work and reports what a load appended.
+per batch.  A ledger marks each batch before its first append and records, once
+it is done, the rows appended and how much of the stage they came from.  A
+restart skips finished work, and a day that has grown since is loaded again.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
-import threading
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ LEDGER = "load_ledger"
 LATE_ROWS = "late_rows"
 LATE_SOURCE = "s_project_details"
 HUB_TABLES = ("h_invocation", "h_model", "h_project")
+# Tables whose rows for a backlog of days can be told in one pass.
+SET_TABLES = (*HUB_TABLES, "l_invocation_history")
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -43,6 +46,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows_appended", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("stage_rows", T.LongType()),
+        T.StructField("last_staged", T.TimestampNTZType()),
     ]
 )
 LATE_SCHEMA = T.StructType(
@@ -69,14 +74,17 @@ def staged_days(stage: DataFrame, column: str = "staged_at") -> list[dt.date]:
 
 
 def day_bounds(stage: DataFrame, column: str = "staged_at", time_col: str = "event_timestamp") -> list[tuple]:
-    """Per UTC staging day, in order: (day, least event time, greatest event time), from one aggregate."""
+    """Per UTC staging day, in order: (day, least event time, greatest event time, rows, last staging time)."""
     rows = (
         stage.groupBy(F.to_date(column).alias("d"))
-        .agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
+        .agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"), F.count(F.lit(1)).alias("n"), F.max(column).alias("last"))
         .orderBy("d")
         .collect()
     )
-    return [(r.d, r.lo, r.hi) for r in rows if r.d is not None]
+    unstaged = sum(r.n for r in rows if r.d is None)
+    if unstaged:
+        raise ValueError(f"{unstaged} rows have no {column}, so no day to load them with")
+    return [(r.d, r.lo, r.hi, r.n, r["last"]) for r in rows]
 
 
 def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> DataFrame:
@@ -86,38 +94,28 @@ def rows_of_day(stage: DataFrame, day: dt.date, column: str = "staged_at") -> Da
     return stage.where((F.col(column) >= start) & (F.col(column) < end))
 
 
-class _Stopped(Exception):
-    """A table's load stopped because another table's load failed."""
-
-
 class LoadHistory:
-    """A snapshot of the load ledger: per batch and table, the loading run and first load time.
+    """A snapshot of the load ledger: per batch and table, the loading run, when it began and what it has loaded.
 
     Batches are few (one per staging day), so the snapshot is a small driver-side map.
     """
 
-    def __init__(self, entries: dict[tuple[str, str], tuple[str, dt.datetime]]):
+    def __init__(self, entries: dict[tuple[str, str], tuple[str, dt.datetime, set[tuple]]]):
         self.entries = entries
 
-    def has(self, batch_id: str, table: str) -> bool:
-        return (batch_id, table) in self.entries
-
-    def completed(self) -> set[str]:
-        """Batches appended to all six tables."""
-        tables: dict[str, set[str]] = {}
-        for batch_id, table in self.entries:
-            tables.setdefault(batch_id, set()).add(table)
-        return {b for b, t in tables.items() if t >= set(VAULT_TABLES)}
+    def has(self, batch_id: str, table: str, extent: tuple) -> bool:
+        """Whether the table holds the batch as far as the stage goes: ``extent`` is its rows and last staging time."""
+        return extent in self.entries.get((batch_id, table), ("", None, set()))[2]
 
     def runs_from(self, batch_id: str, table: str) -> frozenset[str]:
-        """Loading runs of ``batch_id`` and of every batch first appended to ``table`` after it.
+        """Loading runs of ``batch_id`` and of every batch begun on ``table`` after it.
 
-        Empty when the batch was never appended to the table (a first load).
+        Empty when the batch was never begun (a first load).
         """
         if (batch_id, table) not in self.entries:
             return frozenset()
-        first = self.entries[(batch_id, table)][1]
-        return frozenset(run for (b, t), (run, loaded) in self.entries.items() if t == table and loaded >= first)
+        first = (self.entries[(batch_id, table)][1], batch_id)
+        return frozenset(run for (b, t), (run, begun, _) in self.entries.items() if t == table and (begun, b) >= first)
 
 
 class VaultLoader:
@@ -129,7 +127,7 @@ class VaultLoader:
         self.report_late = report_late and not compat
         self.parallel = max(1, parallel)
         self._prepared = False
-        self._side_pool = ThreadPoolExecutor(2)
+        self._ledger_lock = Lock()
 
     def prepare(self) -> None:
         """Create the six tables, the ledger (and the late-row report) when missing."""
@@ -179,6 +177,7 @@ class VaultLoader:
         self.prepare()
         link_range = vault.batch_time_range(log)
         history = history or self.history()
+        self._write_ledger([self._entry(batch_id, run_id, name, None, attempt) for name in tables])
 
         def append(name: str) -> int:
             exclude = history.runs_from(batch_id, name) | {run_id}
@@ -203,12 +202,17 @@ class VaultLoader:
             self.store.overwrite_partition(LATE_ROWS, late, "batch_id", batch_id)
 
     @staticmethod
-    def _entry(batch_id: str, run_id: str, table: str, rows_appended: int, attempt: str | None) -> tuple:
-        return (batch_id, run_id, table, rows_appended, attempt or "", dt.datetime.now(dt.timezone.utc))
+    def _entry(
+        batch_id: str, run_id: str, table: str, rows_appended: int | None, attempt: str | None, extent: tuple = (None, None)
+    ) -> tuple:
+        """A ledger row; one without ``rows_appended`` marks that the batch is about to be appended."""
+        return (batch_id, run_id, table, rows_appended, attempt or "", dt.datetime.now(dt.timezone.utc), *extent)
 
     def _write_ledger(self, entries: list[tuple]) -> None:
-        """Append ledger rows in one small write (the ledger has a single writer)."""
-        if entries:
+        """Append ledger rows in one small write, one writer at a time."""
+        with self._ledger_lock:
+            if not entries:
+                return
             self.store.append(LEDGER, self.store.spark.createDataFrame(entries, LEDGER_SCHEMA))
 
     def ledger(self) -> DataFrame | None:
@@ -220,12 +224,9 @@ class VaultLoader:
         ledger = self.ledger()
         if ledger is None:
             return LoadHistory({})
-        rows = ledger.groupBy("batch_id", "table_name", "run_id").agg(F.min("loaded_at").alias("first_loaded")).collect()
-        return LoadHistory({(r.batch_id, r.table_name): (r.run_id, r.first_loaded) for r in rows})
-
-    def completed_batches(self) -> set[str]:
-        """Batches appended to all six tables, from the ledger."""
-        return self.history().completed()
+        done = F.when(F.col("rows_appended").isNotNull(), F.struct("stage_rows", "last_staged"))
+        found = ledger.groupBy("batch_id", "table_name", "run_id").agg(F.min("loaded_at").alias("begun"), F.collect_set(done).alias("done"))
+        return LoadHistory({(r.batch_id, r.table_name): (r.run_id, r.begun, {tuple(d) for d in r.done}) for r in found.collect()})
 
     def load_days(
         self,
@@ -234,99 +235,66 @@ class VaultLoader:
         through: dt.date | None = None,
         replay: bool = False,
         attempt: str | None = None,
-        ledger_every: float = 5.0,
     ) -> str:
-        """Load a stage one UTC staging day at a time, in date order, into every table.
-
-        Each table loads its days in order in its own thread, so a fast table
-        does not wait for a slow one; the link and the satellites load a day
-        only once all three hubs have it, so no loaded row lacks its hub row.
-        A day's satellite delta is computed against the state the day first
-        met: rows of its own and later days' loading runs (later in this stage,
-        or first loaded after it by the ledger) are left out, so a replay or a
-        restart reproduces the original delta and appends only what is missing.  Ledger rows are collected and written by this thread
-        every ``ledger_every`` seconds and at the end; a ledger row lost to a
-        failure only means that day is loaded again, which is idempotent.
-        Days a table already has are skipped unless ``replay``; ``through``
-        stops after that day.  Returns the attempt id recorded in the ledger.
+        """Load a stage in batches of one UTC staging day, in date order, into every table.
+
+        The hubs are loaded first, so no row of the link or a satellite lacks
+        its hub row.  A hub or the link takes all missing days in one job, as
+        its rows depend only on the earliest day that holds a key.  A satellite
+        takes day after day, each against the state that the day first met: for
+        a day begun before, rows of its own and later begun runs are left out,
+        so a replay or a restart reproduces the original delta and appends only
+        what is missing; a day that arrives late meets all that is stored.
+
+        Days that a table has in full are skipped unless ``replay``; a day that
+        has grown in the stage is loaded again.  ``through`` stops after that
+        day.  Returns the attempt id recorded in the ledger.
         """
         attempt = attempt or uuid.uuid4().hex
         self.prepare()
         history = self.history()
         days = [d for d in day_bounds(stage) if through is None or d[0] <= through]
-        later_runs = {}
-        runs_so_far: set[str] = set()
-        for day, _, _ in reversed(days):
-            runs_so_far.add(run_id_for(day))
-            later_runs[day] = frozenset(runs_so_far)
-        hubs_done = {(t, d[0]): threading.Event() for t in HUB_TABLES for d in days}
-        failed = threading.Event()
-        pending: list[tuple] = []
-        lock = threading.Lock()
-
-        def wait_for_hubs(day: dt.date) -> None:
-            for t in HUB_TABLES:
-                while not hubs_done[(t, day)].wait(1.0):
-                    if failed.is_set():
-                        raise _Stopped()
-            if failed.is_set():
-                raise _Stopped()
-
-        def chain(table: str) -> None:
+        missing = {t: [d for d in days if replay or not history.has(d[0].isoformat(), t, d[3:])] for t in VAULT_TABLES}
+        entry = lambda table, day, n: self._entry(day[0].isoformat(), run_id_for(day[0]), table, n, attempt, day[3:])
+        self._write_ledger([entry(t, d, None) for t in VAULT_TABLES for d in missing[t]])
+
+        def load(table: str) -> list[tuple]:
+            own = missing[table]
+            if table in SET_TABLES and not self.compat and own:
+                runs = {day[0]: run_id_for(day[0]) for day in own}
+                delta = vault.backlog_delta(table, stage, runs, self._target)
+                # rows of a backlog are recorded with its last day
+                n = self.store.append(table, delta)
+                return [entry(table, day, n if day is own[-1] else 0) for day in own]
+            done = []
             try:
-                for day, lo, hi in days:
-                    batch_id, run_id = day.isoformat(), run_id_for(day)
-                    if table not in HUB_TABLES:
-                        wait_for_hubs(day)
-                    if replay or not history.has(batch_id, table):
-                        exclude = later_runs[day] | history.runs_from(batch_id, table)
-                        n = self._load_table_day(table, stage, day, batch_id, run_id, (lo, hi), exclude)
-                        with lock:
-                            pending.append(self._entry(batch_id, run_id, table, n, attempt))
-                    if table in HUB_TABLES:
-                        hubs_done[(table, day)].set()
+                for day in own:
+                    exclude = history.runs_from(day[0].isoformat(), table)
+                    done.append(entry(table, day, self._load_table_day(table, stage, day, run_id_for(day[0]), exclude)))
             except BaseException:
-                failed.set()
-                for event in hubs_done.values():
-                    event.set()
+                self._write_ledger(done)
                 raise
-
-        def flush() -> None:
-            with lock:
-                entries, pending[:] = list(pending), []
-            self._write_ledger(entries)
-
-        with ThreadPoolExecutor(len(VAULT_TABLES)) as pool:
-            jobs = [pool.submit(chain, t) for t in VAULT_TABLES]
-            while not all(job.done() for job in jobs):
-                wait(jobs, timeout=ledger_every)
-                flush()
-            flush()
-        errors = [job.exception() for job in jobs if job.exception() is not None]
-        causes = [e for e in errors if not isinstance(e, _Stopped)]
-        if causes:
-            raise causes[0]
+            return done
+
+        for group in (HUB_TABLES, [t for t in VAULT_TABLES if t not in HUB_TABLES]):
+            with ThreadPoolExecutor(len(VAULT_TABLES)) as pool:
+                jobs = [pool.submit(load, t) for t in group]
+            errors = [job.exception() for job in jobs if job.exception() is not None]
+            self._write_ledger([e for job in jobs if job.exception() is None for e in job.result()])
+            if errors:
+                raise errors[0]
         return attempt
 
-    def _load_table_day(
-        self,
-        table: str,
-        stage: DataFrame,
-        day: dt.date,
-        batch_id: str,
-        run_id: str,
-        bounds: tuple,
-        exclude: frozenset[str],
-    ) -> int:
+    def _load_table_day(self, table: str, stage: DataFrame, day: tuple, run_id: str, exclude: frozenset[str]) -> int:
         """Append one day's delta to one table (and report that day's late rows with the project satellite)."""
-        log = vault.invocation_log(rows_of_day(stage, day))
-        link_range = (ntz(bounds[0]), ntz(bounds[1])) if bounds[0] is not None else None
-        late = None
-        if table == LATE_SOURCE and self.report_late:
-            late = self._side_pool.submit(self._report_late, log, batch_id, exclude)
+        log = vault.invocation_log(rows_of_day(stage, day[0]))
+        link_range = (ntz(day[1]), ntz(day[2])) if day[1] is not None else None
         delta = vault.table_delta(table, log, self._target, run_id, self.compat, link_range, exclude)
-        n = self.store.append(table, delta)
-        if late is not None:
+        if table != LATE_SOURCE or not self.report_late:
+            return self.store.append(table, delta)
+        with ThreadPoolExecutor(1) as beside:
+            late = beside.submit(self._report_late, log, day[0].isoformat(), exclude | {run_id})
+            n = self.store.append(table, delta)
             late.result()
         return n
 

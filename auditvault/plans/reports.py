@@ -156,7 +156,7 @@ def daily_flag_usage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_models_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def distinct_models_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per day: exact logged events and an approximate count of distinct models (HyperLogLog++)."""
     return _stage(spark, folder).groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -309,11 +309,8 @@ def unaudited_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that wrote rows to built models but logged no audit event, with the rows they wrote per model."""
     rows = read_table(spark, folder, "model_rows").where(F.col("invocation_id").isNotNull())
     logged = _stage(spark, folder).where(F.col("invocation_id").isNotNull()).select("invocation_id").distinct()
-    return (
-        rows.join(logged, "invocation_id", "left_anti")
-        .groupBy("invocation_id", *MODEL_KEYS)
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-    )
+    written = rows.groupBy("invocation_id", *MODEL_KEYS).agg(F.count(F.lit(1)).alias("rows_written"))
+    return written.join(logged, "invocation_id", "left_anti")
 
 
 def column_profile_drift(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:

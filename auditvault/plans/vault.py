@@ -14,6 +14,7 @@ event time of the logged row, not the time of loading.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from auditvault.context import ntz
 from auditvault.functions.hashing import hash_key
 from auditvault.operators import hubs, links, satellites
-from auditvault.schemas import COUNT_COLUMNS, EVENT_COLUMNS, FLAG_COLUMNS, VAULT_COLUMNS, VAULT_TABLES
+from auditvault.schemas import COUNT_COLUMNS, EVENT_COLUMNS, FLAG_COLUMNS, VAULT_COLUMNS
 
 # Business-key and payload columns of every hash, in hashing order.
 HASH_INPUTS: dict[str, list[str]] = {
@@ -245,16 +246,32 @@ def _replay_safe_delta(states: DataFrame, stored: DataFrame | None, key: str, ex
     return d.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti")
 
 
-def vault_deltas(
-    log: DataFrame,
-    target: Target,
-    run_id: str,
-    compat: bool = False,
-    link_range: tuple[Column, Column] | None = None,
-    exclude_runs: frozenset[str] = frozenset(),
-) -> dict[str, DataFrame]:
-    """The deltas of all six tables for one batch (see :func:`table_delta`)."""
-    return {t: table_delta(t, log, target, run_id, compat, link_range, exclude_runs) for t in VAULT_TABLES}
+def backlog_delta(name: str, stage: DataFrame, runs: dict[dt.date, str], target: Target) -> DataFrame:
+    """The rows that loading the days of ``runs`` one by one would append to a hub or the link, in one pass.
+
+    A key's hub row comes from the earliest day that holds it, at its least time there; of link rows with
+    one hash and time, those of the earliest day are kept.
+    """
+    day = F.to_date("staged_at")
+    stage = stage.where((F.col("staged_at") >= ntz(dt.datetime.combine(min(runs), dt.time()))) & day.isin(*runs))
+    # day first, so the least pair is that of the earliest day
+    dated = F.struct(day.alias("day"), F.col("event_timestamp").alias("time"))
+    log = stage.select(*EVENT_COLUMNS, dated.alias("load_dte"))
+    run_of = F.create_map(*(F.lit(x) for pair in runs.items() for x in pair))
+    undated = {"load_dte": F.col("load_dte.time")}
+    stamped = undated | {"invocation_id": run_of[F.col("load_dte.day")]}
+    if name == "h_invocation":
+        return hubs.new_keys(h_invocation(log).withColumns(undated), target(name), ["invocation_id"])
+    if name == "h_model":
+        return hubs.new_keys(h_model(log, "").withColumns(stamped), target(name), ["model_schema", "model_name"])
+    if name == "h_project":
+        return hubs.new_keys(h_project(log, "").withColumns(stamped), target(name), ["project_name"])
+    if name == "l_invocation_history":
+        rows = link_rows(log, "").withColumns({"__day": F.col("load_dte.day")} | stamped)
+        first = rows.groupBy(*links.LINK_GUARD).agg(F.min("__day").alias("__day"))
+        rows = rows.join(first, [*links.LINK_GUARD, "__day"], "left_semi").select(*VAULT_COLUMNS[name])
+        return links.new_link_rows(rows, target(name))
+    raise ValueError(f"not a hub or the link: {name}")
 
 
 def late_satellite_rows(

@@ -217,7 +217,8 @@ def pit_project_daily(
     """Version in force for every project or package name at each midnight of a span."""
     log = log_of(spark, folder)
     sat = vault.s_project_details(log, FIRST_LOAD)
-    spine = vault.h_project(log, FIRST_LOAD).select(
+    # names that hash alike, such as NULL and '', share a history
+    spine = vault.h_project(log, FIRST_LOAD).select("project_hsh").distinct().select(
         "project_hsh", F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 DAY"))).alias("as_of")
     )
     return satellites.snapshot(spine, sat, "project_hsh", "as_of", ["project_version", "diff_hsh"])

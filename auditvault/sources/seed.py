@@ -16,7 +16,8 @@ PEOPLE_COLUMNS = ["id", "first_name", "last_name", "email", "ip_address", "creat
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field and its comma: wrapped in double quotes, or without commas.
+FIELD = r'("[^"]*(?:""[^"]*)*"|[^,]*),'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -26,7 +27,7 @@ def strip_one_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of one CSV line, quotes removed from quoted fields."""
-    raw = F.split(strip_one_cr(line), SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(strip_one_cr(line), F.lit(",")), F.lit(FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(

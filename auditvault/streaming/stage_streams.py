@@ -24,6 +24,7 @@ from auditvault.sources.store import TableStore
 from auditvault.streaming.sources import read_stream
 
 BATCH = "batch_id"
+LANDED = "landed_stage"
 # Files per micro-batch: bounds the rows one micro-batch holds, however much has landed.
 FILES_PER_TRIGGER = 64
 
@@ -139,18 +140,20 @@ def stream_audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_stream_into_vault(stream: DataFrame, loader: VaultLoader, checkpoint: str) -> None:
-    """Load a streamed stage into the vault, one UTC staging day at a time, in day order.
+    """Load what a streamed stage holds by now into the vault, one UTC staging day at a time, in day order.
 
-    A micro-batch may carry several staging days; they are loaded in day order
-    under the daily rules and run ids.  Days a table already has (by the load
-    ledger) are skipped, so a restart after a failure resumes where it stopped.
+    A day's rows may be spread over files and micro-batches, so micro-batches
+    only land their rows in the store, each in a partition of its own that a
+    retry overwrites.  The landed days are then loaded from there; those that
+    have grown since an earlier run are loaded again.
     """
+    loader.store.create_if_missing(LANDED, _schema_with_batch(stream.schema), partition_by=BATCH)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Not cached: each day's rows are read with a pushed-down staged_at range.
-        loader.load_days(batch, attempt=f"stream-{batch_id}")
+    def land(batch: DataFrame, batch_id: int) -> None:
+        loader.store.overwrite_partition(LANDED, batch, BATCH, str(batch_id))
 
-    _run(stream, handle, checkpoint)
+    _run(stream, land, checkpoint)
+    loader.load_days(loader.store.read(LANDED).drop(BATCH))
 
 
 def vault_stream_load(spark: SparkSession, folder: str) -> DataFrame:
