@@ -80,9 +80,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     0: the token reaches the range's edge, so other ranges matter; 1: the context repeats; 2: it does and the token has other
     contexts (one row of each context); 3: the context is alone but the token is not.
     """
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     token, context = table["token"].to_numpy(), table["context"].to_numpy()
     order = np.lexsort((context, token))
     token, context = token[order], context[order]

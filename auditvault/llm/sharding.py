@@ -65,9 +65,9 @@ def shard(rows: DataFrame, group: Column, size: Column, shards: int) -> DataFram
     parts = difference([s for _, s in alone + bundles], shards)
     plan = [(g, None, p) for (g, _), p in zip(alone, parts, strict=False)]
     plan += [(None, b, p) for (b, _), p in zip(bundles, parts[len(alone) :], strict=True)]
-    plan = spark.createDataFrame(plan, "g long, b long, shard int")
+    plan = spark.createDataFrame(plan, "__g long, __b long, shard int")
     item = lambda g, b: F.struct(F.col(b).isNull(), F.coalesce(b, g))
-    placed = rows.join(F.broadcast(plan), item("__group", "__bundle") == item("g", "b")).select(*names, "shard", "__group", "__size")
+    placed = rows.join(F.broadcast(plan), item("__group", "__bundle") == item("__g", "__b")).select(*names, "shard", "__group", "__size")
     return numbered(placed, names, max(64, n_rows // RUN_ROWS)).select(*names, "shard", "slot")
 
 
