@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from auditvault.llm import textbytes
 
 #: Distinct fragments a task remembers before starting afresh; each takes some 200 bytes.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
