@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditvault.operators import sequence
+from auditvault.session import saved
 
 
 def one_state_per_time(df: DataFrame, key: str, time_col: str, diff: str, payload: Sequence[str]) -> DataFrame:
@@ -88,6 +89,38 @@ def delta(
     return marked.where(fresh & changed).drop("__p", "__high_water", "__stored_diff")
 
 
+def stored_before(turns: DataFrame, rows: DataFrame, time_col: str, diff: str) -> DataFrame:
+    """Per ``own`` (key and turn) of ``turns``, the key's latest row of an earlier turn; none for a key's first turn.
+
+    Rows are reduced to one per key and turn before a key's turns meet.
+    """
+    last = rows.groupBy("own").agg(F.max(F.struct(time_col, diff)).alias("last"))
+    marks = turns.select("own", F.lit(True).alias("asked")).unionByName(last, allowMissingColumns=True)
+    earlier = Window.partitionBy("own.key").orderBy("own.turn").rangeBetween(Window.unboundedPreceding, -1)
+    return marks.withColumn("last", F.max("last").over(earlier)).where("asked and last is not null").select("own", "last.*")
+
+
+def delta_by_turn(states: DataFrame, stored: DataFrame, time_col: str, diff: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`delta` would append for batches loaded one after the other, for all batches together.
+
+    ``own`` is a struct of a key and the turn (a number) of its batch; ``states`` holds one row per ``own`` and
+    time, ``stored`` the rows stored already.  What a batch appends depends on the key's latest row of earlier
+    turns, which is first taken from ``stored`` alone.  Batches that turn out to have met another row are judged
+    again, until none has.  As the first turn is right at once and each further one as soon as those before it
+    are, the end result is that of loading in order.  Returns the rows and, per ``own``, the latest row it met.
+    """
+    turns = saved(states.select("own").distinct())
+    met = saved(stored_before(turns, stored, time_col, diff))
+    found = saved(delta(states, met, "own", time_col, diff))
+    while True:
+        now = saved(stored_before(turns, stored.unionByName(found.select(*stored.columns)), time_col, diff))
+        other = saved(now.join(met, ["own", time_col, diff], "left_anti"))
+        if other.isEmpty():
+            return found, met
+        again = delta(states.join(other.select("own"), "own", "left_semi"), other, "own", time_col, diff)
+        found, met = saved(found.join(other.select("own"), "own", "left_anti").unionByName(again)), now
+
+
 def late_rows(
     states: DataFrame,
     target: DataFrame,

@@ -30,14 +30,13 @@ from pyspark.sql import types as T
 from auditvault.context import ntz
 from auditvault.plans import vault
 from auditvault.schemas import VAULT_SCHEMAS, VAULT_TABLES
+from auditvault.session import saved
 from auditvault.sources.store import TableStore
 
 LEDGER = "load_ledger"
 LATE_ROWS = "late_rows"
 LATE_SOURCE = "s_project_details"
 HUB_TABLES = ("h_invocation", "h_model", "h_project")
-# Tables whose rows for a backlog of days can be told in one pass.
-SET_TABLES = (*HUB_TABLES, "l_invocation_history")
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -107,6 +106,10 @@ class LoadHistory:
         """Whether the table holds the batch as far as the stage goes: ``extent`` is its rows and last staging time."""
         return extent in self.entries.get((batch_id, table), ("", None, set()))[2]
 
+    def begun(self, table: str) -> list[str]:
+        """The loading runs begun on a table, in order."""
+        return [run for _, _, run in sorted((at, b, run) for (b, t), (run, at, _) in self.entries.items() if t == table)]
+
     def runs_from(self, batch_id: str, table: str) -> frozenset[str]:
         """Loading runs of ``batch_id`` and of every batch begun on ``table`` after it.
 
@@ -239,12 +242,13 @@ class VaultLoader:
         """Load a stage in batches of one UTC staging day, in date order, into every table.
 
         The hubs are loaded first, so no row of the link or a satellite lacks
-        its hub row.  A hub or the link takes all missing days in one job, as
-        its rows depend only on the earliest day that holds a key.  A satellite
-        takes day after day, each against the state that the day first met: for
-        a day begun before, rows of its own and later begun runs are left out,
-        so a replay or a restart reproduces the original delta and appends only
-        what is missing; a day that arrives late meets all that is stored.
+        its hub row.  Each table takes all missing days together and gets the
+        rows that loading them one by one would append.  In a satellite each
+        day is judged against the state that it first met: for a day begun
+        before, rows of its own and later begun runs are left out, so a replay
+        or a restart reproduces the original delta and appends only what is
+        missing; a day that arrives late meets all that is stored.  The legacy
+        rules take day after day.
 
         Days that a table has in full are skipped unless ``replay``; a day that
         has grown in the stage is loaded again.  ``through`` stops after that
@@ -260,11 +264,10 @@ class VaultLoader:
 
         def load(table: str) -> list[tuple]:
             own = missing[table]
-            if table in SET_TABLES and not self.compat and own:
+            if own and not self.compat:
                 runs = {day[0]: run_id_for(day[0]) for day in own}
-                delta = vault.backlog_delta(table, stage, runs, self._target)
+                n = self._load_backlog(table, stage, runs, history.begun(table))
                 # rows of a backlog are recorded with its last day
-                n = self.store.append(table, delta)
                 return [entry(table, day, n if day is own[-1] else 0) for day in own]
             done = []
             try:
@@ -285,18 +288,21 @@ class VaultLoader:
                 raise errors[0]
         return attempt
 
+    def _load_backlog(self, table: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str]) -> int:
+        """Append what the days of ``runs`` add to one table (and report late rows with the project satellite)."""
+        if table not in vault.SATELLITES:
+            return self.store.append(table, vault.backlog_delta(table, stage, runs, self._target))
+        delta, late = vault.satellite_backlog(table, stage, runs, begun, self.store.read(table))
+        if table == LATE_SOURCE and self.report_late:
+            # before the append, as both are judged against the table as it was
+            late = saved(late.select(F.lit(table).alias("satellite"), "key_hsh", "diff_hsh", "load_dte", "stored_diff_hsh", "batch_id"))
+            self.store.overwrite_partitions(LATE_ROWS, late, "batch_id", [day.isoformat() for day in runs])
+        return self.store.append(table, delta)
+
     def _load_table_day(self, table: str, stage: DataFrame, day: tuple, run_id: str, exclude: frozenset[str]) -> int:
-        """Append one day's delta to one table (and report that day's late rows with the project satellite)."""
+        """Append one day's delta to one table under the legacy rules."""
         log = vault.invocation_log(rows_of_day(stage, day[0]))
-        link_range = (ntz(day[1]), ntz(day[2])) if day[1] is not None else None
-        delta = vault.table_delta(table, log, self._target, run_id, self.compat, link_range, exclude)
-        if table != LATE_SOURCE or not self.report_late:
-            return self.store.append(table, delta)
-        with ThreadPoolExecutor(1) as beside:
-            late = beside.submit(self._report_late, log, day[0].isoformat(), exclude | {run_id})
-            n = self.store.append(table, delta)
-            late.result()
-        return n
+        return self.store.append(table, vault.table_delta(table, log, self._target, run_id, self.compat, None, exclude))
 
     def appended_by_attempt(self, attempt: str) -> DataFrame:
         """Rows appended per table by one load attempt: ``table_name``, ``rows_appended``."""

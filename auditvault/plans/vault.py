@@ -15,15 +15,16 @@ event time of the logged row, not the time of loading.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditvault.context import ntz
 from auditvault.functions.hashing import hash_key
-from auditvault.operators import hubs, links, satellites
+from auditvault.operators import hubs, links, satellites, sequence
 from auditvault.schemas import COUNT_COLUMNS, EVENT_COLUMNS, FLAG_COLUMNS, VAULT_COLUMNS
+from auditvault.session import saved
 
 # Business-key and payload columns of every hash, in hashing order.
 HASH_INPUTS: dict[str, list[str]] = {
@@ -118,6 +119,13 @@ def project_states(log: DataFrame) -> DataFrame:
     return satellites.one_state_per_time(project_rows(log), "project_hsh", "load_dte", "diff_hsh", ["project_version"])
 
 
+#: Per satellite: its key, its rows as a function of the log, and its payload.
+SATELLITES = {
+    "s_invocation_details": ("invocation_hsh", run_rows, RUN_PAYLOAD),
+    "s_project_details": ("project_hsh", project_rows, ["project_version"]),
+}
+
+
 def _stamp(df: DataFrame, table: str, run_id: str) -> DataFrame:
     return df.withColumn("invocation_id", F.lit(run_id)).select(*VAULT_COLUMNS[table])
 
@@ -246,18 +254,25 @@ def _replay_safe_delta(states: DataFrame, stored: DataFrame | None, key: str, ex
     return d.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti")
 
 
+def _backlog(stage: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """The log rows of some staged days, with (day, event time) as ``load_dte``: the least is that of the earliest day."""
+    day = F.to_date("staged_at")
+    stage = stage.where((F.col("staged_at") >= ntz(dt.datetime.combine(min(days), dt.time()))) & day.isin(*days))
+    return stage.select(*EVENT_COLUMNS, F.struct(day.alias("day"), F.col("event_timestamp").alias("time")).alias("load_dte"))
+
+
+def _lookup(values: dict) -> Column:
+    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
+
+
 def backlog_delta(name: str, stage: DataFrame, runs: dict[dt.date, str], target: Target) -> DataFrame:
     """The rows that loading the days of ``runs`` one by one would append to a hub or the link, in one pass.
 
     A key's hub row comes from the earliest day that holds it, at its least time there; of link rows with
     one hash and time, those of the earliest day are kept.
     """
-    day = F.to_date("staged_at")
-    stage = stage.where((F.col("staged_at") >= ntz(dt.datetime.combine(min(runs), dt.time()))) & day.isin(*runs))
-    # day first, so the least pair is that of the earliest day
-    dated = F.struct(day.alias("day"), F.col("event_timestamp").alias("time"))
-    log = stage.select(*EVENT_COLUMNS, dated.alias("load_dte"))
-    run_of = F.create_map(*(F.lit(x) for pair in runs.items() for x in pair))
+    log = _backlog(stage, runs)
+    run_of = _lookup(runs)
     undated = {"load_dte": F.col("load_dte.time")}
     stamped = undated | {"invocation_id": run_of[F.col("load_dte.day")]}
     if name == "h_invocation":
@@ -274,6 +289,39 @@ def backlog_delta(name: str, stage: DataFrame, runs: dict[dt.date, str], target:
     raise ValueError(f"not a hub or the link: {name}")
 
 
+def satellite_backlog(
+    name: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What loading the days of ``runs`` one by one would append to a satellite, and the rows it would report as late.
+
+    ``begun`` lists the loading runs that have begun on the table, in order.  A day begun before is judged
+    against the rows of earlier runs, as when it was first loaded; other days follow in order of date.  Rows
+    stored by runs unknown to the list count as there from the start.  Late rows have ``batch_id``, ``key_hsh``,
+    ``diff_hsh``, ``load_dte`` and ``stored_diff_hsh``.
+    """
+    key, rows, payload = SATELLITES[name]
+    order = {run: i for i, run in enumerate(dict.fromkeys([*begun, *(runs[day] for day in sorted(runs))]))}
+    turn_of, run_of, day_of = _lookup(order), _lookup({i: r for r, i in order.items()}), _lookup({order[r]: d for d, r in runs.items()})
+    own = lambda turn: F.struct(F.col(key).alias("key"), turn.alias("turn")).alias("own")
+    states = rows(_backlog(stage, runs)).select(
+        own(_lookup({d: order[r] for d, r in runs.items()})[F.col("load_dte.day")]), *payload, "diff_hsh", F.col("load_dte.time").alias("load_dte")
+    )
+    states = satellites.one_state_per_time(states, "own", "load_dte", "diff_hsh", payload)
+    states = saved(states.select("own", *payload, "diff_hsh", "load_dte"))
+    known = stored.select(own(F.coalesce(turn_of[F.col("invocation_id")], F.lit(-1))), "load_dte", "diff_hsh")
+    found, met = satellites.delta_by_turn(states, known, "load_dte", "diff_hsh")
+
+    delta = found.withColumns({key: F.col("own.key"), "invocation_id": run_of[F.col("own.turn")]})
+    delta = delta.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti").select(*VAULT_COLUMNS[name])
+    # a key's rows grow later from turn to turn, so those up to the time met are those of earlier turns
+    behind = states.join(met.select("own", F.col("load_dte").alias("high")), "own").where("load_dte <= high")
+    behind = behind.select(F.col("own.key").alias("key"), day_of[F.col("own.turn")].cast("string").alias("batch_id"), "diff_hsh", "load_dte")
+    history = known.unionByName(found.select(*known.columns)).select("own.key", "load_dte", "diff_hsh")
+    late = sequence.as_of(behind, history, ["key"], "load_dte", "load_dte", ["diff_hsh"]).withColumn("stored_diff_hsh", F.col("in_force.diff_hsh"))
+    late = late.where("stored_diff_hsh is null or stored_diff_hsh <> diff_hsh")
+    return delta, late.select("batch_id", F.col("key").alias("key_hsh"), "diff_hsh", "load_dte", "stored_diff_hsh")
+
+
 def late_satellite_rows(
     log: DataFrame,
     target: Target,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "auditvault") -> SparkSession:
@@ -49,3 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job run below the shared folder."""
     return f"{shared_dir(spark)}/auditvault/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once as Parquet below the shared folder and read back from there.
+
+    Later steps then neither repeat the work nor lose it with an executor.
+    """
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

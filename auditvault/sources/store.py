@@ -86,6 +86,16 @@ class TableStore:
         )
         session.catalog.dropTempView(view)
 
+    def overwrite_partitions(self, name: str, df: DataFrame, column: str, values: list[str]) -> None:
+        """Replace the partitions ``values`` of a partitioned table by the rows of ``df``, of which some may have none."""
+        held = {r[0] for r in self.read(name).select(column).where(F.col(column).isin(*values)).distinct().collect()}
+        filled = {r[0] for r in df.select(column).distinct().collect()}
+        for value in sorted(held - filled):
+            self.overwrite_partition(name, df.limit(0), column, value)
+        if filled:
+            rows = df.select(*self.read(name).columns)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name))
+
     def drop(self, name: str) -> None:
         """Drop a managed table and its files."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

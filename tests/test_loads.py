@@ -175,15 +175,12 @@ def test_restart_after_a_failed_append_equals_uninterrupted_load(spark):
     plain.load_days(st)
     failing, _ = few_days(spark, "test_failure")
     days = staged_days(st)
-    fail_on = days[len(days) // 2]
+    failing.load_days(st, through=days[len(days) // 2])
     real_append = failing.store.append
-    calls = {"n": 0}
 
     def append(name, df):
         if name == "s_project_details":
-            calls["n"] += 1
-            if calls["n"] == len(days) // 2 + 1:
-                raise RuntimeError(f"simulated failure while loading {fail_on}")
+            raise RuntimeError("simulated failure")
         return real_append(name, df)
 
     failing.store.append = append
