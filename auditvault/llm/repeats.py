@@ -131,7 +131,7 @@ def _text(squeezed: memoryview) -> bytes:
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the listed contexts out of each text."""
-    for batch in batches:
+    for batch in textbytes.parts(batches):
         texts, spans = batch.column("squeezed"), batch.column("spans").to_pylist()
         for i in range(batch.num_rows):
             text, key = _text(memoryview(texts[i].as_buffer())), batch.column("key")[i].as_py()
@@ -194,9 +194,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = repeated_stretches(np.unique(table["token"].to_numpy(), return_inverse=True)[1][row], table["copies"].to_numpy()[row], keys)
         return _spans(table, row[found], at[found])
 
-    for batch in batches:  # sorted by token; a token's contexts stay together
+    # sorted by token; a token's contexts stay together
+    for batch in textbytes.parts(batches):
         token = batch.column("token").to_numpy()
-        if sum(b.num_rows for b in held) > 4 * CONTEXTS and len(token):
+        if sum(b.num_rows for b in held) >= CONTEXTS:
             cut = int(np.argmax(token != token[0])) if token[-1] != token[0] else len(token)
             held.append(batch.slice(0, cut))
             if cut == len(token):
@@ -248,7 +249,7 @@ def _whole(gone: np.ndarray, text: bytes) -> np.ndarray:
 
 def _removal(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textbytes.parts(batches):
             out = []
             for squeezed, spans in zip(batch.column("__squeezed"), batch.column("__spans"), strict=True):
                 text = _text(memoryview(squeezed.as_buffer()))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked through in slices of about this many bytes, so temporaries stay small.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, np.ndarray] = {}
@@ -25,6 +25,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         start = stop
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows`, for work that needs many times the room of its input."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, one text after the other, and the n + 1 offsets; NULL is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
