@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 DEFAULT_BUCKET = "hour"
 BUCKET_SETTING = "auditvault.sequence.bucket"
@@ -35,6 +36,18 @@ def bucket_unit(df: DataFrame, unit: str | None = None) -> str:
     return unit or df.sparkSession.conf.get(BUCKET_SETTING, DEFAULT_BUCKET)
 
 
+def _bucket(df: DataFrame, t: Column, unit: str) -> Column:
+    """The time bucket of ``t``, in the order of time.
+
+    ``date_trunc`` reads a zoneless time in the session's zone, where a clock change makes two times one;
+    hours and minutes of zoneless times are therefore told by their parts.
+    """
+    if unit in ("hour", "minute") and isinstance(df.select(t).schema[0].dataType, TimestampNTZType):
+        parts = [F.to_date(t).alias("day"), F.hour(t).alias("hour"), F.minute(t).alias("minute")]
+        return F.struct(*parts[: 2 if unit == "hour" else 3])
+    return F.date_trunc(unit, t)
+
+
 def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: str | None) -> DataFrame:
     """Add the packed key and time bucket, reusing them when ``df`` was packed for the same keys."""
     if _KEY in df.columns and _BUCKET in df.columns:
@@ -42,9 +55,7 @@ def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: st
         if packed_keys == list(keys):
             return df
     t = F.col(time_col) if isinstance(time_col, str) else time_col
-    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(
-        _BUCKET, F.date_trunc(bucket_unit(df, unit), t)
-    )
+    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_BUCKET, _bucket(df, t, bucket_unit(df, unit)))
 
 
 def one_per_instant(

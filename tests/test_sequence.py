@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from auditvault.operators import sequence
@@ -83,3 +84,17 @@ def test_bucket_setting_does_not_change_results(spark):
         results.append(sorted((r.k or "", r.t, r.s) for r in sequence.changes(df, ["k"], "t", "s").collect()))
     spark.conf.unset(sequence.BUCKET_SETTING)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("unit", ["hour", "minute"])
+def test_changes_do_not_depend_on_a_clock_change_of_the_session_zone(spark, unit):
+    # On this day New York's clocks go from 02:00 to 03:00; zoneless times between them are ordinary times.
+    rows = [("k", dt.datetime(2026, 3, 8, h, m), s) for h, m, s in [(2, 30, "a"), (2, 45, "a"), (3, 10, "b"), (3, 30, "b"), (3, 40, "b")]]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, s string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [(r.t.hour, r.s) for r in sequence.changes(df, ["k"], "t", "s", unit=unit).orderBy("t").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [(2, "a"), (3, "b")]
