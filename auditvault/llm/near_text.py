@@ -28,8 +28,12 @@ WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
-#: Up to this size all members of a bucket are compared with each other, beyond it with its representatives.
+#: Up to this size all members of a bucket are compared with each other, beyond it first with its representatives.
 SMALL_BUCKET = 12
+#: Signatures of similar texts agree in 100 of 125 registers on average, and in fewer than this about once in 200,000 pairs.
+LIKELY = 80
+#: About how many texts, and bytes of their sets, are compared with as many others at a time.
+BLOCK, BLOCK_BYTES = 256, 1 << 21
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,31 +112,87 @@ def run_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.binary())
 
 
-@F.arrow_udf(T.DoubleType())
-def jaccard(left: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Exact Jaccard similarity of two packed sets."""
-    for a, b in left:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate([x, y])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(shared / max(1, len(both) - shared))
-        yield pa.array(out, pa.float64())
+def similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Exact Jaccard similarity of two sorted sets."""
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared / max(1, len(both) - shared)
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes that share a band: all pairs of small buckets, links to representatives in large ones."""
+@F.arrow_udf(T.BooleanType())
+def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Whether two packed sets are similar enough for a link."""
+    for a, b in batches:
+        sets = lambda column: (np.frombuffer(x.as_buffer(), np.uint64) for x in column)
+        yield pa.array([similarity(x, y) >= SIMILAR for x, y in zip(sets(a), sets(b), strict=True)], pa.bool_())
+
+
+def buckets(classes: DataFrame) -> DataFrame:
+    """Every class that shares a band with another, once per such band, with the bucket's size and three representatives."""
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * ROWS * 4 + 1, ROWS * 4))
-    members = classes.where("signature is not null").select("class", F.explode(F.array(*(band(i) for i in range(BANDS)))).alias("bucket"))
-    pick = lambda i: F.min(F.struct(F.xxhash64("class", F.lit(i)), "class"))["class"]
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *(pick(i).alias(f"pick{i}") for i in range(3))).where("n > 1")
-    members = members.join(buckets, "bucket")
+    members = classes.where("signature is not null").select("class", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
+    pick = lambda i: F.min(F.struct(F.xxhash64("class", "bucket", F.lit(i)), "class"))["class"]
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *(pick(i).alias(f"pick{i}") for i in range(3))).where("n > 1")
+    return members.join(shared, "bucket")
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes that share a band: all pairs of small buckets, links to representatives in large ones."""
     large = members.where(F.col("n") > SMALL_BUCKET).select(F.col("class").alias("a"), F.explode(F.array("pick0", "pick1", "pick2")).alias("b"))
     small = members.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_list("class").alias("all"))
     small = small.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
-    return large.unionByName(small).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _pairs(large.unionByName(small))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])))
+def block_links(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Links between two blocks of (class, component, signature, runs) that join different components.
+
+    Only pairs that agree in LIKELY registers are compared exactly, each in the first band that they share.
+    """
+    for bands, left, right in batches:
+        out = []
+        for band, x, y in zip(bands.to_pylist(), left, right, strict=True):
+            (i, c, s, r), (j, d, t, q) = ([v.values.field(n) for n in ("class", "component", "signature", "runs")] for v in (x, y))
+            s, t = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, REGISTERS) for v in (s, t))
+            i, c, j, d = (v.to_numpy() for v in (i, c, j, d))
+            r, q = ([np.frombuffer(v.as_buffer(), np.uint64) for v in sets] for sets in (r, q))
+            links = []
+            for k in range(len(i)):
+                same = s[k] == t
+                shared = same.reshape(-1, BANDS, ROWS).all(axis=2)
+                likely = (c[k] != d) & (same.sum(axis=1) >= LIKELY) & shared[:, band] & (shared.argmax(axis=1) == band)
+                links += [{"a": int(i[k]), "b": int(j[m])} for m in np.flatnonzero(likely) if similarity(r[k], q[m]) >= SIMILAR]
+            out.append(links)
+        yield pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def left_over(classes: DataFrame, members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Links (a, b) within large buckets between components that the representatives did not join.
+
+    Most members of a large bucket are in one component by now.  The others are compared with all members, block by
+    block, and only links become rows.
+    """
+    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "band", "class", "pick0")
+    large = large.join(found.select(F.col("node").alias("class"), "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    large = saved(large.join(sets.select("class", F.octet_length("runs").alias("size")), "class"))
+    inner = F.max(F.when(F.col("class") == F.col("pick0"), F.col("component"))).alias("inner")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_BYTES)).alias("parts")
+    mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), inner, parts).where("low < high")
+    large = large.select("bucket", "band", "class", "component").join(mixed.select("bucket", "inner", "parts"), "bucket")
+    part = F.pmod(F.xxhash64("class", F.lit("part")), "parts").alias("part")
+    whole = classes.select("class", "signature").join(sets, "class")
+    blocks = lambda rows, name: (
+        rows.join(whole, "class").groupBy("bucket", "band", part)
+        .agg(F.collect_list(F.struct("class", "component", "signature", "runs")).alias(name)).drop("part")
+    )
+    near = blocks(large.where("component <> inner"), "outer").join(blocks(large, "all"), ["bucket", "band"])
+    return near.select(F.explode(block_links("band", "outer", "all")).alias("link")).select("link.*")
 
 
 def groups(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
@@ -140,15 +200,16 @@ def groups(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFr
     docs = docs.where(F.col(text).isNotNull()).select(F.md5(F.col(text).cast("binary")).alias("text_key"), F.col(text).alias("text"), F.col(order).alias("id"))
     classes = docs.select("text_key", "id", signature("text").alias("signature")).groupBy("text_key").agg(F.min("id").alias("first"), F.first("signature").alias("signature"))
     classes = saved(classes.withColumn("class", F.monotonically_increasing_id()))
-    pairs = saved(candidates(classes))
-    wanted = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    wanted = classes.select("class", "text_key", F.col("first").alias("id")).join(wanted, "class")
+    members = saved(buckets(classes))
+    wanted = classes.select("class", "text_key", F.col("first").alias("id")).join(members.select("class").distinct(), "class")
     # one text per class: that of its least id
-    sets = docs.join(wanted, ["text_key", "id"]).dropDuplicates(["class"]).select("class", run_set("text").alias("runs"))
-    sets = saved(sets)
+    sets = saved(docs.join(wanted, ["text_key", "id"]).dropDuplicates(["class"]).select("class", run_set("text").alias("runs")))
     side = lambda c: sets.select(F.col("class").alias(c), F.col("runs").alias(f"runs_{c}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(jaccard("runs_a", "runs_b") >= SIMILAR).select("a", "b")
-    found = components(saved(links))
+    pairs = candidates(members).join(side("a"), "a").join(side("b"), "b")
+    found = components(saved(pairs.where(similar("runs_a", "runs_b")).select("a", "b")))
+    more = saved(left_over(classes, members, sets, found))
+    if not more.isEmpty():
+        found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     placed = classes.select("text_key", "first", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
     placed = placed.withColumn("component", F.coalesce("component", "class"))
     least = placed.groupBy("component").agg(F.min("first").alias("group"))

@@ -43,6 +43,21 @@ def test_near_texts_keep_one_row_of_each_group(docs, empty):
     assert near_text.deduplicated(empty).count() == 0
 
 
+def test_large_groups_of_near_texts_match_brute_force(spark):
+    rng, words = random.Random(9), prose(20, 150).split()
+    texts = [" ".join(f"new{rng.random()}" if rng.random() < share else w for w in words) for share in [0.01, 0.02, 0.03, 0.04] * 30]
+    runs = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 100
+    found = near_text.grouped(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.group_id for r in sorted(found, key=lambda r: r.doc_id)] == group
+
+
 def test_repeats_match_brute_force(docs, empty):
     texts = [(t or "").encode() for _, t, _ in ROWS]
     starts = [t[i : i + repeats.LENGTH] for t in texts for i in range(len(t) - repeats.LENGTH + 1)]
