@@ -2,7 +2,8 @@
 
 Every check is a single aggregate, so it costs one scan of the columns it
 reads, with partial results combined before any shuffle.  The caller decides
-whether a failure should stop a pipeline.
+whether a failure should stop a pipeline.  For the checks that judge single
+rows, ``df.where(unequal(...))`` and its siblings give the failing rows.
 """
 
 from __future__ import annotations
@@ -21,14 +22,29 @@ def _expr(e: str | Column) -> Column:
     return F.expr(e) if isinstance(e, str) else e
 
 
+def unequal(actual: str | Column, expected: str | Column) -> Column:
+    """Whether a row fails ``assert_equal``."""
+    return _expr(actual) != _expr(expected)
+
+
+def is_empty_string(column: str) -> Column:
+    """Whether a row fails ``not_empty_string``."""
+    return F.col(column) == ""
+
+
+def is_false(expression: str | Column) -> Column:
+    """Whether a row fails ``expression_is_true``."""
+    return ~_expr(expression)
+
+
 def assert_equal(df: DataFrame, actual: str | Column, expected: str | Column, name: str = "assert_equal") -> DataFrame:
     """Rows where two expressions differ; a NULL on either side passes."""
-    return _result(df, name, F.count_if(_expr(actual) != _expr(expected)))
+    return _result(df, name, F.count_if(unequal(actual, expected)))
 
 
 def not_empty_string(df: DataFrame, column: str, name: str = "not_empty_string") -> DataFrame:
     """Rows whose value is exactly ''; NULL and blank values pass."""
-    return _result(df, name, F.count_if(F.col(column) == ""))
+    return _result(df, name, F.count_if(is_empty_string(column)))
 
 
 def not_constant(df: DataFrame, column: str, name: str = "not_constant") -> DataFrame:
@@ -44,7 +60,7 @@ def at_least_one(df: DataFrame, column: str, name: str = "at_least_one") -> Data
 
 def expression_is_true(df: DataFrame, expression: str | Column, name: str = "expression_is_true") -> DataFrame:
     """Rows where the predicate is false; rows where it is NULL pass."""
-    return _result(df, name, F.count_if(~_expr(expression)))
+    return _result(df, name, F.count_if(is_false(expression)))
 
 
 def recency(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditvault.context import ntz
 from auditvault.operators import checks
@@ -31,6 +32,27 @@ def check_not_empty_string(spark: SparkSession, folder: str) -> DataFrame:
     return checks.not_empty_string(read_table(spark, folder, "model_rows"), "status")
 
 
+def check_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that fail the row-level checks, traced to their model and run.
+
+    Each check's failing rows go to a table of their own with all columns; the
+    result lists what identifies them, NULL where a table has no such column.
+    """
+    failing = [
+        ("assert_equal", "invocation_stage", checks.unequal("initial_row_count + invocation_row_count", "final_row_count"), None),
+        ("not_empty_string", "model_rows", checks.is_empty_string("status"), "row_id"),
+        ("expression_is_true", "assertion_rows", checks.is_false("col_a + col_b = 1"), "id"),
+    ]
+    store, listed = store_for(spark, "check_failing_rows"), []
+    for check, table, fails, row_id in failing:
+        store.overwrite(f"failed_{check}", read_table(spark, folder, table).where(fails))
+        rows = store.read(f"failed_{check}")
+        own = lambda c, kind: (F.col(c) if c in rows.columns else F.lit(None)).cast(kind)
+        names = [own(c, "string").alias(c) for c in ("invocation_id", "model_schema", "model_name")]
+        listed.append(rows.select(F.lit(check).alias("check_name"), own(row_id, "bigint").alias("row_id"), *names, own("event_timestamp", "timestamp_ntz").alias("event_timestamp")))
+    return checks.run_all(listed)
+
+
 def check_not_constant(spark: SparkSession, folder: str) -> DataFrame:
     """The strict-mode flag must not be constant across the stage."""
     return checks.not_constant(_stage(spark, folder), "flag_strict_mode")

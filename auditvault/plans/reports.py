@@ -221,19 +221,14 @@ def run_duration_percentiles(spark: SparkSession, folder: str, accuracy: int = 1
     ).select("project_name", "runs", F.col("__p")[0].alias("p50_seconds"), F.col("__p")[1].alias("p90_seconds"))
 
 
-def model_growth_trend(spark: SparkSession, folder: str, origin: dt.datetime = TREND_ORIGIN) -> DataFrame:
-    """Least-squares row-count trend per model: slope per day, intercept and fit quality."""
-    points = (
-        _stage(spark, folder)
-        .where(F.col("final_row_count").isNotNull())
-        .select(*MODEL_KEYS, "event_timestamp", "final_row_count")
-        .distinct()
-        .select(
-            *MODEL_KEYS,
-            days_between(ntz(origin), F.col("event_timestamp")).alias("x"),
-            F.col("final_row_count").cast("double").alias("y"),
-        )
-    )
+def growth_points(stage: DataFrame, origin: dt.datetime = TREND_ORIGIN) -> DataFrame:
+    """Each logged row count once per model and time: ``x`` in days since ``origin`` and ``y`` in rows."""
+    logged = stage.where(F.col("final_row_count").isNotNull()).select(*MODEL_KEYS, "event_timestamp", "final_row_count").distinct()
+    return logged.withColumns({"x": days_between(ntz(origin), F.col("event_timestamp")), "y": F.col("final_row_count").cast("double")})
+
+
+def growth_lines(points: DataFrame) -> DataFrame:
+    """Least-squares line per model, for models with three points or more at two times or more."""
     fit = points.groupBy(*MODEL_KEYS).agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct("x").alias("__xs"),
@@ -251,6 +246,77 @@ def model_growth_trend(spark: SparkSession, folder: str, origin: dt.datetime = T
     )
 
 
+def model_growth_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares row-count trend per model: slope per day, intercept and fit quality."""
+    return growth_lines(growth_points(_stage(spark, folder)))
+
+
+def _same_model(left: str, right: str) -> F.Column:
+    """Equal model keys, a NULL schema being a value."""
+    return F.col(f"{left}.model_schema").eqNullSafe(F.col(f"{right}.model_schema")) & F.col(f"{left}.model_name").eqNullSafe(F.col(f"{right}.model_name"))
+
+
+def row_count_anomalies(spark: SparkSession, folder: str, limit: float = 3.0) -> DataFrame:
+    """Logged row counts further from their model's trend than ``limit`` times its usual spread, and than a row.
+
+    The spread comes from the residuals themselves: the closed form over sums
+    would lose all digits for models that grow almost exactly along a line.
+    """
+    points = growth_points(_stage(spark, folder))
+    expected = F.col("l.slope_rows_per_day") * F.col("p.x") + F.col("l.intercept_rows")
+    placed = points.alias("p").join(growth_lines(points).alias("l"), _same_model("p", "l")).select("p.*", expected.alias("expected_rows"))
+    off = F.col("y") - F.col("expected_rows")
+    spread = placed.groupBy(*MODEL_KEYS).agg(F.sqrt(F.avg(off * off)).alias("spread"))
+    found = placed.alias("p").join(spread.alias("s"), _same_model("p", "s")).select("p.*", "spread")
+    return found.where((F.abs(off) > limit * F.col("spread")) & (F.abs(off) >= 1)).select(
+        *MODEL_KEYS, "event_timestamp", "final_row_count", "expected_rows", (off / F.col("spread")).alias("deviation")
+    )
+
+
+def model_build_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each model takes to build: the time since the run's previous event, as models are logged once built.
+
+    Events at a run's first instant have no build time; events at one instant
+    each get the whole gap before it.
+    """
+    events = _stage(spark, folder).where(F.col("invocation_id").isNotNull()).select("invocation_id", *MODEL_KEYS, "event_timestamp").distinct()
+    instants = events.select("invocation_id", "event_timestamp").distinct()
+    gaps = sequence.with_previous(instants, ["invocation_id"], "event_timestamp", ["event_timestamp"], name="before").where("before is not null")
+    gaps = gaps.select("invocation_id", "event_timestamp", seconds_between("before.event_timestamp", "event_timestamp").alias("seconds"))
+    return events.join(gaps, ["invocation_id", "event_timestamp"]).groupBy(*MODEL_KEYS).agg(
+        F.count(F.lit(1)).alias("builds"),
+        F.sum("seconds").alias("total_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
+def peak_concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per project and day, the most runs active at one instant, and the first such instant.
+
+    A run is active from its first to its last event, both included.  Runs are
+    cut at full hours and counted hour by hour, so that a busy project spreads
+    over many tasks.
+    """
+    epoch = ntz(dt.datetime(1970, 1, 1))
+    hour = lambda t: F.floor(seconds_between(epoch, F.col(t)) / 3600)
+    runs = _stage(spark, folder).where(F.col("invocation_id").isNotNull()).groupBy("invocation_id").agg(
+        F.min("project_name").alias("project_name"), F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end")
+    )
+    hours = runs.select("project_name", "start", "end", F.explode(F.sequence(hour("start"), hour("end"))).alias("hour"))
+    hours = hours.withColumn("opens", F.timestamp_add("HOUR", F.col("hour"), epoch))
+    # a run that goes on into the next hour leaves none in this one
+    begins = F.struct(F.greatest("start", "opens").alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    changes = F.when(F.col("hour") == hour("end"), F.array(begins, ends)).otherwise(F.array(begins))
+    steps = hours.select("project_name", "hour", F.explode(changes).alias("step")).groupBy("project_name", "hour", "step.at", "step.change").agg(F.count(F.lit(1)).alias("runs"))
+    # at one instant, runs that begin count before others end
+    so_far = Window.partitionBy("project_name", "hour").orderBy("at", F.desc("change")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = steps.withColumn("active", F.sum(F.col("change") * F.col("runs")).over(so_far)).where("change = 1")
+    first_most = F.max_by("at", F.struct("active", -seconds_between(epoch, F.col("at")))).alias("peak_at")
+    return active.groupBy("project_name", F.col("at").cast("date").alias("day")).agg(F.max("active").alias("peak_runs"), first_most)
+
+
 def project_version_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First time each (name, version) pair was seen as a project or as a package."""
     seen = first_sightings(
