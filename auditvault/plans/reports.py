@@ -20,6 +20,7 @@ from auditvault.functions.hashing import hash_key
 from auditvault.operators.satellites import condense, first_sightings, one_state_per_time
 from auditvault.plans.vault_jobs import store_for
 from auditvault.schemas import EVENT_COLUMNS, INVOCATION_STAGE_COLUMNS
+from auditvault.session import saved
 from auditvault.sources.tables import read_table
 
 MODEL_KEYS = ["model_schema", "model_name"]
@@ -340,7 +341,7 @@ def validated_stage(stage: DataFrame) -> DataFrame:
 def stage_validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validate staged rows once each; accepted rows to a clean table, the rest to a quarantine."""
     store = store_for(spark, "stage_validate_quarantine")
-    checked = validated_stage(_stage(spark, folder))
+    checked = saved(validated_stage(_stage(spark, folder)))
     store.overwrite("stage_clean", checked.where(F.col("reason").isNull()).drop("reason"))
     store.overwrite("stage_quarantine", checked.where(F.col("reason").isNotNull()))
     clean = store.read("stage_clean").withColumn("reason", F.lit(None).cast("string"))

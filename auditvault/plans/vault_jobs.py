@@ -224,6 +224,13 @@ def pit_project_daily(
     return satellites.snapshot(spine, sat, "project_hsh", "as_of", ["project_version", "diff_hsh"])
 
 
+def built_vault(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The stored tables of a vault fully loaded from the stage, each built once however often it is read."""
+    loader = VaultLoader(store_for(spark, "built_vault"))
+    loader.full_refresh(log_of(spark, folder), FIRST_LOAD)
+    return {name: loader.store.read(name) for name in VAULT_TABLES}
+
+
 def mart_from_vault(tables: dict[str, DataFrame]) -> DataFrame:
     """Readable run history: one row per link row with keys, versions, flags and counts.
 
@@ -231,8 +238,7 @@ def mart_from_vault(tables: dict[str, DataFrame]) -> DataFrame:
     run satellite row in force at the link row's time; project and package
     versions from the project satellite rows in force for their hashes.
     """
-    link = tables["l_invocation_history"].drop("invocation_id")
-    out = links.lookup_hubs(link, _hub_lookups(tables["h_invocation"], tables["h_model"], tables["h_project"]))
+    out = tables["l_invocation_history"].drop("invocation_id")
     run_payload = ["flag_strict_mode", "flag_non_destructive", "flag_full_refresh", "engine_version"]
     out = sequence.as_of(out, tables["s_invocation_details"], ["invocation_hsh"], "load_dte", "load_dte", run_payload, name="__run")
     sat = tables["s_project_details"]
@@ -240,6 +246,8 @@ def mart_from_vault(tables: dict[str, DataFrame]) -> DataFrame:
     out = sequence.as_of(
         out, sat, ["package_hsh"], "load_dte", "load_dte", ["project_version"], name="__pkg", history_keys=["project_hsh"]
     )
+    # last, so that the lookups above move hashes and counts only
+    out = links.lookup_hubs(out, _hub_lookups(tables["h_invocation"], tables["h_model"], tables["h_project"]))
     return out.select(
         "invocation_id",
         "model_schema",
@@ -258,7 +266,7 @@ def mart_from_vault(tables: dict[str, DataFrame]) -> DataFrame:
 
 def mart_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Readable run history from a vault fully loaded from the stage."""
-    return mart_from_vault(vault.build_vault(log_of(spark, folder), FIRST_LOAD))
+    return mart_from_vault(built_vault(spark, folder))
 
 
 def vault_integrity(tables: dict[str, DataFrame]) -> DataFrame:
@@ -283,16 +291,12 @@ def vault_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     key_dups = [dup_count(tables[h], keys) for h, (_, keys) in hub_keys.items()]
     hash_dups = [dup_count(tables[h], [hsh]) for h, (hsh, _) in hub_keys.items()]
 
-    link = tables["l_invocation_history"]
-    orphan_parts = []
-    for col, hub_name, hub_hash in (
-        ("invocation_hsh", "h_invocation", "invocation_hsh"),
-        ("model_hsh", "h_model", "model_hsh"),
-        ("project_hsh", "h_project", "project_hsh"),
-        ("package_hsh", "h_project", "project_hsh"),
-    ):
-        hub_hashes = tables[hub_name].select(F.col(hub_hash).alias(col)).distinct()
-        orphan_parts.append(link.select(col).join(hub_hashes, col, "left_anti").agg(F.count(F.lit(1)).alias("n")))
+    # all hashes of the link in one pass, each counted before it is looked up
+    refers = {"invocation_hsh": "h_invocation", "model_hsh": "h_model", "project_hsh": "h_project", "package_hsh": "h_project"}
+    used = F.explode(F.array(*(F.struct(F.lit(hub).alias("hub"), F.col(c).alias("hash")) for c, hub in refers.items()))).alias("used")
+    used = tables["l_invocation_history"].select(used).groupBy("used.hub", "used.hash").agg(F.count(F.lit(1)).alias("n"))
+    held = [tables[h].select(F.lit(h).alias("hub"), F.col(hsh).alias("hash")) for h, (hsh, _) in hub_keys.items()]
+    orphan_parts = [used.join(held[0].unionByName(held[1]).unionByName(held[2]), ["hub", "hash"], "left_anti").select("n")]
 
     adjacent = []
     sat_orphans = []
@@ -322,7 +326,7 @@ def vault_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 def vault_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Structural laws of a vault fully loaded from the stage."""
-    return vault_integrity(vault.build_vault(log_of(spark, folder), FIRST_LOAD))
+    return vault_integrity(built_vault(spark, folder))
 
 
 def hash_key_ambiguities(spark: SparkSession, folder: str) -> DataFrame:
