@@ -1,6 +1,7 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Reference points (pivots) are vectors of the table itself.  Each vector is described by the pivots nearest
+Reference points (pivots) are vectors of the table itself, chosen so far apart that no vector could be
+linked to two of them; so a dense group has few pivots, and its members share them.  Each vector is described by the pivots nearest
 to it, in order, and stands in the inverted list of each of them.  Two vectors are compared if they share
 enough of these pivots, within the list of the least one they share, and linked if their cosine, in double
 precision, reaches the threshold.  Long lists are cut into blocks, and blocks are compared two by two as
@@ -30,6 +31,8 @@ NEAREST, SHARED = 8, 2
 FEWEST, MOST, LIST = 64, 8192, 400
 #: Vectors of one list compared at a time.
 BLOCK = 512
+#: Lists of many such blocks are dealt out in larger ones, as every block travels once for each other block of its list.
+FEW_BLOCKS, LARGE_BLOCK = 8, 4096
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -38,6 +41,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def thinned(found: np.ndarray, most: int, threshold: float) -> np.ndarray:
+    """Up to `most` of these unit vectors, in order, no two of which are within twice the angle of a link."""
+    apart = 2 * threshold**2 - 1 if threshold > 0 else -1.0
+    kept = found[:0]
+    for start in range(0, len(found), BLOCK):
+        part = found[start : start + BLOCK]
+        part = part[(part @ kept.T < apart).all(axis=1)]
+        close, free, own = part @ part.T >= apart, np.ones(len(part), bool), []
+        for i in range(len(part)):
+            if free[i]:
+                own.append(i)
+                free &= ~close[i]
+        kept = np.concatenate([kept, part[own]])[:most]
+        if len(kept) == most:
+            break
+    return kept
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add `near`, the numbers of the nearest pivots, nearest first."""
     known = vectors.sparkSession.sparkContext.broadcast(pivots)  # at most MOST pivots
@@ -56,20 +77,34 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(run, schema)
 
 
+def _linked_pairs(a: np.ndarray, b: np.ndarray, near: list[np.ndarray], pivot: int, threshold: float, x: int, y: int) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of a tile that share enough pivots, `pivot` being the least of them."""
+    i, j = np.nonzero(a[x : x + BLOCK] @ b[y : y + BLOCK].T >= threshold)
+    i, j = i + x, j + y
+    mine, other = near[0].T[:, i], near[1].T[:, j]
+    shared, least = np.zeros(len(i), np.int8), np.full(len(i), -1)
+    for row in mine[::-1]:
+        both = (other == row).any(axis=0)
+        shared += both
+        least = np.where(both, row, least)
+    good = (shared >= min(SHARED, len(mine))) & (least == pivot)
+    return i[good].astype(np.int32), j[good].astype(np.int32)
+
+
 def compare(group: pd.DataFrame, pivot: int, threshold: float) -> pd.DataFrame:
     """Links within a block or between two: per vector, its links counted with copies, and the least vector it hangs on to."""
     left, right = group[group.side != 1].reset_index(drop=True), group[group.side != 0].reset_index(drop=True)
     a, b = (_matrix(pa.array(x.v)) if len(x) else np.empty((0, 1)) for x in (left, right))
     if not len(a) or not len(b):
         return pd.DataFrame({"id": [], "links": [], "root": []})
-    i, j = np.nonzero(a @ b.T >= threshold)
-    if (group.side == 2).all():
+    near = [np.sort(np.stack(x.near.to_numpy()), axis=1) for x in (left, right)]
+    within = (group.side == 2).all()
+    tiles = [
+        _linked_pairs(a, b, near, pivot, threshold, x, y) for x in range(0, len(a), BLOCK) for y in range(x if within else 0, len(b), BLOCK)
+    ]
+    i, j = (np.concatenate(side) for side in zip(*tiles, strict=True))
+    if within:
         i, j = i[i < j], j[i < j]
-    near = np.sort(np.stack(left.near.to_numpy())[i], 1), np.sort(np.stack(right.near.to_numpy())[j], 1)
-    both = (near[0][:, :, None] == near[1][:, None, :]).any(axis=2) if len(i) else np.zeros((0, 1), bool)
-    least = np.where(both, near[0], np.iinfo(np.int32).max).min(axis=1) if len(i) else np.empty(0)
-    good = (both.sum(axis=1) >= min(SHARED, near[0].shape[1])) & (least == pivot)
-    i, j = i[good], j[good]
     ids, copies = (np.concatenate([left[c].to_numpy(), right[c].to_numpy()]) for c in ("id", "copies"))
     names, place = np.unique(ids, return_inverse=True)
     x, y = place[i], place[len(left) + j]
@@ -97,8 +132,10 @@ def linked(vectors: DataFrame, threshold: float = 0.95, vector: str = "embedding
     parts = []
     for (size,) in distinct.select(F.size("v")).distinct().collect():
         same = distinct.where(F.size("v") == size)
-        pivots = same.orderBy(F.xxhash64("v"), "id").select("v").limit(int(np.clip(same.count() * NEAREST // LIST, FEWEST, MOST)))
-        parts.append(saved(_links(same, _matrix(pa.array([r.v for r in pivots.collect()])), threshold)))
+        most = int(np.clip(same.count() * NEAREST // LIST, FEWEST, MOST))
+        found = same.orderBy(F.xxhash64("v"), "id").select("v").limit(2 * most).toArrow()  # dense groups lose most of theirs
+        pivots = thinned(_matrix(found.column("v").combine_chunks()), most, threshold)
+        parts.append(saved(_links(same, pivots, threshold)))
     links = parts[0] if parts else distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
     for part in parts[1:]:
         links = links.unionByName(part)
@@ -117,8 +154,12 @@ def linked(vectors: DataFrame, threshold: float = 0.95, vector: str = "embedding
 
 def _links(vectors: DataFrame, pivots: np.ndarray, threshold: float) -> DataFrame:
     """Rows of id, links and root from every pair of blocks of every pivot's list."""
-    lists = saved(describe(vectors.select("id", "copies", "v"), pivots)).withColumn("pivot", F.explode("near"))
-    blocks = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # the least pivot that a pair shares is never among the last SHARED - 1 of either vector
+    listed = F.slice(F.sort_array("near"), 1, max(1, min(NEAREST, len(pivots)) - SHARED + 1))
+    lists = saved(describe(vectors.select("id", "copies", "v"), pivots)).withColumn("pivot", F.explode(listed))
+    n = F.count(F.lit(1))
+    size = F.greatest(F.least(F.ceil(n / BLOCK), F.lit(FEW_BLOCKS)), F.ceil(n / LARGE_BLOCK))
+    blocks = lists.groupBy("pivot").agg(size.cast("int").alias("blocks"))
     lists = lists.join(F.broadcast(blocks), "pivot")  # one row per pivot
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     lists = lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

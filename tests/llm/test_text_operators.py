@@ -177,3 +177,15 @@ def test_near_vectors_match_brute_force(spark):
     found = {r.vec_id: r for r in near_vectors.linked(rows).collect()}
     assert [found[i].n_links for i in [*range(150), 153]] == links.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in (150, 151, 152)) and found[153].component_id == 0
+
+
+def test_near_vectors_keep_the_links_of_a_large_dense_group(spark):
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=64) + rng.normal(size=(2000, 64)) * 0.22
+    unit = np.concatenate([group, rng.normal(size=(4000, 64))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 1_000_000
+    rows = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    found = near_vectors.linked(rows).toPandas().sort_values("vec_id").n_links.to_numpy()
+    assert (found <= links).all() and found.sum() >= 0.995 * links.sum()
