@@ -1,6 +1,7 @@
-"""A quality classifier on averaged word and subword vectors.
+"""A quality classifier on averaged vectors of words, neighbouring words and subwords.
 
-Every word and every run of three to five bytes within a word has a learned vector, found by hash.  A
+Every word, every two or three neighbouring words and every run of three to five bytes within a word have a
+learned vector, found by hash.  A
 document is the mean of its vectors; a softmax over two classes reads its quality from that.  Training is
 plain stochastic gradient descent on a bounded number of labelled documents.  As the output layer is
 linear, a trained model is one number per hash bucket, so scoring a document is a mean of looked-up
@@ -24,17 +25,29 @@ from auditvault.llm import textbytes
 
 BUCKETS = 1 << 18
 RUNS = (3, 4, 5)
+#: Neighbouring words that also count as features, so that a text that repeats an ordinary word differs from one that uses it.
+NEIGHBOURS = (2, 3)
 DIMENSIONS = 8
 #: Labelled documents that training uses at most; more change the model little.
 TRAINING_DOCUMENTS = 4_000
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of the words, then of the runs of each length, each with the number of the text they are in."""
+    """Buckets of the words, of neighbouring words, then of the runs of each length, each with the number of the text they are in."""
     start, stop, text = textbytes.words(data, offsets)
     prefix = textbytes.prefix_hash(data)
     bucket = lambda a, b, n: ((textbytes.span_hash(prefix, a, b) + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int32)
     yield bucket(start, stop, 0), text
+    word = textbytes.span_hash(prefix, start, stop)
+    for n in NEIGHBOURS:
+        at = np.flatnonzero(text[n - 1 :] == text[: max(0, len(text) - n + 1)])
+        joined = np.full(len(at), n, np.uint64)
+        for i in range(n):
+            joined = textbytes.mix(joined + word[at + i])
+        yield (joined % np.uint64(BUCKETS)).astype(np.int32), text[at]
+        # a word that follows itself counts whatever the word, as most repeated words are unknown from training
+        at = at[np.all([word[at] == word[at + i] for i in range(1, n)], axis=0)]
+        yield np.full(len(at), n, np.int32), text[at]
     for n in RUNS:
         count = np.maximum(stop - start - n + 1, 0)
         word = np.repeat(np.arange(len(start)), count)

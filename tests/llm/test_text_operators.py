@@ -157,6 +157,15 @@ def test_classifier_tells_held_out_texts_apart(spark, empty):
     assert classifier.fit(empty.selectExpr("text", "1 label")).prior == 0.5
 
 
+def test_classifier_finds_repeated_ordinary_words():
+    # made-up texts: bad ones repeat words that good ones use once
+    bad = lambda seed: " ".join(" ".join([w] * 8) for w in prose(seed, 12).split())
+    packed = lambda text: (np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+    counted = lambda text: np.unique(np.concatenate([b for b, _ in classifier.features(*packed(text))]), return_counts=True)
+    model = classifier.train([(*counted(make(i)), label) for i in range(60) for make, label in ((prose, 1), (bad, 0))])
+    assert all(model.scores(*packed(prose(i)))[0] > 0.5 > model.scores(*packed(bad(i)))[0] for i in range(100, 130))
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = [(3, "u", "<p>é\r\n\r\nWARC/1.1</p>"), (1, None, "<p>é\r\n\r\nWARC/1.1</p>"), (2, "a b", None), (5, "u", ""), (9, "u", "x" * 100_000)]
     found = archives.rewritten(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
