@@ -1,10 +1,12 @@
 """Quality rules for texts, with cutoffs that provably spare good documents.
 
 Each rule measures a document and rejects it above a cutoff.  Cutoffs come from labelled documents: within
-a stratum (a language, say), the strictest cutoff is taken for which an exact binomial test shows that at
-most a given share of good documents is rejected.  The test levels are divided among all rules and strata,
-and cutoffs are tried from the loosest on, stopping at the first that fails, so all guarantees hold
-together.  A stratum with too few labels gets no cutoff and rejects nothing.
+a stratum (a language, say), all rules are tightened together along one fixed sequence of steps, and the
+strictest step is taken for which an exact binomial test shows that at most a given share of good documents
+is rejected by any rule.  Steps are tried from the loosest on, stopping at the first that fails, so each is
+tested at the whole level of its stratum; the level is divided among strata, so all guarantees hold together.
+A stratum with too few labels (217 good documents for a share of 0.02, a level of 0.05 and four strata) gets
+no cutoff and rejects nothing.
 
 Everything is built-in functions.  Defined results: NULL texts are empty; a NULL stratum is one of its own.
 """
@@ -30,6 +32,11 @@ RULES = {
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", (0.29, 0.25, 0.2, 0.15, 0.1)),
     "capitals": ("n_capitals / greatest(word_chars, 1)", (0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3)),
 }
+#: The fixed sequence: each step tightens one rule (rule, cutoff), and all rules move from loose to strict at an even pace.
+STEPS = [
+    (rule, cutoff)
+    for _, rule, cutoff in sorted(((i + 1) / len(tried), rule, cutoff) for rule, (_, tried) in RULES.items() for i, cutoff in enumerate(tried))
+]
 
 
 def measured(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
@@ -90,21 +97,21 @@ def at_most(k: Column, n: Column, share: float) -> Column:
 
 
 def cutoffs(good: DataFrame, stratum: str, share: float, level: float) -> DataFrame:
-    """One row per stratum of measured good documents: per rule, the strictest cutoff that passes its test, or NULL.
+    """One row per stratum of measured good documents: each rule's cutoff at the strictest step that passes its test, or NULL.
 
     All rules of a stratum together reject at most `share` of its good documents, in all strata at once with
     probability 1 - `level`.
     """
     strata = good.select(stratum).distinct().agg(F.count(F.lit(1)).alias("strata"))
-    over = [
-        F.count_if(F.expr(measure) > cutoff).alias(f"{rule}_{i}") for rule, (measure, tried) in RULES.items() for i, cutoff in enumerate(tried)
-    ]
-    counts = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over).join(F.broadcast(strata))
-    passes = lambda name: at_most(F.col(name), F.col("n"), share / len(RULES)) <= level / (F.col("strata") * len(RULES))
-    # rejections only grow along a rule's cutoffs, so those that pass come first
+    # the first step that rejects a document; all later ones do, too
+    first = F.least(*(F.coalesce(*(F.when(F.expr(RULES[rule][0]) > cutoff, i) for i, (rule, cutoff) in enumerate(STEPS) if rule == own)) for own in RULES))
+    over = [F.count_if(F.col("first") <= i).alias(f"over_{i}") for i in range(len(STEPS))]
+    counts = good.select(stratum, first.alias("first")).groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over).join(F.broadcast(strata))
+    passes = [at_most(F.col(f"over_{i}"), F.col("n"), share) <= level / F.col("strata") for i in range(len(STEPS))]
+    counts = counts.withColumn("step", F.coalesce(*(F.when(passes[i], i) for i in reversed(range(len(STEPS))))))
     best = [
-        F.coalesce(*(F.when(passes(f"{rule}_{i}"), tried[i]) for i in reversed(range(len(tried))))).alias(f"{rule}_cutoff")
-        for rule, (_, tried) in RULES.items()
+        F.coalesce(*(F.when(F.col("step") >= i, cutoff) for i, (rule, cutoff) in reversed(list(enumerate(STEPS))) if rule == own)).alias(f"{own}_cutoff")
+        for own in RULES
     ]
     return counts.select(stratum, *best)
 

@@ -148,6 +148,12 @@ def test_cutoffs_need_enough_good_documents(spark):
     assert limits["en"].symbols_cutoff == 0.1 and limits["de"].symbols_cutoff is None
 
 
+def test_a_few_hundred_good_documents_are_enough_for_cutoffs(spark):
+    row = "'de' lang", "100L n_words", "500L word_chars", "if(id < 9, 40L, 0L) n_symbols", "0L n_capitals", "5L n_lines", "0L n_dup_lines", "0L n_repeat_words"
+    limits = [quality_rules.cutoffs(spark.range(n).selectExpr(*row), "lang", 0.02, 0.05).first().symbols_cutoff for n in (100, 500, 900)]
+    assert limits == [None, 0.5, 0.1]
+
+
 def test_classifier_tells_held_out_texts_apart(spark, empty):
     good, bad = [(prose(i), 1) for i in range(80)], [(prose(i).upper() + "!!", 0) for i in range(80)]
     model = classifier.fit(spark.createDataFrame(good[:50] + bad[:50], "text string, label int"))
