@@ -3,8 +3,9 @@
 A text is the set of its runs of five words, weighted by how often they occur (damped by a logarithm).
 Every weighted run sends arrivals of a Poisson process to the registers of a signature; each register
 keeps the earliest, and a run stops once its arrivals come later than all of them.  Two signatures then agree in a
-register with a probability equal to the probability Jaccard similarity.  Texts that agree in a whole band
-become candidates, and a pair is linked if its sets of runs have a Jaccard similarity of at least 0.8.
+register with a probability equal to the probability Jaccard similarity.  A second signature gives all runs
+equal weights, so that it follows the similarity that decides links, also where one text repeats a line often;
+the two are the same for texts that repeat no run.  Texts that agree in a whole band of either become candidates, and a pair is linked if its sets of runs have a Jaccard similarity of at least 0.8.
 
 Defined results: texts of fewer than five words are one run; equal texts always belong together, also
 empty ones; a NULL text belongs to no group but its own.
@@ -30,7 +31,7 @@ BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
 #: Up to this size all members of a bucket are compared with each other, beyond it first with its representatives.
 SMALL_BUCKET = 12
-#: Signatures of similar texts agree in 100 of 125 registers on average, and in fewer than this about once in 200,000 pairs.
+#: Signatures with equal weights of similar texts agree in 100 of 125 registers on average, and in fewer than this about once in 200,000 pairs.
 LIKELY = 80
 #: About how many texts, and bytes of their sets, are compared with as many others at a time.
 BLOCK, BLOCK_BYTES = 256, 1 << 21
@@ -89,14 +90,18 @@ def signatures(text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n: int)
 
 @F.arrow_udf(T.BinaryType())
 def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's signature, packed; NULL without words."""
+    """A text's signature with equal weights, then the weighted one if some run repeats, packed; NULL without words."""
     for column in batches:
         out = []
         for rows in textbytes.slices(pa.record_batch([column], ["text"])):
             text, runs, counts = shingles(*textbytes.utf8(rows.column(0)))
-            found = signatures(text, runs, 1 + np.log(counts), rows.num_rows)
+            found = signatures(text, runs, np.ones(len(runs)), rows.num_rows)
             has = np.bincount(text, minlength=rows.num_rows) > 0
-            out += [s.tobytes() if h else None for s, h in zip(found, has.tolist(), strict=True)]
+            repeats = np.bincount(text, counts > 1, rows.num_rows) > 0
+            own = repeats[text]
+            weighted = signatures((np.cumsum(repeats) - 1)[text[own]], runs[own], 1 + np.log(counts[own]), int(repeats.sum())) if own.any() else []
+            more = iter(weighted)
+            out += [s.tobytes() + (next(more).tobytes() if w else b"") if h else None for s, h, w in zip(found, has.tolist(), repeats.tolist(), strict=True)]
         yield pa.array(out, pa.binary())
 
 
@@ -130,8 +135,11 @@ def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 def buckets(classes: DataFrame) -> DataFrame:
     """Every class that shares a band with another, once per such band, with the bucket's size and three representatives."""
-    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * ROWS * 4 + 1, ROWS * 4))
-    members = classes.where("signature is not null").select("class", F.posexplode(F.array(*(band(i) for i in range(BANDS)))).alias("band", "bucket"))
+    part = lambda i: F.substring("signature", i * ROWS * 4 + 1, ROWS * 4)
+    band = lambda i: F.struct(F.lit(i % BANDS).alias("band"), F.xxhash64(F.lit(i % BANDS), part(i)).alias("bucket"))
+    bands = lambda start: F.array(*(band(i) for i in range(start, start + BANDS)))
+    both = F.when(F.octet_length("signature") > REGISTERS * 4, F.array_union(bands(0), bands(BANDS))).otherwise(bands(0))
+    members = classes.where("signature is not null").select("class", F.explode(both).alias("at")).select("class", "at.*")
     pick = lambda i: F.min(F.struct(F.xxhash64("class", "bucket", F.lit(i)), "class"))["class"]
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *(pick(i).alias(f"pick{i}") for i in range(3))).where("n > 1")
     return members.join(shared, "bucket")
@@ -153,7 +161,7 @@ def candidates(members: DataFrame) -> DataFrame:
 def block_links(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Links between two blocks of (class, component, signature, runs) that join different components.
 
-    Only pairs that agree in LIKELY registers are compared exactly, each in the first band that they share.
+    Only pairs that agree in LIKELY registers with equal weights are compared exactly, and not again once they share such a band.
     """
     for bands, left, right in batches:
         out = []
@@ -166,7 +174,7 @@ def block_links(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Itera
             for k in range(len(i)):
                 same = s[k] == t
                 shared = same.reshape(-1, BANDS, ROWS).all(axis=2)
-                likely = (c[k] != d) & (same.sum(axis=1) >= LIKELY) & shared[:, band] & (shared.argmax(axis=1) == band)
+                likely = (c[k] != d) & (same.sum(axis=1) >= LIKELY) & ~shared[:, :band].any(axis=1)
                 links += [{"a": int(i[k]), "b": int(j[m])} for m in np.flatnonzero(likely) if similarity(r[k], q[m]) >= SIMILAR]
             out.append(links)
         yield pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -186,7 +194,7 @@ def left_over(classes: DataFrame, members: DataFrame, sets: DataFrame, found: Da
     mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), inner, parts).where("low < high")
     large = large.select("bucket", "band", "class", "component").join(mixed.select("bucket", "inner", "parts"), "bucket")
     part = F.pmod(F.xxhash64("class", F.lit("part")), "parts").alias("part")
-    whole = classes.select("class", "signature").join(sets, "class")
+    whole = classes.select("class", F.substring("signature", 1, REGISTERS * 4).alias("signature")).join(sets, "class")
     blocks = lambda rows, name: (
         rows.join(whole, "class").groupBy("bucket", "band", part)
         .agg(F.collect_list(F.struct("class", "component", "signature", "runs")).alias(name)).drop("part")

@@ -58,6 +58,14 @@ def test_large_groups_of_near_texts_match_brute_force(spark):
     assert [r.group_id for r in sorted(found, key=lambda r: r.doc_id)] == group
 
 
+def test_near_texts_are_found_where_one_repeats_a_line_often(spark):
+    texts = [prose(1000 + i, 104) for i in range(120)]
+    line = lambda i: " " + " ".join(f"new{i}x{k}" for k in range(12))
+    rows = [(2 * i, t) for i, t in enumerate(texts)] + [(2 * i + 1, t + line(i) * 50) for i, t in enumerate(texts)]
+    found = near_text.grouped(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.group_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_repeats_match_brute_force(docs, empty):
     texts = [(t or "").encode() for _, t, _ in ROWS]
     starts = [t[i : i + repeats.LENGTH] for t in texts for i in range(len(t) - repeats.LENGTH + 1)]
