@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditvault.llm import archives, bpe, classifier, near_text, near_vectors, packing, quality_rules, repeats, secrets, sharding
+from auditvault.llm import archives, bpe, centroids, classifier, importance, near_text, near_vectors, packing, quality_rules, repeats, secrets, sharding
 from auditvault.session import saved
 from auditvault.sources.tables import read_table
 
@@ -100,3 +100,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 200-byte string that also starts elsewhere is removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs, with_text=False).select("row.*", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts; undrawn ones have no rank."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance.resampled(docs, target, keep=("doc_id",)).select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance, the inertia of clusters, and a digest of its centroid."""
+    placed, found = centroids.clustered(read_table(spark, folder, "embeddings"))
+    total = F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia")
+    # one row per cluster
+    inertia = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).select("*", total)
+    digest = F.sha2(F.concat_ws(",", F.transform("centroid", lambda x: x.cast("string"))), 256)
+    about = inertia.join(found.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    placed = placed.withColumnRenamed("id", "vec_id").join(F.broadcast(about), "cluster")
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
