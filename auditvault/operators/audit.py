@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from auditvault.schemas import EVENT_COLUMNS
 
 RUN_COLUMN = "invocation_id"
+#: Distinct-value sketches have 2 to this power registers, for a standard error of 0.8%.
+SKETCH_SIZE = 14
 
 
 def require_run_column(df: DataFrame, column: str = RUN_COLUMN) -> None:
@@ -95,13 +97,12 @@ def _is_text(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 
-def profile_expressions(df: DataFrame, columns: Sequence[str], approx: bool, rsd: float) -> list[Column]:
+def profile_expressions(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     exprs = []
     for i, name in enumerate(columns):
         c = F.col(name)
         empty = c.isNull() | (c == "") if _is_text(df.schema[name].dataType) else c.isNull()
-        distinct = F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
-        exprs += [F.count_if(empty).alias(f"e{i}"), distinct.cast("bigint").alias(f"u{i}")]
+        exprs += [F.count_if(empty).alias(f"e{i}"), F.count_distinct(c).cast("bigint").alias(f"u{i}")]
     return exprs
 
 
@@ -127,22 +128,66 @@ def column_profile(
     columns: Sequence[str] | None = None,
     keys: Sequence[str] = (),
     approx: bool = False,
-    rsd: float = 0.01,
 ) -> DataFrame:
     """Profile columns: type, empty values and distinct values, optionally per group ``keys``.
 
     ``empty_row_count`` counts NULLs and, in text columns, values exactly ''
     (' ' is not empty).  ``unique_value_count`` counts distinct non-NULL
-    values compared exactly; ``approx`` uses HyperLogLog++ with relative
-    standard deviation ``rsd`` instead, one pass with bounded memory per
-    column.  ``data_type_name`` is Spark's name of the column type.
+    values compared exactly; ``approx`` estimates them from one small sketch
+    per column instead.  ``data_type_name`` is Spark's name of the column type.
     All columns are profiled in one aggregate.
     """
+    if approx:
+        return estimated(column_sketches(df, columns, keys)).drop("row_count")
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
-    agg = df.groupBy(*keys).agg(*profile_expressions(df, cols, approx, rsd))
+    agg = df.groupBy(*keys).agg(*profile_expressions(df, cols))
     return agg.select(*keys, profile_rows(df, cols))
 
 
+def column_sketches(df: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Profiles that can be merged: per column its type, row count, empty values and a sketch of its distinct values.
+
+    Profiles of parts of a table add up to that of the whole (see :func:`merged_sketches`), so a table that
+    grows is profiled by reading its new rows only.  Values are compared as text; a sketch takes some
+    kilobytes at most, whatever the number of values.
+    """
+    cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
+    aggregates = [F.count(F.lit(1)).alias("row_count")]
+    for i, name in enumerate(cols):
+        c = F.col(name)
+        empty = c.isNull() | (c == "") if _is_text(df.schema[name].dataType) else c.isNull()
+        # a sketch leaves out empty text, so every value gets a leading character
+        sketch = F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), F.lit(SKETCH_SIZE))
+        aggregates += [F.count_if(empty).alias(f"e{i}"), sketch.alias(f"s{i}")]
+    found = df.groupBy(*keys).agg(*aggregates)
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(df.schema[name].dataType.simpleString()).alias("data_type_name"),
+            F.col("row_count"),
+            F.col(f"e{i}").alias("empty_row_count"),
+            F.col(f"s{i}").alias("sketch"),
+        )
+        for i, name in enumerate(cols)
+    ]
+    return found.select(*keys, F.inline(F.array(*rows)))
+
+
+def merged_sketches(profiles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per column (and ``keys``) from profiles of several parts, in any order; of two types the greater name wins."""
+    return profiles.groupBy(*keys, "column_name").agg(
+        F.max("data_type_name").alias("data_type_name"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("empty_row_count").alias("empty_row_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+
+
+def estimated(profiles: DataFrame) -> DataFrame:
+    """Profiles with ``unique_value_count``, the estimated number of distinct values, in place of the sketch."""
+    return profiles.withColumn("unique_value_count", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))).drop("sketch")
+
+
 def log_event(df: DataFrame, ctx, schema: str, name: str, column: str = RUN_COLUMN, compat: bool = False) -> DataFrame:
     """The invocation-stage row that logs one built table for run context ``ctx``.
 

@@ -206,3 +206,12 @@ def snapshot(
         spine, sat, [probe_key], as_of, time_col, [*payload, time_col], name="__pit", history_keys=[key]
     )
     return found.select(*spine.columns, *[F.col(f"__pit.{c}").alias(c) for c in [*payload, time_col] if c not in spine.columns])
+
+
+def differing_keys(one: DataFrame, other: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Keys whose rows differ between two satellites in ``cols``, repeated rows counted.
+
+    Rows cancel out one by one before their keys meet, so a key with a long history is spread over many tasks.
+    """
+    both = one.select(key, *cols, F.lit(1).alias("n")).unionByName(other.select(key, *cols, F.lit(-1).alias("n")))
+    return both.groupBy(key, *cols).agg(F.sum("n").alias("n")).where("n <> 0").select(key).distinct()

@@ -13,7 +13,7 @@ from auditvault.context import METRICS_SCHEMA, RunContext
 from auditvault.operators import audit
 from auditvault.plans import vault
 from auditvault.plans.loading import VaultLoader
-from auditvault.plans.vault_jobs import FIRST_LOAD, NEXT_LOAD, log_of, store_for
+from auditvault.plans.vault_jobs import FIRST_LOAD, NEXT_LOAD, log_of, only_result, store_for
 from auditvault.schemas import COLUMN_STAGE, COLUMN_STAGE_COLUMNS, EVENT_COLUMNS, INVOCATION_EVENT
 from auditvault.sources.store import TableStore
 from auditvault.sources.tables import read_table
@@ -129,8 +129,8 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of every column with approximate distinct counts (HyperLogLog++)."""
-    return audit.column_profile(read_table(spark, folder, "model_rows"), approx=True, rsd=0.01)
+    """Profile of every column with approximate distinct counts, from one small sketch per column."""
+    return audit.column_profile(read_table(spark, folder, "model_rows"), approx=True)
 
 
 def audit_built_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,4 +176,4 @@ def audit_and_historize(spark: SparkSession, folder: str) -> DataFrame:
     attempt = uuid.uuid4().hex
     loader.load_batch(vault.invocation_log(store.read(run_stage)), NEXT_LOAD, f"audit-{ctx.invocation_id}", attempt=attempt)
     store.drop(run_stage)
-    return loader.appended_by_attempt(attempt)
+    return only_result(store, loader.appended_by_attempt(attempt))

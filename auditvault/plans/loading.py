@@ -23,20 +23,20 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditvault.context import ntz
+from auditvault.operators import satellites
 from auditvault.plans import vault
-from auditvault.schemas import VAULT_SCHEMAS, VAULT_TABLES
+from auditvault.plans.description import Satellite, Vault
+from auditvault.schemas import typed
 from auditvault.session import saved
 from auditvault.sources.store import TableStore
 
 LEDGER = "load_ledger"
 LATE_ROWS = "late_rows"
-LATE_SOURCE = "s_project_details"
-HUB_TABLES = ("h_invocation", "h_model", "h_project")
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.StringType()),
@@ -49,16 +49,11 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("last_staged", T.TimestampNTZType()),
     ]
 )
-LATE_SCHEMA = T.StructType(
-    [
-        T.StructField("satellite", T.StringType()),
-        T.StructField("key_hsh", T.StringType()),
-        T.StructField("diff_hsh", T.StringType()),
-        T.StructField("load_dte", T.TimestampNTZType()),
-        T.StructField("stored_diff_hsh", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
-    ]
-)
+
+
+def late_schema(satellite: Satellite) -> T.StructType:
+    """The report of a satellite's late rows: the row, the state stored for its time, and its batch."""
+    return typed(["satellite", "key_hsh", *satellite.payload, "diff_hsh", "load_dte", "stored_diff_hsh", "batch_id"])
 
 
 def day_run_id(day: dt.date) -> str:
@@ -122,27 +117,38 @@ class LoadHistory:
 
 
 class VaultLoader:
-    """Loads logs into the six vault tables of a :class:`TableStore`."""
+    """Loads logs into the vault tables of a :class:`TableStore`, by default the six of the run history.
+
+    ``described`` says which hubs, links and satellites there are and what they hold.  The legacy rules
+    (``compat``) exist for the run history only.
+    """
 
-    def __init__(self, store: TableStore, compat: bool = False, report_late: bool = True, parallel: int = 7):
+    def __init__(
+        self, store: TableStore, compat: bool = False, report_late: bool = True, parallel: int = 7, described: Vault = vault.RUN_HISTORY
+    ):
         self.store = store
         self.compat = compat
-        self.report_late = report_late and not compat
+        self.described = described
+        self.report_late = report_late and not compat and described.reported is not None
         self.parallel = max(1, parallel)
         self._prepared = False
         self._ledger_lock = Lock()
 
     def prepare(self) -> None:
-        """Create the six tables, the ledger (and the late-row report) when missing."""
+        """Create the vault's tables, the ledger (and the late-row report) when missing."""
         if self._prepared:
             return
-        for name in VAULT_TABLES:
-            self.store.create_if_missing(name, VAULT_SCHEMAS[name])
+        for name in self.described.names:
+            self.store.create_if_missing(name, self.described.schema(name))
         self.store.create_if_missing(LEDGER, LEDGER_SCHEMA)
         if self.report_late:
-            self.store.create_if_missing(LATE_ROWS, LATE_SCHEMA, partition_by="batch_id")
+            self.store.create_if_missing(LATE_ROWS, late_schema(self._reported), partition_by="batch_id")
         self._prepared = True
 
+    @property
+    def _reported(self) -> Satellite:
+        return self.described.by_name[self.described.reported]
+
     def _target(self, name: str) -> DataFrame | None:
         return self.store.read_if_exists(name)
 
@@ -156,16 +162,52 @@ class VaultLoader:
             jobs = {name: pool.submit(self.store.overwrite, name, df) for name, df in tables.items()}
             return {name: job.result() for name, job in jobs.items()}
 
+    def repair_histories(self, log: DataFrame, run_id: str) -> dict[str, int]:
+        """Give satellite keys the history that the whole ``log`` tells where theirs differs; returns the keys repaired.
+
+        Late rows and days that came in parts leave such keys.  Other keys keep their rows, and a table
+        without differing keys is not written.  A table changes in one step, so a repair that stops halfway
+        leaves whole tables, and running it again completes it.
+        """
+        repaired = dict.fromkeys(self.described.names, 0)
+        for satellite in self.described.satellites:
+            key, stored = satellite.hash, self.store.read(satellite.name)
+            rebuilt = saved(vault.history(satellite, log, run_id))
+            wrong = saved(satellites.differing_keys(stored, rebuilt, key, ["load_dte", "diff_hsh"]))
+            repaired[satellite.name] = wrong.count()
+            if repaired[satellite.name]:
+                right = rebuilt.join(wrong, key, "left_semi")
+                self.store.replace(satellite.name, stored.join(wrong, key, "left_anti").unionByName(right))
+        return repaired
+
+    def compact(self, file_bytes: int = 128 << 20) -> dict[str, tuple[int, int]]:
+        """Merge small files of the vault's tables; returns the number of files before and after.
+
+        A table is written anew only if files of about ``file_bytes`` would be fewer.  Its rows are then sorted
+        by time, so that loads and reports that need some days read few files.  Run it between loads.
+        """
+        files = {}
+        for name in self.described.names:
+            stored, before = self.store.read(name), self.store.n_files(name)
+            sizes = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+            size = sizes.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
+            wanted = max(1, -(-size // file_bytes))
+            if wanted < before:
+                order = ["load_dte", stored.columns[0]]
+                self.store.replace(name, stored.repartitionByRange(wanted, *order).sortWithinPartitions(*order))
+            files[name] = before, self.store.n_files(name)
+        return files
+
     def load_batch(
         self,
         log: DataFrame,
         run_id: str,
         batch_id: str,
-        tables: Iterable[str] = VAULT_TABLES,
+        tables: Iterable[str] | None = None,
         attempt: str | None = None,
         history: LoadHistory | None = None,
     ) -> dict[str, int]:
-        """Append one batch's deltas to the given tables (all six by default).
+        """Append one batch's deltas to the given tables (all by default).
 
         Each table's delta depends only on the batch and that table, so the
         appends run as concurrent Spark jobs.  The late-row report reads the
@@ -175,8 +217,8 @@ class VaultLoader:
         ``history`` is a ledger snapshot taken before the batch (read when
         not given).
         """
-        wanted = set(tables)
-        tables = [t for t in VAULT_TABLES if t in wanted]
+        wanted = set(self.described.names if tables is None else tables)
+        tables = [t for t in self.described.names if t in wanted]
         self.prepare()
         link_range = vault.batch_time_range(log)
         history = history or self.history()
@@ -184,11 +226,11 @@ class VaultLoader:
 
         def append(name: str) -> int:
             exclude = history.runs_from(batch_id, name) | {run_id}
-            delta = vault.table_delta(name, log, self._target, run_id, self.compat, link_range, exclude)
+            delta = vault.table_delta(name, log, self._target, run_id, self.compat, link_range, exclude, self.described)
             return self.store.append(name, delta)
 
         def report_late() -> None:
-            self._report_late(log, batch_id, history.runs_from(batch_id, LATE_SOURCE) | {run_id})
+            self._report_late(log, batch_id, history.runs_from(batch_id, self.described.reported) | {run_id})
 
         with ThreadPoolExecutor(self.parallel) as pool:
             late_job = pool.submit(report_late) if self.report_late else None
@@ -200,9 +242,8 @@ class VaultLoader:
         return appended
 
     def _report_late(self, log: DataFrame, batch_id: str, exclude: frozenset[str]) -> None:
-        late = vault.late_satellite_rows(log, self._target, exclude_runs=exclude)
-        if late is not None:
-            self.store.overwrite_partition(LATE_ROWS, late, "batch_id", batch_id)
+        late = vault.late_satellite_rows(self._reported, log, self.store.read(self.described.reported), exclude)
+        self.store.overwrite_partition(LATE_ROWS, late.withColumn("satellite", F.lit(self.described.reported)), "batch_id", batch_id)
 
     @staticmethod
     def _entry(
@@ -258,17 +299,17 @@ class VaultLoader:
         self.prepare()
         history = self.history()
         days = [d for d in day_bounds(stage) if through is None or d[0] <= through]
-        missing = {t: [d for d in days if replay or not history.has(d[0].isoformat(), t, d[3:])] for t in VAULT_TABLES}
+        missing = {t: [d for d in days if replay or not history.has(d[0].isoformat(), t, d[3:])] for t in self.described.names}
         entry = lambda table, day, n: self._entry(day[0].isoformat(), run_id_for(day[0]), table, n, attempt, day[3:])
-        self._write_ledger([entry(t, d, None) for t in VAULT_TABLES for d in missing[t]])
+        self._write_ledger([entry(t, d, None) for t in self.described.names for d in missing[t]])
 
         def load(table: str) -> list[tuple]:
             own = missing[table]
             if own and not self.compat:
                 runs = {day[0]: run_id_for(day[0]) for day in own}
-                n = self._load_backlog(table, stage, runs, history.begun(table))
-                # rows of a backlog are recorded with its last day
-                return [entry(table, day, n if day is own[-1] else 0) for day in own]
+                times = min(day[1] for day in own), max(day[2] for day in own)
+                appended = self._load_backlog(table, stage, runs, history.begun(table), times)
+                return [entry(table, day, appended[runs[day[0]]]) for day in own]
             done = []
             try:
                 for day in own:
@@ -279,8 +320,9 @@ class VaultLoader:
                 raise
             return done
 
-        for group in (HUB_TABLES, [t for t in VAULT_TABLES if t not in HUB_TABLES]):
-            with ThreadPoolExecutor(len(VAULT_TABLES)) as pool:
+        first = [hub.name for hub in self.described.hubs]
+        for group in (first, [t for t in self.described.names if t not in first]):
+            with ThreadPoolExecutor(self.parallel) as pool:
                 jobs = [pool.submit(load, t) for t in group]
             errors = [job.exception() for job in jobs if job.exception() is not None]
             self._write_ledger([e for job in jobs if job.exception() is None for e in job.result()])
@@ -288,26 +330,33 @@ class VaultLoader:
                 raise errors[0]
         return attempt
 
-    def _load_backlog(self, table: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str]) -> int:
-        """Append what the days of ``runs`` add to one table (and report late rows with the project satellite)."""
-        if table not in vault.SATELLITES:
-            return self.store.append(table, vault.backlog_delta(table, stage, runs, self._target))
-        delta, late = vault.satellite_backlog(table, stage, runs, begun, self.store.read(table))
-        if table == LATE_SOURCE and self.report_late:
-            # before the append, as both are judged against the table as it was
-            late = saved(late.select(F.lit(table).alias("satellite"), "key_hsh", "diff_hsh", "load_dte", "stored_diff_hsh", "batch_id"))
-            self.store.overwrite_partitions(LATE_ROWS, late, "batch_id", [day.isoformat() for day in runs])
-        return self.store.append(table, delta)
+    def _load_backlog(
+        self, name: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], times: tuple[dt.datetime, dt.datetime]
+    ) -> dict[str, int]:
+        """Append what the days of ``runs`` add to one table (and report late rows); returns the rows by loading run."""
+        table = self.described.by_name[name]
+        if isinstance(table, Satellite):
+            delta, late = vault.satellite_backlog(table, stage, runs, begun, self.store.read(name))
+            if self.report_late and name == self.described.reported:
+                # before the append, as both are judged against the table as it was
+                late = saved(late.withColumn("satellite", F.lit(name)))
+                self.store.overwrite_partitions(LATE_ROWS, late, "batch_id", [day.isoformat() for day in runs])
+        else:
+            delta = vault.backlog_delta(table, stage, runs, self.store.read(name), times)
+        counted, own = Observation(f"loaded_{name}"), list(runs.values())
+        by_run = [F.count_if(F.col("loaded_by") == run).alias(f"n{i}") for i, run in enumerate(own)]
+        self.store.append(name, delta.observe(counted, *by_run).drop("loaded_by"))
+        return {run: int(counted.get[f"n{i}"]) for i, run in enumerate(own)}
 
     def _load_table_day(self, table: str, stage: DataFrame, day: tuple, run_id: str, exclude: frozenset[str]) -> int:
         """Append one day's delta to one table under the legacy rules."""
         log = vault.invocation_log(rows_of_day(stage, day[0]))
-        return self.store.append(table, vault.table_delta(table, log, self._target, run_id, self.compat, None, exclude))
+        return self.store.append(table, vault.table_delta(table, log, self._target, run_id, self.compat, None, exclude, self.described))
 
     def appended_by_attempt(self, attempt: str) -> DataFrame:
         """Rows appended per table by one load attempt: ``table_name``, ``rows_appended``."""
         ledger = self.ledger().where(F.col("attempt") == attempt)
-        names = self.store.spark.createDataFrame([(t,) for t in VAULT_TABLES], "table_name string")
+        names = self.store.spark.createDataFrame([(t,) for t in self.described.names], "table_name string")
         sums = ledger.groupBy("table_name").agg(F.sum("rows_appended").alias("rows_appended"))
         return names.join(sums, "table_name", "left").select(
             "table_name", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended")

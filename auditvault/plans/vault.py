@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from auditvault.context import ntz
 from auditvault.functions.hashing import hash_key
 from auditvault.operators import hubs, links, satellites, sequence
+from auditvault.plans.description import Hub, Link, Satellite, Vault
 from auditvault.schemas import COUNT_COLUMNS, EVENT_COLUMNS, FLAG_COLUMNS, VAULT_COLUMNS
 from auditvault.session import saved
 
@@ -60,12 +61,51 @@ def log_hash_keys(log: DataFrame) -> DataFrame:
     return log.select(*[hashes(n) for n in HASH_INPUTS], "load_dte")
 
 
+RUNS = Hub("h_invocation", "invocation_hsh", ("invocation_id",), stamped=False)
+MODELS = Hub("h_model", "model_hsh", ("model_schema", "model_name"))
+PROJECTS = Hub("h_project", "project_hsh", ("project_name",), roles=(("project_name",), ("package_name",)))
+EVENTS = Link(
+    "l_invocation_history",
+    {name: HASH_INPUTS[name] for name in ("invocation_history_hsh", "invocation_hsh", "model_hsh", "project_hsh", "package_hsh")},
+    tuple(COUNT_COLUMNS),
+)
+RUN_DETAILS = Satellite("s_invocation_details", "invocation_hsh", tuple(RUN_PAYLOAD), ((("invocation_id",), tuple(RUN_PAYLOAD)),))
+PROJECT_DETAILS = Satellite(
+    "s_project_details",
+    "project_hsh",
+    ("project_version",),
+    ((("project_name",), ("project_version",)), (("package_name",), ("package_version",))),
+)
+#: The vault of the invocation stage.
+RUN_HISTORY = Vault((RUNS, MODELS, PROJECTS), (EVENTS,), (RUN_DETAILS, PROJECT_DETAILS), reported="s_project_details")
+
+_COLUMN_KEY = ("model_schema", "model_name", "column_name")
+#: The vault of the column stage: every audited column, its profiles and the history of its type.
+COLUMN_HISTORY = Vault(
+    (Hub("h_column", "column_hsh", _COLUMN_KEY),),
+    (
+        Link(
+            "l_column_history",
+            {
+                "column_history_hsh": ("invocation_id", *_COLUMN_KEY, "project_name", "package_name"),
+                "invocation_hsh": ("invocation_id",),
+                "column_hsh": _COLUMN_KEY,
+                "project_hsh": ("project_name",),
+                "package_hsh": ("package_name",),
+            },
+            ("empty_row_count", "unique_value_count"),
+        ),
+    ),
+    (Satellite("s_column_details", "column_hsh", ("data_type_name",), ((_COLUMN_KEY, ("data_type_name",)),)),),
+)
+
+
 def h_invocation(log: DataFrame) -> DataFrame:
-    return hubs.hub(log, ["invocation_id"], "invocation_hsh")
+    return RUNS.rows(log, "")
 
 
 def h_model(log: DataFrame, run_id: str) -> DataFrame:
-    return hubs.hub(log, ["model_schema", "model_name"], "model_hsh", run_id=run_id)
+    return MODELS.rows(log, run_id)
 
 
 def project_names(log: DataFrame) -> DataFrame:
@@ -74,16 +114,11 @@ def project_names(log: DataFrame) -> DataFrame:
 
 
 def h_project(log: DataFrame, run_id: str) -> DataFrame:
-    return hubs.hub(project_names(log), ["project_name"], "project_hsh", run_id=run_id)
+    return PROJECTS.rows(log, run_id)
 
 
 def link_rows(log: DataFrame, run_id: str) -> DataFrame:
-    return log.select(
-        *[hashes(n) for n in ["invocation_history_hsh", "invocation_hsh", "model_hsh", "project_hsh", "package_hsh"]],
-        *COUNT_COLUMNS,
-        "load_dte",
-        F.lit(run_id).alias("invocation_id"),
-    )
+    return EVENTS.rows(log, run_id)
 
 
 def l_invocation_history(log: DataFrame, run_id: str) -> DataFrame:
@@ -92,52 +127,38 @@ def l_invocation_history(log: DataFrame, run_id: str) -> DataFrame:
 
 def run_rows(log: DataFrame) -> DataFrame:
     """Run-detail rows: key, payload and fingerprint per log row."""
-    return log.select(
-        hashes("invocation_hsh"),
-        *RUN_PAYLOAD,
-        hash_key(*RUN_PAYLOAD).alias("diff_hsh"),
-        "load_dte",
-    )
+    return RUN_DETAILS.rows(log)
 
 
-def run_states(log: DataFrame) -> DataFrame:
-    return satellites.one_state_per_time(run_rows(log), "invocation_hsh", "load_dte", "diff_hsh", RUN_PAYLOAD)
+def states(satellite: Satellite, log: DataFrame) -> DataFrame:
+    """A satellite's rows with one state per key and time."""
+    return satellites.one_state_per_time(satellite.rows(log), satellite.hash, "load_dte", "diff_hsh", satellite.payload)
 
 
-def project_rows(log: DataFrame) -> DataFrame:
-    """Version rows of both roles: (project_hsh, project_version, diff_hsh, load_dte)."""
-    roles = hubs.role_rows(log, PROJECT_ROLES, ["name", "version"], extra=["load_dte"])
-    return roles.select(
-        hash_key("name").alias("project_hsh"),
-        F.col("version").alias("project_version"),
-        hash_key("version").alias("diff_hsh"),
-        "load_dte",
-    )
+def run_states(log: DataFrame) -> DataFrame:
+    return states(RUN_DETAILS, log)
 
 
 def project_states(log: DataFrame) -> DataFrame:
-    return satellites.one_state_per_time(project_rows(log), "project_hsh", "load_dte", "diff_hsh", ["project_version"])
-
-
-#: Per satellite: its key, its rows as a function of the log, and its payload.
-SATELLITES = {
-    "s_invocation_details": ("invocation_hsh", run_rows, RUN_PAYLOAD),
-    "s_project_details": ("project_hsh", project_rows, ["project_version"]),
-}
+    return states(PROJECT_DETAILS, log)
 
 
 def _stamp(df: DataFrame, table: str, run_id: str) -> DataFrame:
     return df.withColumn("invocation_id", F.lit(run_id)).select(*VAULT_COLUMNS[table])
 
 
+def history(satellite: Satellite, log: DataFrame, run_id: str) -> DataFrame:
+    """A satellite as built from a whole log: every change of each key."""
+    changes = satellites.condense(states(satellite, log), satellite.hash, "load_dte", "diff_hsh")
+    return changes.withColumn("invocation_id", F.lit(run_id)).select(*satellite.columns)
+
+
 def s_invocation_details(log: DataFrame, run_id: str) -> DataFrame:
-    sat = satellites.condense(run_states(log), "invocation_hsh", "load_dte", "diff_hsh")
-    return _stamp(sat, "s_invocation_details", run_id)
+    return history(RUN_DETAILS, log, run_id)
 
 
 def s_project_details(log: DataFrame, run_id: str) -> DataFrame:
-    sat = satellites.condense(project_states(log), "project_hsh", "load_dte", "diff_hsh")
-    return _stamp(sat, "s_project_details", run_id)
+    return history(PROJECT_DETAILS, log, run_id)
 
 
 def project_first_sightings(log: DataFrame) -> DataFrame:
@@ -197,6 +218,7 @@ def table_delta(
     compat: bool = False,
     link_range: tuple[Column, Column] | None = None,
     exclude_runs: frozenset[str] = frozenset(),
+    described: Vault = RUN_HISTORY,
 ) -> DataFrame:
     """Rows table ``name`` must append for one batch, given the stored tables.
 
@@ -215,33 +237,21 @@ def table_delta(
     affected; a replay or a restart reproduces the batch's original delta and
     appends only what is missing.
     """
-    null_safe = not compat
-    if name == "h_invocation":
-        return hubs.new_keys(h_invocation(log), target(name), ["invocation_id"], null_safe)
-    if name == "h_model":
-        return hubs.new_keys(h_model(log, run_id), target(name), ["model_schema", "model_name"], null_safe)
-    if name == "h_project":
-        return hubs.new_keys(h_project(log, run_id), target(name), ["project_name"], null_safe)
-    if name == "l_invocation_history":
-        stored = target(name)
+    table, stored = described.by_name[name], target(name)
+    if isinstance(table, Hub):
+        return hubs.new_keys(table.rows(log, run_id), stored, table.keys, null_safe=not compat)
+    if isinstance(table, Link):
         if compat or stored is None:
-            return link_rows(log, run_id)
+            return table.rows(log, run_id)
         if link_range is not None:
             stored = stored.where(F.col("load_dte").between(*link_range))
-        return links.new_link_rows(link_rows(log, run_id), stored)
-    if name == "s_invocation_details":
-        if compat:
-            d = satellites.delta_compat(run_rows(log), target(name), "invocation_hsh", "load_dte", "diff_hsh")
-        else:
-            d = _replay_safe_delta(run_states(log), target(name), "invocation_hsh", exclude_runs)
-        return _stamp(d, name, run_id)
-    if name == "s_project_details":
-        if compat:
-            d = satellites.delta_compat(project_first_sightings(log), target(name), "project_hsh", "load_dte", "diff_hsh")
-        else:
-            d = _replay_safe_delta(project_states(log), target(name), "project_hsh", exclude_runs)
-        return _stamp(d, name, run_id)
-    raise ValueError(f"not a vault table: {name}")
+        return links.new_link_rows(table.rows(log, run_id), stored, table.guard)
+    if compat:
+        rows = project_first_sightings(log) if table is PROJECT_DETAILS else table.rows(log)
+        found = satellites.delta_compat(rows, stored, table.hash, "load_dte", "diff_hsh")
+    else:
+        found = _replay_safe_delta(states(table, log), stored, table.hash, exclude_runs)
+    return found.withColumn("invocation_id", F.lit(run_id)).select(*table.columns)
 
 
 def _replay_safe_delta(states: DataFrame, stored: DataFrame | None, key: str, exclude_runs: frozenset[str]) -> DataFrame:
@@ -258,111 +268,76 @@ def _backlog(stage: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """The log rows of some staged days, with (day, event time) as ``load_dte``: the least is that of the earliest day."""
     day = F.to_date("staged_at")
     stage = stage.where((F.col("staged_at") >= ntz(dt.datetime.combine(min(days), dt.time()))) & day.isin(*days))
-    return stage.select(*EVENT_COLUMNS, F.struct(day.alias("day"), F.col("event_timestamp").alias("time")).alias("load_dte"))
+    other = [c for c in stage.columns if c not in ("staged_at", "event_timestamp")]
+    return stage.select(*other, F.struct(day.alias("day"), F.col("event_timestamp").alias("time")).alias("load_dte"))
 
 
 def _lookup(values: dict) -> Column:
     return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
 
 
-def backlog_delta(name: str, stage: DataFrame, runs: dict[dt.date, str], target: Target) -> DataFrame:
-    """The rows that loading the days of ``runs`` one by one would append to a hub or the link, in one pass.
+def backlog_delta(
+    table: Hub | Link, stage: DataFrame, runs: dict[dt.date, str], stored: DataFrame, times: tuple[dt.datetime, dt.datetime] | None = None
+) -> DataFrame:
+    """The rows that loading the days of ``runs`` one by one would append to a hub or a link, in one pass.
 
     A key's hub row comes from the earliest day that holds it, at its least time there; of link rows with
-    one hash and time, those of the earliest day are kept.
+    one hash and time, those of the earliest day are kept.  ``times``, the least and greatest event time of
+    these days, bounds what is read of the stored link.  A column ``loaded_by`` names each row's loading run.
     """
-    log = _backlog(stage, runs)
-    run_of = _lookup(runs)
-    undated = {"load_dte": F.col("load_dte.time")}
-    stamped = undated | {"invocation_id": run_of[F.col("load_dte.day")]}
-    if name == "h_invocation":
-        return hubs.new_keys(h_invocation(log).withColumns(undated), target(name), ["invocation_id"])
-    if name == "h_model":
-        return hubs.new_keys(h_model(log, "").withColumns(stamped), target(name), ["model_schema", "model_name"])
-    if name == "h_project":
-        return hubs.new_keys(h_project(log, "").withColumns(stamped), target(name), ["project_name"])
-    if name == "l_invocation_history":
-        rows = link_rows(log, "").withColumns({"__day": F.col("load_dte.day")} | stamped)
-        first = rows.groupBy(*links.LINK_GUARD).agg(F.min("__day").alias("__day"))
-        rows = rows.join(first, [*links.LINK_GUARD, "__day"], "left_semi").select(*VAULT_COLUMNS[name])
-        return links.new_link_rows(rows, target(name))
-    raise ValueError(f"not a hub or the link: {name}")
+    rows = table.rows(_backlog(stage, runs), "").withColumn("__day", F.col("load_dte.day"))
+    rows = rows.withColumns({"load_dte": F.col("load_dte.time"), "loaded_by": _lookup(runs)[F.col("__day")]})
+    if isinstance(table, Hub):
+        found = hubs.new_keys(rows, stored, table.keys)
+    else:
+        if times is not None:
+            stored = stored.where(F.col("load_dte").between(*map(ntz, times)))
+        first = rows.groupBy(*table.guard).agg(F.min("__day").alias("__day"))
+        found = links.new_link_rows(rows.join(first, [*table.guard, "__day"], "left_semi"), stored, table.guard)
+    own = {"invocation_id": F.col("loaded_by")} if isinstance(table, Link) or table.stamped else {}
+    return found.withColumns(own).select(*table.columns, "loaded_by")
 
 
 def satellite_backlog(
-    name: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], stored: DataFrame
+    table: Satellite, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], stored: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """What loading the days of ``runs`` one by one would append to a satellite, and the rows it would report as late.
 
     ``begun`` lists the loading runs that have begun on the table, in order.  A day begun before is judged
     against the rows of earlier runs, as when it was first loaded; other days follow in order of date.  Rows
     stored by runs unknown to the list count as there from the start.  Late rows have ``batch_id``, ``key_hsh``,
-    ``diff_hsh``, ``load_dte`` and ``stored_diff_hsh``.
+    the payload, ``diff_hsh``, ``load_dte`` and ``stored_diff_hsh``.  A column ``loaded_by`` names each row's loading run.
     """
-    key, rows, payload = SATELLITES[name]
+    key, payload = table.hash, table.payload
     order = {run: i for i, run in enumerate(dict.fromkeys([*begun, *(runs[day] for day in sorted(runs))]))}
     turn_of, run_of, day_of = _lookup(order), _lookup({i: r for r, i in order.items()}), _lookup({order[r]: d for d, r in runs.items()})
     own = lambda turn: F.struct(F.col(key).alias("key"), turn.alias("turn")).alias("own")
-    states = rows(_backlog(stage, runs)).select(
+    found = table.rows(_backlog(stage, runs)).select(
         own(_lookup({d: order[r] for d, r in runs.items()})[F.col("load_dte.day")]), *payload, "diff_hsh", F.col("load_dte.time").alias("load_dte")
     )
-    states = satellites.one_state_per_time(states, "own", "load_dte", "diff_hsh", payload)
-    states = saved(states.select("own", *payload, "diff_hsh", "load_dte"))
+    found = satellites.one_state_per_time(found, "own", "load_dte", "diff_hsh", payload)
+    incoming = saved(found.select("own", *payload, "diff_hsh", "load_dte"))
     known = stored.select(own(F.coalesce(turn_of[F.col("invocation_id")], F.lit(-1))), "load_dte", "diff_hsh")
-    found, met = satellites.delta_by_turn(states, known, "load_dte", "diff_hsh")
+    found, met = satellites.delta_by_turn(incoming, known, "load_dte", "diff_hsh")
 
     delta = found.withColumns({key: F.col("own.key"), "invocation_id": run_of[F.col("own.turn")]})
-    delta = delta.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti").select(*VAULT_COLUMNS[name])
+    delta = delta.join(stored.select(key, "load_dte"), [key, "load_dte"], "left_anti").select(*table.columns, F.col("invocation_id").alias("loaded_by"))
     # a key's rows grow later from turn to turn, so those up to the time met are those of earlier turns
-    behind = states.join(met.select("own", F.col("load_dte").alias("high")), "own").where("load_dte <= high")
-    behind = behind.select(F.col("own.key").alias("key"), day_of[F.col("own.turn")].cast("string").alias("batch_id"), "diff_hsh", "load_dte")
+    behind = incoming.join(met.select("own", F.col("load_dte").alias("high")), "own").where("load_dte <= high")
+    behind = behind.select(F.col("own.key").alias("key"), day_of[F.col("own.turn")].cast("string").alias("batch_id"), *payload, "diff_hsh", "load_dte")
     history = known.unionByName(found.select(*known.columns)).select("own.key", "load_dte", "diff_hsh")
     late = sequence.as_of(behind, history, ["key"], "load_dte", "load_dte", ["diff_hsh"]).withColumn("stored_diff_hsh", F.col("in_force.diff_hsh"))
     late = late.where("stored_diff_hsh is null or stored_diff_hsh <> diff_hsh")
-    return delta, late.select("batch_id", F.col("key").alias("key_hsh"), "diff_hsh", "load_dte", "stored_diff_hsh")
+    return delta, late.select("batch_id", F.col("key").alias("key_hsh"), *payload, "diff_hsh", "load_dte", "stored_diff_hsh")
 
 
-def late_satellite_rows(
-    log: DataFrame,
-    target: Target,
-    exclude_run_id: str | None = None,
-    tables: tuple[str, ...] = ("s_project_details",),
-    exclude_runs: frozenset[str] = frozenset(),
-) -> DataFrame | None:
-    """Batch rows of satellites ``tables`` that arrive behind a later stored state and disagree with it.
+def late_satellite_rows(table: Satellite, log: DataFrame, stored: DataFrame, exclude_runs: frozenset[str] = frozenset()) -> DataFrame:
+    """A batch's rows that arrive behind a later stored state of a satellite and disagree with it.
 
-    Columns: satellite, key_hsh, diff_hsh, load_dte, stored_diff_hsh.  Stored
-    rows loaded by ``exclude_run_id`` or ``exclude_runs`` are ignored, so the
-    report for a batch is the same whether or not that batch (or later ones)
-    was already appended.
+    Columns: key_hsh, the payload, diff_hsh, load_dte, stored_diff_hsh.  Stored rows loaded by ``exclude_runs``
+    are ignored, so the report for a batch is the same whether or not that batch (or later ones) was already appended.
     """
-    excluded = sorted(set(exclude_runs) | ({exclude_run_id} if exclude_run_id else set()))
-    parts = []
-    for table, key, states in (
-        ("s_invocation_details", "invocation_hsh", run_states),
-        ("s_project_details", "project_hsh", project_states),
-    ):
-        if table not in tables:
-            continue
-        stored = target(table)
-        if stored is None:
-            continue
-        states = states(log)
-        if excluded:
-            stored = stored.where(~F.col("invocation_id").isin(*excluded))
-        late = satellites.late_rows(states, stored, key, "load_dte", "diff_hsh", [])
-        parts.append(
-            late.select(
-                F.lit(table).alias("satellite"),
-                F.col(key).alias("key_hsh"),
-                "diff_hsh",
-                "load_dte",
-                "stored_diff_hsh",
-            )
-        )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if exclude_runs:
+        stored = stored.where(~F.col("invocation_id").isin(*sorted(exclude_runs)))
+    late = satellites.late_rows(states(table, log), stored, table.hash, "load_dte", "diff_hsh", table.payload)
+    return late.withColumnRenamed(table.hash, "key_hsh")

@@ -19,7 +19,7 @@ from auditvault.operators import hubs, links, satellites, sequence
 from auditvault.plans import vault
 from auditvault.plans.loading import LATE_ROWS, VaultLoader, day_run_id, rows_of_day, staged_days
 from auditvault.schemas import VAULT_TABLES
-from auditvault.session import new_work_dir
+from auditvault.session import new_work_dir, saved
 from auditvault.sources.store import TableStore
 from auditvault.sources.tables import read_table
 
@@ -57,6 +57,13 @@ def store_for(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, location.rsplit("/", 1)[-1].replace("-", "_"), location)
 
 
+def only_result(store: TableStore, result: DataFrame) -> DataFrame:
+    """A job's result, kept apart from the store that served the job, which is dropped."""
+    result = saved(result)
+    store.drop_all()
+    return result
+
+
 # -- the six tables and their source ---------------------------------------------------------
 
 
@@ -356,7 +363,7 @@ def vault_full_refresh(spark: SparkSession, folder: str, run_id: str = FIRST_LOA
     """Rebuild the six tables from the whole stage, replacing them; returns row counts."""
     store = store_for(spark, "vault_full_refresh")
     VaultLoader(store).full_refresh(log_of(spark, folder), run_id)
-    return store.row_counts(VAULT_TABLES)
+    return only_result(store, store.row_counts(VAULT_TABLES))
 
 
 def _incremental(spark: SparkSession, folder: str, name: str, compat: bool = False) -> tuple[VaultLoader, DataFrame]:
@@ -369,20 +376,20 @@ def _incremental(spark: SparkSession, folder: str, name: str, compat: bool = Fal
 def vault_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stage one staged day at a time into an empty vault; returns row counts."""
     loader, _ = _incremental(spark, folder, "vault_incremental_load")
-    return loader.store.row_counts(VAULT_TABLES)
+    return only_result(loader.store, loader.store.row_counts(VAULT_TABLES))
 
 
 def vault_incremental_load_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Day-by-day load under the legacy rules (unguarded link, NULL keys never match)."""
     loader, _ = _incremental(spark, folder, "vault_incremental_load_compat", compat=True)
-    return loader.store.row_counts(VAULT_TABLES)
+    return only_result(loader.store, loader.store.row_counts(VAULT_TABLES))
 
 
 def vault_replay_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every staged day again into the loaded vault; returns rows appended per table."""
     loader, st = _incremental(spark, folder, "vault_replay_load")
     attempt = loader.load_days(st, replay=True)
-    return loader.appended_by_attempt(attempt)
+    return only_result(loader.store, loader.appended_by_attempt(attempt))
 
 
 def vault_restart_load(
@@ -404,7 +411,7 @@ def vault_restart_load(
     loader.load_days(st, through=stop - dt.timedelta(days=1))
     loader.load_batch(vault.invocation_log(rows_of_day(st, stop)), day_run_id(stop), stop.isoformat(), tables=interrupted_tables)
     loader.load_days(st)
-    return loader.store.row_counts(VAULT_TABLES)
+    return only_result(loader.store, loader.store.row_counts(VAULT_TABLES))
 
 
 def s_invocation_details_compat(spark: SparkSession, folder: str, run_id: str = FIRST_LOAD) -> DataFrame:
@@ -419,10 +426,6 @@ def vault_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     the state stored for its time (``stored_diff_hsh`` NULL when none was in force).
     """
     loader, _ = _incremental(spark, folder, "vault_late_rows_report")
-    return loader.store.read(LATE_ROWS).select(
-        "batch_id",
-        F.col("key_hsh").alias("project_hsh"),
-        "diff_hsh",
-        "load_dte",
-        "stored_diff_hsh",
-    )
+    late = loader.store.read(LATE_ROWS).withColumnRenamed("key_hsh", "project_hsh")
+    columns = ["batch_id", "project_hsh", "project_version", "diff_hsh", "load_dte", "stored_diff_hsh"]
+    return only_result(loader.store, late.select(*columns))

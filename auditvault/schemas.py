@@ -34,14 +34,15 @@ _TYPES = {
 }
 
 
-def _struct(columns: list[str]) -> T.StructType:
+def typed(columns: list[str]) -> T.StructType:
+    """A schema of these columns; those without a type of their own are text."""
     return T.StructType([T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in columns])
 
 
-INVOCATION_STAGE = _struct(INVOCATION_STAGE_COLUMNS)
-INVOCATION_EVENT = _struct(EVENT_COLUMNS)
+INVOCATION_STAGE = typed(INVOCATION_STAGE_COLUMNS)
+INVOCATION_EVENT = typed(EVENT_COLUMNS)
 COLUMN_STAGE_COLUMNS = STAGE_KEY_COLUMNS + ["column_name", "data_type_name", "empty_row_count", "unique_value_count"]
-COLUMN_STAGE = _struct(COLUMN_STAGE_COLUMNS)
+COLUMN_STAGE = typed(COLUMN_STAGE_COLUMNS)
 
 VAULT_COLUMNS = {
     "h_invocation": ["invocation_hsh", "invocation_id", "load_dte"],
@@ -72,4 +73,4 @@ VAULT_COLUMNS = {
     "s_project_details": ["project_hsh", "project_version", "diff_hsh", "load_dte", "invocation_id"],
 }
 VAULT_TABLES = tuple(VAULT_COLUMNS)
-VAULT_SCHEMAS = {name: _struct(cols) for name, cols in VAULT_COLUMNS.items()}
+VAULT_SCHEMAS = {name: typed(cols) for name, cols in VAULT_COLUMNS.items()}

@@ -61,6 +61,31 @@ class TableStore:
         """Replace a table's contents (creating it if needed); returns the rows written."""
         return self._write(name, df, "overwrite")
 
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Replace an existing table's contents in one step, also by rows read from it; returns the rows written.
+
+        The rows are written to a new folder, and the catalog then points the table there.  So readers, later
+        writers and a job that stops halfway find either all old rows or all new ones.  The old folder stays
+        for readers that are still at it; it lies in the schema's folder and goes with the schema.
+        """
+        folder = f"{self.folder}/{_ident(name)}-{uuid.uuid4().hex}"
+        obs = Observation(f"replace_{name}")
+        df.select(*self.read(name).columns).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        self._point_to(name, folder)
+        return int(obs.get["rows"])
+
+    def _point_to(self, name: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+
+    @property
+    def folder(self) -> str:
+        """The folder of the schema."""
+        return self.spark.catalog.getDatabase(self.schema).locationUri.rstrip("/")
+
+    def n_files(self, name: str) -> int:
+        """How many data files a table has now."""
+        return len(self.read(name).inputFiles())
+
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows by column name (creating the table if needed); returns the rows written.
 
@@ -100,7 +125,18 @@ class TableStore:
         """Drop a managed table and its files."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    def _moved(self, name: str) -> bool:
+        """Whether :meth:`replace` has pointed the table away from its first folder, which still holds old files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").collect()
+        return not rows[0].data_type.rstrip("/").endswith(f"/{name.lower()}")
+
+    def drop_all(self) -> None:
+        """Drop the schema with all tables and views, for stores that served one job."""
+        self.spark.sql(f"DROP SCHEMA `{self.schema}` CASCADE")
+
     def _write(self, name: str, df: DataFrame, mode: str) -> int:
+        if mode == "overwrite" and self.exists(name) and self.read(name).columns == df.columns and self._moved(name):
+            return self.replace(name, df)
         obs = Observation(f"write_{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format("parquet").saveAsTable(
             self.qualified(name)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from auditvault.functions.rules import stage_reject_reason
 from auditvault.operators.audit import counts_from_groups
 from auditvault.plans.loading import VaultLoader
-from auditvault.plans.vault_jobs import store_for
+from auditvault.plans.vault_jobs import only_result, store_for
 from auditvault.schemas import VAULT_TABLES
 from auditvault.sources.store import TableStore
 from auditvault.streaming.sources import read_stream
@@ -161,7 +161,7 @@ def vault_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     loader = VaultLoader(store_for(spark, "vault_stream_load"))
     stream = read_stream(spark, folder, "invocation_stage", FILES_PER_TRIGGER)
     load_stream_into_vault(stream, loader, f"{store_location(loader.store)}/_checkpoint")
-    return loader.store.row_counts(VAULT_TABLES)
+    return only_result(loader.store, loader.store.row_counts(VAULT_TABLES))
 
 
 def store_location(store: TableStore) -> str:

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["invocation_stage", "column_stage", "model_rows", "model_catalog", "people_csv_lines", "assertion_rows"]
+TABLES = ["invocation_stage", "column_stage", "model_rows", "backfill_rows", "model_catalog", "people_csv_lines", "assertion_rows"]
 
 
 def data_dir() -> str:
