@@ -2,8 +2,9 @@
 
 Pieces are first packed group by group: best fit, longest first.  Sequences that come out nearly full are
 done.  The others go on as single items, several groups merged into one, and are packed again, until one
-group is left.  A group is a bounded number of items, whatever the size of the corpus, and only the few
-underfull sequences of each group move on.
+group is left.  A group hands on only as many sequences as its share of the next one, the emptiest first,
+so a group is a bounded number of items at every stage; what stays behind is mostly more than half full,
+as best fit leaves at most one sequence per group that is not, and could hardly be joined.
 
 Defined results: a NULL or empty document is its end marker alone; repeated documents are packed each on
 its own; an empty table gives an empty result.
@@ -81,14 +82,17 @@ def pack(items: DataFrame, capacity: int, group_items: int = GROUP_ITEMS, slack:
         first = np.empty(int(bins.max()) + 1, np.int64)
         first[bins[::-1]] = group["item"].to_numpy()[::-1]
         filled = np.bincount(bins, group["length"]).astype(np.int64)
-        return pd.DataFrame({"item": group["item"], "into": first[bins], "at": offsets, "filled": filled[bins]})
+        emptiest = np.argsort(filled, kind="stable")[: max(1, group_items // FAN_IN)]
+        goes_on = np.zeros(len(filled), bool)
+        goes_on[emptiest] = filled[emptiest] < nearly
+        return pd.DataFrame({"item": group["item"], "into": first[bins], "at": offsets, "filled": filled[bins], "goes_on": goes_on[bins]})
 
     n = items.where(F.col("length") < nearly).count()
     groups = max(1, math.ceil(n / group_items))
     placed = items.select("*", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     waiting = items.where(F.col("length") < nearly).select("item", "length", F.pmod(F.xxhash64("item"), F.lit(groups)).alias("g"))
     while n:
-        moved = saved(waiting.groupBy("g").applyInPandas(_with_group(fit), "item long, into long, at long, filled long, g long"))
+        moved = saved(waiting.groupBy("g").applyInPandas(_with_group(fit), "item long, into long, at long, filled long, goes_on boolean, g long"))
         step = moved.select(F.col("item").alias("sequence_id"), "into", "at")
         placed = placed.join(step, "sequence_id", "left").select(
             *items.columns,
@@ -98,7 +102,7 @@ def pack(items: DataFrame, capacity: int, group_items: int = GROUP_ITEMS, slack:
         if groups == 1:
             break
         groups = math.ceil(groups / FAN_IN)
-        under = moved.where((F.col("filled") < nearly) & (F.col("item") == F.col("into")))
+        under = moved.where(F.col("goes_on") & (F.col("item") == F.col("into")))
         waiting = under.select("item", F.col("filled").alias("length"), F.floor(F.col("g") / FAN_IN).alias("g"))
     return placed
 
