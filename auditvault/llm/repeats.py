@@ -8,7 +8,10 @@ stretch of `LENGTH` bytes, the one with the least hash.  Equal stretches choose
    range and compared with their neighbours; those that reach across a boundary are compared together;
 2. where the whole context of an anchor repeats, every stretch in it does;
 3. where only the leading token repeats, the contexts are fetched and their stretches sorted against each
-   other, token by token; anchors with very many contexts have theirs dealt out stretch by stretch.
+   other, token by token;
+4. contexts of an anchor that very many share are compared by ranges of stretches, told by their distance from the
+   anchor: a range is done if all its bytes repeat, or if those that its stretches have in common don't; the rest is
+   cut into smaller ranges.  So a context takes part with a few ranges, not with each of its stretches.
 
 Defined results: NULL and short texts lose nothing; equal texts of at least `LENGTH` bytes lose everything;
 repeated rows count as copies; matches never cross texts.  Texts are told apart by 64-bit hashes.
@@ -30,8 +33,10 @@ from auditvault.session import saved
 
 LENGTH = 200
 TOKEN = 32
-#: Contexts of one anchor that are compared in one place; more are dealt out stretch by stretch.
+#: Contexts of one anchor that are compared in one place; more are dealt out by ranges of stretches.
 CONTEXTS = 2_000
+#: Stretches of a range, from one pass to the next.
+RANGES = (43, 11, 3, 1)
 _SPAN = "key long, start int, n int"
 
 
@@ -78,7 +83,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a range of sorted suffixes, those whose token repeats, with a state.
 
     0: the token reaches the range's edge, so other ranges matter; 1: the context repeats; 2: it does and the token has other
-    contexts (one row of each context); 3: the context is alone but the token is not.
+    contexts (one row of each context); 3: the context is alone but the token is not; 4: the context repeats and the token
+    reaches the edge (one row of each context, so a common one is not compared with other ranges row by row).
     """
     held = [batch for batch in batches if batch.num_rows]
     if not held:
@@ -92,7 +98,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = lambda new: np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
     kinds = np.add.reduceat(new_context.astype(np.int64), np.flatnonzero(new_token))[np.cumsum(new_token) - 1]
     copies = size(new_context)
-    state = np.select([(token == token[0]) | (token == token[-1]), (copies > 1) & (kinds > 1) & new_context, copies > 1, kinds > 1], [0, 2, 1, 3], -1)
+    edge, again = (token == token[0]) | (token == token[-1]), copies > 1
+    state = np.select([edge & ~again, edge & new_context, again & (kinds > 1) & new_context & ~edge, again, kinds > 1], [0, 4, 2, 1, 3], -1)
     out = table.take(pa.array(order[state >= 0])).append_column("state", pa.array(state[state >= 0].astype(np.int32)))
     out = out.append_column("kinds", pa.array(kinds[state >= 0]))
     yield from out.combine_chunks().to_batches(max_chunksize=100_000)
@@ -105,12 +112,13 @@ def compared(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         _neighbours, "token long, context long, key long, start int, n int, state int, kinds long"
     )
     rows = saved(rows)
-    edge = rows.where("state = 0")
-    each = edge.groupBy("token", "context").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "n")).alias("at"))
+    copies = F.sum(F.when(F.col("state") == 4, 2).otherwise(1)).alias("copies")
+    each = rows.where("state in (0, 4)").groupBy("token", "context").agg(copies, F.min(F.struct("key", "start", "n")).alias("at"))
     each = saved(each)
     kinds = each.groupBy("token").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     again = each.where("copies > 1").select("token", "context")
-    repeated = rows.where("state in (1, 2)").unionByName(edge.join(again, ["token", "context"], "left_semi")).select("key", "start", "n")
+    alone = rows.where("state = 0").join(again, ["token", "context"], "left_semi")
+    repeated = rows.where("state in (1, 2, 4)").unionByName(alone).select("key", "start", "n")
     inner = rows.where("state in (2, 3)").select("token", "key", "start", "n", F.when(F.col("state") == 2, 2).otherwise(1).alias("copies"), "kinds")
     outer = each.join(kinds, "token").select("token", "at.*", F.least("copies", F.lit(2)).cast("int").alias("copies"), "kinds")
     return repeated, inner.unionByName(outer)
@@ -210,19 +218,71 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per stretch of a context: two hashes of its bytes and where it is."""
+def _anchor_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `at`, where the anchor stands in its context."""
     for batch in batches:
         for i in range(0, batch.num_rows, 1000):
             part = batch.slice(i, 1000)
-            row, at, keys = _stretches(part)
-            every = np.arange(len(row))
-            a, b, c = (key(every) for key in keys)
-            start = part.column("start").to_numpy()[row] + at
-            yield pa.RecordBatch.from_pydict({
-                "h": (b + textbytes.mix(a)).view(np.int64), "i": (c ^ textbytes.mix(a + np.uint64(1))).view(np.int64),
-                "key": part.column("key").to_numpy()[row], "start": start.astype(np.int32), "copies": part.column("copies").to_numpy()[row],
-            })
+            data, offsets = textbytes.utf8(part.column("bytes"))
+            place = np.arange(len(data) - TOKEN + 1)
+            tokens = textbytes.span_hash(textbytes.prefix_hash(data), place, place + TOKEN).view(np.int64)
+            found = np.flatnonzero(tokens == np.repeat(part.column("token").to_numpy(), np.diff(offsets))[: len(tokens)])
+            at = found[np.searchsorted(found, offsets[:-1])] - offsets[:-1]
+            kept = [part.column(c) for c in ("key", "start", "n", "copies", "bytes")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(at.astype(np.int32))], names=["key", "start", "n", "copies", "bytes", "at"])
+
+
+def _ranges(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut contexts into ranges of `width` stretches by their distance from the anchor.
+
+    Adds `common`, a hash of the bytes that all stretches of a range share, and `whole`, one of all its bytes, or 0
+    where the context holds only a part of the range.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                data, offsets = textbytes.utf8(part.column("bytes"))
+                at, n, start = (part.column(c).to_numpy().astype(np.int64) for c in ("at", "n", "start"))
+                first = (at - n + 1) // width
+                ranges = at // width - first + 1
+                row = np.repeat(np.arange(len(n)), ranges)
+                number = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(ranges) - ranges, ranges)
+                low, high = number * width, np.minimum(number * width + width - 1, LENGTH - TOKEN)
+                far, near = np.minimum(at[row], high), np.maximum(at[row] - n[row] + 1, low)
+                prefix, anchor = textbytes.prefix_hash(data), offsets[row] + at[row]
+                common = textbytes.mix(textbytes.span_hash(prefix, anchor - low, anchor - high + LENGTH) + number.astype(np.uint64))
+                full, whole = (far == high) & (near == low), np.zeros(len(row), np.uint64)
+                whole[full] = textbytes.span_hash(prefix, (anchor - high)[full], (anchor - low)[full] + LENGTH) | np.uint64(1)
+                text, cuts = data.tobytes(), zip((anchor - far).tolist(), (anchor - near + LENGTH).tolist(), strict=True)
+                yield pa.RecordBatch.from_pydict({
+                    "common": common.view(np.int64), "whole": whole.view(np.int64), "key": part.column("key").to_numpy()[row],
+                    "start": (start[row] + at[row] - far).astype(np.int32), "n": (far - near + 1).astype(np.int32),
+                    "copies": part.column("copies").to_numpy()[row], "bytes": pa.array([text[a:b] for a, b in cuts], pa.binary()), "at": far.astype(np.int32),
+                })
+
+    return run
+
+
+def _compared_by_ranges(contexts: DataFrame) -> DataFrame:
+    """Spans of repeated stretches in contexts whose anchors very many others share."""
+    left = saved(contexts.mapInArrow(_anchor_places, "key long, start int, n int, copies int, bytes binary, at int"))
+    done, contexts_left = left.select("key", "start", "n").limit(0), left.columns
+    for width in RANGES:
+        if left.isEmpty():
+            break
+        rows = saved(left.mapInArrow(_ranges(width), "common long, whole long, key long, start int, n int, copies int, bytes binary, at int"))
+        own = F.struct("key", "start")
+        each = rows.groupBy("common", "whole").agg(F.sum("copies").alias("all"), F.min(own).alias("first"))
+        shared = each.groupBy("common").agg(F.sum("all").alias("among"), F.count(F.lit(1)).alias("kinds")).where("among > 1")
+        state = each.join(shared, "common").select("common", "whole", "first", "kinds", ((F.col("whole") != 0) & (F.col("all") > 1)).alias("repeats"))
+        rows = saved(rows.join(state, ["common", "whole"]))
+        done = done.unionByName(rows.where("repeats").select("key", "start", "n"))
+        # one of the ranges that repeat goes on, counted twice, as others may repeat a part of it
+        left = rows.where(~F.col("repeats") | ((F.col("kinds") > 1) & (own == F.col("first"))))
+        left = left.withColumn("copies", F.when(F.col("repeats"), 2).otherwise(F.col("copies"))).select(*contexts_left)
+    return done
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -233,9 +293,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select("key", _squeezed("text").alias("squeezed")).join(wanted, "key").dropDuplicates(["key"])
     contexts = saved(texts.mapInArrow(_contexts, "token long, key long, start int, n int, copies int, kinds long, bytes binary"))
     few = contexts.where(F.col("kinds") <= CONTEXTS).repartition("token").sortWithinPartitions("token").mapInArrow(_compare, _SPAN)
-    many = contexts.where(F.col("kinds") > CONTEXTS).mapInArrow(_dealt, "h long, i long, key long, start int, copies int")
-    again = many.groupBy("h", "i").agg(F.sum("copies").alias("copies")).where("copies > 1").select("h", "i")
-    many = many.join(again, ["h", "i"], "left_semi").select("key", "start", F.lit(1).alias("n"))
+    many = _compared_by_ranges(contexts.where(F.col("kinds") > CONTEXTS))
     return repeated.unionByName(few).unionByName(many)
 
 
