@@ -13,6 +13,7 @@ encoded as the tokenizers library does by default.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from auditvault.llm import textbytes
 
-#: Distinct fragments a task remembers before starting afresh; each takes some 200 bytes.
-REMEMBERED = 100_000
+#: Distinct fragments a task remembers; each takes some 200 bytes.  Beyond this the half that was used least is forgotten.
+REMEMBERED = 200_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -61,7 +62,10 @@ class Codec:
         self.separator_id, separator = next(iter(special.items()), (-1, b""))
         self.separator = separator.decode()
         self.cuts = self._cuts()
-        self._forget()
+        self.known: dict[bytes, int] = {}
+        self.ids, self.n_ids = np.empty(1 << 16, np.uint32), 0
+        self.spans, self.n_spans = np.empty((1 << 14, 2), np.int64), 0
+        self.uses = np.zeros(1 << 14, np.int64)
 
     def _cuts(self) -> np.ndarray:
         """True at [a * 256 + b] if a text may be cut between bytes a and b."""
@@ -77,9 +81,19 @@ class Codec:
         return cuts.ravel()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.n_ids = np.empty(1 << 16, np.uint32), 0
-        self.spans, self.n_spans = np.empty((1 << 14, 2), np.int64), 0
+        """Keep the half of the fragments that was used most; what is kept counts half from now on."""
+        uses = self.uses[: self.n_spans]
+        kept = np.sort(np.argsort(-uses, kind="stable")[: REMEMBERED // 2])
+        first, sizes = self.spans[kept].T
+        starts = np.cumsum(sizes) - sizes
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(first - starts, sizes)]
+        number = np.full(self.n_spans, -1)
+        number[kept] = np.arange(len(kept))
+        number = number.tolist()
+        self.known = {fragment: number[i] for fragment, i in self.known.items() if number[i] >= 0}
+        self.ids[: len(ids)], self.n_ids = ids, len(ids)
+        self.spans[: len(kept)], self.n_spans = np.stack([starts, sizes], axis=1), len(kept)
+        self.uses[: len(kept)], self.uses[len(kept) :] = uses[kept] // 2, 0
 
     def _encode_new(self, fragments: list[bytes]) -> None:
         """Encode fragments and store their ids; fragment i gets number n_spans + i."""
@@ -98,6 +112,7 @@ class Codec:
             self.ids = np.concatenate([self.ids, self.ids])
         while self.n_spans + len(sizes) > len(self.spans):
             self.spans = np.concatenate([self.spans, self.spans])
+            self.uses = np.concatenate([self.uses, np.zeros_like(self.uses)])
         new = self.spans[self.n_spans : self.n_spans + len(sizes)]
         new[:, 1] = sizes
         new[:, 0] = self.n_ids + np.cumsum(sizes) - sizes
@@ -117,6 +132,7 @@ class Codec:
             self._encode_new(distinct)
             for i in new:
                 codes[i] = self.known[fragments[i]]
+        self.uses[: self.n_spans] += np.bincount(codes, minlength=self.n_spans)
         return self.spans[codes]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,6 +204,26 @@ def decoder(spark: SparkSession, path: str):
     return decode
 
 
-def n_ids(packed: Column) -> Column:
-    """How many ids a packed column holds."""
-    return (F.octet_length(packed) / 4).cast("long")
+def round_trip(spark: SparkSession, path: str):
+    """A column function from a text to n_tokens and the digests of its packed ids and of the text decoded from them.
+
+    Encoding and decoding share one task process, so the tokenizer is held once.
+    """
+    with open(path, encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(definition.value)
+        for column in batches:
+            rows = []
+            for part in textbytes.slices(pa.record_batch([column], ["text"])):
+                ids, offsets = own.encode(*textbytes.utf8(part.column(0)))
+                for a, b in zip(offsets, offsets[1:], strict=False):
+                    packed, decoded = ids[a:b].astype("<u4").tobytes(), own.decode(ids[a:b]).encode()
+                    rows.append((int(b - a), *(hashlib.sha256(x).hexdigest() for x in (packed, decoded))))
+            n, ids_digests, text_digests = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [pa.array(n, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run

@@ -12,15 +12,8 @@ from auditvault.sources.tables import read_table
 
 def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of the ids and of the decoded text."""
-    path = bpe.tokenizer_file()
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encoder(spark, path)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decoder(spark, path)("ids"))
-    return decoded.select(
-        "doc_id",
-        bpe.n_ids(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    digests = bpe.round_trip(spark, bpe.tokenizer_file())("text").alias("trip")
+    return read_table(spark, folder, "documents").select("doc_id", digests).select("doc_id", "trip.*")
 
 
 def packed_sequences(spark: SparkSession, folder: str, length: int = 2048, end_id: int = 0) -> DataFrame:

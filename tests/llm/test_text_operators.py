@@ -66,8 +66,7 @@ def test_near_texts_are_found_where_one_repeats_a_line_often(spark):
     assert all(r.group_id == r.doc_id // 2 * 2 for r in found)
 
 
-def test_repeats_match_brute_force(docs, empty):
-    texts = [(t or "").encode() for _, t, _ in ROWS]
+def bytes_in_repeats(texts: list[bytes]) -> list[tuple[int, int]]:
     starts = [t[i : i + repeats.LENGTH] for t in texts for i in range(len(t) - repeats.LENGTH + 1)]
     seen, often = set(), set()
     for s in starts:
@@ -79,12 +78,29 @@ def test_repeats_match_brute_force(docs, empty):
             if t[i : i + repeats.LENGTH] in often:
                 gone[i : i + repeats.LENGTH] = True
         expected.append((len(t), int(gone.sum())))
+    return expected
+
+
+def test_repeats_match_brute_force(docs, empty):
     found = repeats.without_repeats(docs).collect()
-    assert sorted((r.n_bytes, r.n_removed) for r in found) == sorted(expected)
+    assert sorted((r.n_bytes, r.n_removed) for r in found) == sorted(bytes_in_repeats([(t or "").encode() for _, t, _ in ROWS]))
     assert PASSAGE[5:-5] not in next(r.left for r in found if r.row.doc_id == 7)
     assert repeats.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [0, 20, 2000])
+def test_repeats_around_common_passages_match_brute_force(spark, monkeypatch, most):
+    # passages shorter and longer than a repeat stand in many texts, some with the same neighbours on one side or both
+    monkeypatch.setattr(repeats, "CONTEXTS", most)
+    rng = random.Random(most)
+    common = [prose(50, 300)[:size] for size in (60, 150, 190, 199, 200, 230, 420)]
+    sides = [prose(60 + i, 40)[:rng.randint(0, 200)] for i in range(12)]
+    texts = [f"{prose(i, 20)}{rng.choice(sides)}{rng.choice(common)}{rng.choice(sides)}{prose(9000 + i, 20)}" for i in range(300)]
+    found = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.row.doc_id: (r.n_bytes, r.n_removed) for r in found}
+    assert [found[i] for i in range(300)] == bytes_in_repeats([t.encode() for t in texts])
+
+
 def test_tokens_equal_the_library(spark, docs):
     from tokenizers import Tokenizer
 
@@ -114,6 +130,14 @@ def test_packing_places_every_item_once(spark):
     assert packing.pack(items.where("item < 0"), 100).count() == 0
 
 
+def test_packing_hands_on_few_sequences_that_are_more_than_half_full(spark):
+    lengths = [random.Random(i).randint(55, 95) for i in range(4000)] + [3] * 400
+    items = spark.createDataFrame(list(enumerate(lengths)), "item long, length long")
+    placed = packing.pack(items, 100, group_items=160).toPandas()
+    assert placed.groupby("sequence_id").length.sum().max() <= 100 and len(placed) == 4400
+    assert placed.sequence_id.nunique() <= 4020
+
+
 def test_shards_are_balanced_and_whole(spark):
     rows = spark.createDataFrame([(i, i % 300, (i % 300) ** 2 + 1) for i in range(3000)], "id long, g long, size long")
     placed = sharding.shard(rows, F.col("g"), F.col("size"), 5).toPandas()
@@ -212,3 +236,29 @@ def test_near_vectors_keep_the_links_of_a_large_dense_group(spark):
     rows = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
     found = near_vectors.linked(rows).toPandas().sort_values("vec_id").n_links.to_numpy()
     assert (found <= links).all() and found.sum() >= 0.995 * links.sum()
+
+
+def test_forgotten_fragments_leave_tokens_unchanged(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "REMEMBERED", 300)
+    path = bpe.tokenizer_file()
+    library, own = Tokenizer.from_file(path), bpe.Codec(open(path, encoding="utf-8").read())
+    for i in range(40):
+        text = prose(i % 17, 50)
+        ids, _ = own.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(own.known) == own.n_spans < 600
+
+
+def test_round_trip_digests(spark, docs):
+    from hashlib import sha256
+
+    from tokenizers import Tokenizer
+
+    path = bpe.tokenizer_file()
+    library = Tokenizer.from_file(path)
+    for r in docs.select("text", bpe.round_trip(spark, path)("text").alias("trip")).collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        digests = (sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256((r.text or "").encode()).hexdigest())
+        assert tuple(r.trip) == (len(ids), *digests)
