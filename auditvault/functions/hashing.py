@@ -9,6 +9,8 @@ separator or null token where such keys can occur.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,13 +23,20 @@ def _as_text(col: str | Column) -> Column:
     return c.cast("string")
 
 
-def hash_key(*cols: str | Column, sep: str = DEFAULT_SEPARATOR, null_token: str = DEFAULT_NULL_TOKEN) -> Column:
-    """MD5 hash key of one or more columns, in the given order."""
+def sha256(text: Column) -> Column:
+    """Lowercase hex SHA-256, a ``digest`` for vaults that may not use MD5."""
+    return F.sha2(text, 256)
+
+
+def hash_key(
+    *cols: str | Column, sep: str = DEFAULT_SEPARATOR, null_token: str = DEFAULT_NULL_TOKEN, digest: Callable[[Column], Column] = F.md5
+) -> Column:
+    """Hash key of one or more columns, in the given order; MD5 unless ``digest`` is another function."""
     if not cols:
         raise ValueError("hash_key needs at least one column")
     parts = [F.coalesce(_as_text(c), F.lit(null_token)) for c in cols]
     text = parts[0] if len(parts) == 1 else F.concat_ws(sep, *parts)
-    return F.md5(text)
+    return digest(text)
 
 
 def with_hash_keys(df, spec: dict[str, list[str]], sep: str = DEFAULT_SEPARATOR, null_token: str = DEFAULT_NULL_TOKEN):

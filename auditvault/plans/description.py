@@ -67,6 +67,10 @@ class Link:
         """What tells a stored row from a new one."""
         return [next(iter(self.hashes)), "load_dte"]
 
+    def roles_of(self, hub: Hub) -> dict[str, Sequence[str]]:
+        """The link's hash columns that refer to a hub, with the log columns that each covers."""
+        return {name: inputs for name, inputs in self.hashes.items() if tuple(inputs) in (hub.roles or (hub.keys,))}
+
     def rows(self, log: DataFrame, run_id: str) -> DataFrame:
         hashes = [hash_key(*inputs).alias(name) for name, inputs in self.hashes.items()]
         return log.select(*hashes, *self.measures, "load_dte", F.lit(run_id).alias(RUN_COLUMN))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from auditvault.context import ntz
 from auditvault.operators import satellites
 from auditvault.plans import vault
-from auditvault.plans.description import Satellite, Vault
+from auditvault.plans.description import Hub, Satellite, Vault
 from auditvault.schemas import typed
 from auditvault.session import saved
 from auditvault.sources.store import TableStore
@@ -330,6 +330,43 @@ class VaultLoader:
                 raise errors[0]
         return attempt
 
+    def withdraw_day(self, stage: DataFrame, day: dt.date) -> None:
+        """Take one staged day back out, leaving the vault as if that day had never arrived.
+
+        The vault goes back to what it held before the day, and the days loaded after it are loaded again, as
+        keys that the day brought first, links that repeat its own and states judged against its states all
+        depend on it.  ``stage`` must still hold the other loaded days.  A day that is not loaded changes
+        nothing.  The ledger forgets the days last of all, so a withdrawal that stops can be run again;
+        once it has forgotten them, :meth:`load_days` brings back the later ones.
+        """
+        self.prepare()
+        entries = self.history().entries
+        runs = frozenset().union(*(self.history().runs_from(day.isoformat(), table) for table in self.described.names))
+        if not runs:
+            return
+        undone = {batch for (batch, _), (run, *_) in entries.items() if run in runs}
+        staged = F.to_date("staged_at").cast("string")
+        earlier = vault.invocation_log(stage.where(staged.isin(*({batch for batch, _ in entries} - undone))))
+        again = saved(stage.where(staged.isin(*(undone - {day.isoformat()}))))
+        lost = undone - {day.isoformat()} - {d.isoformat() for d in staged_days(again)}
+        if lost:
+            raise ValueError(f"batches loaded after {day} are not in the stage: {', '.join(sorted(lost))}")
+        for name, table in self.described.by_name.items():
+            stored = self.store.read(name)
+            if isinstance(table, Hub) and not table.stamped:
+                # its rows do not name their loading run: those stay whose key an earlier day holds
+                kept = stored.join(table.rows(earlier, "").select(table.hash), table.hash, "left_semi")
+            else:
+                kept = stored.where(~F.col("invocation_id").isin(*runs))
+            self.store.replace(name, kept)
+        if self.report_late:
+            none = self.store.spark.createDataFrame([], late_schema(self._reported))
+            self.store.overwrite_partitions(LATE_ROWS, none, "batch_id", sorted(undone))
+        self.store.replace(LEDGER, self.ledger().where(~F.col("run_id").isin(*runs)))
+        if len(undone) > 1:
+            run_of = {batch: run for (batch, _), (run, *_) in entries.items()}
+            self.load_days(again, run_id_for=lambda d: run_of[d.isoformat()])
+
     def _load_backlog(
         self, name: str, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], times: tuple[dt.datetime, dt.datetime]
     ) -> dict[str, int]:

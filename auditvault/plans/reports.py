@@ -447,3 +447,28 @@ def run_model_coverage(spark: SparkSession, folder: str) -> DataFrame:
             (F.coalesce("owned_models", F.lit(0)) - F.coalesce("audited_models", F.lit(0))).cast("bigint").alias("skipped_models"),
         )
     )
+
+
+def release_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's row count before and after every release of the project or package that it belongs to.
+
+    Events are reduced to the first and last of each model and release before a model's releases meet.
+    """
+    events = _stage(spark, folder).where("package_name is not null")
+    versions = events.where("package_version is not null").groupBy("package_name", "event_timestamp").agg(F.max("package_version").alias("package_version"))
+    versions = sequence.with_previous(versions, ["package_name"], "event_timestamp", ["package_version"])
+    versions = versions.where("prev is null or prev.package_version <> package_version").select(
+        "package_name", F.col("event_timestamp").alias("released_at"), F.col("prev.package_version").alias("previous_version"), "package_version"
+    )
+    release = ["released_at", "previous_version", "package_version"]
+    events = events.select("package_name", "model_schema", "model_name", "event_timestamp", "final_row_count")
+    events = sequence.as_of(events, versions, ["package_name"], "event_timestamp", "released_at", release, name="release")
+    model = ["package_name", "model_schema", "model_name"]
+    spans = events.groupBy(*model, "release").agg(
+        F.min(F.struct("event_timestamp", -F.col("final_row_count"))).alias("first"),
+        F.max_by("final_row_count", F.struct("event_timestamp", "final_row_count")).alias("last"),
+    )
+    before = F.lag("last").over(Window.partitionBy(*model).orderBy(F.col("release.released_at").asc_nulls_first()))
+    spans = spans.withColumns({"rows_before": before, "rows_after": -F.col("first").getField("col2")})
+    spans = spans.where("release.previous_version is not null and rows_before is not null")
+    return spans.select("package_name", "release.*", "model_schema", "model_name", "rows_before", "rows_after")

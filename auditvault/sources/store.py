@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+#: Held while the setting is changed, as loads write tables from several threads.
+_OVERWRITE_MODE = Lock()
+
+
 def _ident(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -118,8 +124,25 @@ class TableStore:
         for value in sorted(held - filled):
             self.overwrite_partition(name, df.limit(0), column, value)
         if filled:
-            rows = df.select(*self.read(name).columns)
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name))
+            self.overwrite_own_partitions(name, df)
+
+    def overwrite_own_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for, in one write; ``df`` may read the table itself.
+
+        Inserts heed the session's setting only, not an option of the write; without it all partitions would go.
+        """
+        rows, conf = df.select(*self.read(name).columns), df.sparkSession.conf
+        with _OVERWRITE_MODE:
+            before = conf.get(_MODE_SETTING)
+            conf.set(_MODE_SETTING, "dynamic")
+            try:
+                rows.write.mode("overwrite").insertInto(self.qualified(name))
+            finally:
+                conf.set(_MODE_SETTING, before)
+
+    def partition_values(self, name: str) -> list[str]:
+        """The values of a table's one partition column, in order; read from the catalog alone."""
+        return sorted(r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect())
 
     def drop(self, name: str) -> None:
         """Drop a managed table and its files."""
