@@ -1,8 +1,9 @@
 """Web archives (WARC) without repeated payloads.
 
 Payload digests are brought together, the first page of each payload keeps it as a response record, and
-every other page becomes a short revisit record that refers to it.  Archives are UTF-8 text whose records
-Spark's own text writer separates and commits, so any file system and any retry is safe.
+every other page becomes a short revisit record that refers to it.  Every record is compressed by itself, so
+readers can start at any of them.  Spark's own writer stores and commits the archives, so any file system and
+any retry is safe; they are gzip files, although their names end in .txt.
 
 Defined results: a NULL payload is an empty one; a NULL id counts as larger than any other; rows that
 repeat both id and payload of a response are responses themselves; an empty table gives an empty archive.
@@ -14,7 +15,7 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from auditvault.session import new_work_dir
 
-#: Records per archive file; readers hold one compressed archive at a time.
-ARCHIVE_RECORDS = 10_000
+#: An archive is closed once it has this size; readers hold a compressed archive in memory.
+ARCHIVE_BYTES = 64 << 20
+#: Longer records are compressed in parts of this size, which gzip readers join.
+PART_BYTES = 8 << 20
 READ_SCHEMA = "source_id string, record_type string, payload_digest string, payload_bytes long, target_uri string"
 _EOL = "\r\n"
 
@@ -43,7 +46,7 @@ def resolve(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
     return found.select("id", "digest", "refers_to").distinct()
 
 
-def write(pages: DataFrame, path: str, least_bytes: int = 0, id_column: str = "page_id", url: str = "url", payload: str = "html") -> None:
+def write(pages: DataFrame, path: str, least_bytes: int = 0, id_column: str = "page_id", url: str = "url", payload: str = "html", archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one record per page below `path`, each payload of at least `least_bytes` once."""
     body = F.coalesce(payload, F.lit(""))
     pages = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url).alias("url"), body.alias("body"))
@@ -52,9 +55,32 @@ def write(pages: DataFrame, path: str, least_bytes: int = 0, id_column: str = "p
         F.col("id").alias("r_id"), F.col("digest").alias("r_digest"), "refers_to"
     )
     pages = pages.join(revisits, F.col("id").eqNullSafe(F.col("r_id")) & (F.col("digest") == F.col("r_digest")), "left")
-    pages.select(record().alias("value")).write.option("lineSep", _EOL * 2).option("compression", "gzip").option(
-        "maxRecordsPerFile", ARCHIVE_RECORDS
-    ).text(path)
+    whole = pages.select(record().cast("binary").alias("record")).mapInArrow(_compressed(archive_bytes), "archive binary")
+    # one row is one file; the text writer ends it with the zero byte that the row lacks
+    whole.select(F.col("archive").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
+
+
+def _compressed(archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Joins records into archives of about `archive_bytes`, without their last byte.
+
+    That byte is always zero: gzip ends with the length of what it holds, least byte first, and parts are short.
+    """
+
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = bytearray()
+        closed = lambda: pa.RecordBatch.from_arrays([pa.array([bytes(out[:-1])], pa.binary())], ["archive"])
+        for batch in batches:
+            for value in batch.column(0):
+                content = memoryview(value.as_buffer())
+                for at in range(0, len(content), PART_BYTES):
+                    out += gzip.compress(content[at : at + PART_BYTES], 6, mtime=0)
+                if len(out) >= archive_bytes:
+                    yield closed()
+                    out.clear()
+        if out:
+            yield closed()
+
+    return archives
 
 
 def record() -> Column:
@@ -79,7 +105,7 @@ def record() -> Column:
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", F.octet_length(block).cast("string")),
     )
-    return F.concat(header, F.lit(_EOL * 2), block)
+    return F.concat(header, F.lit(_EOL * 2), block, F.lit(_EOL * 2))
 
 
 def records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -110,7 +136,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Records of the archives below `path`, revisits resolved: their payload's size and the id that keeps it."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     found = files.mapInArrow(_parsed, READ_SCHEMA)
     kept = found.where("record_type = 'response'").groupBy("payload_digest").agg(
         F.min(F.col("source_id").cast("long")).alias("refers_to"), F.max("payload_bytes").alias("full_bytes")

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -212,6 +213,23 @@ def test_archives_hold_each_payload_once(spark):
     ]
 
 
+def test_every_record_is_compressed_by_itself(spark, tmp_path):
+    sizes = [10, 9_000_000, 40, 0, 20_000_000, 60]
+    pages = spark.createDataFrame([(i, "u", chr(97 + i) * n) for i, n in enumerate(sizes)], "page_id long, url string, html string").coalesce(1)
+    archives.write(pages, str(tmp_path / "a"), archive_bytes=20_000)
+    files, starts = [p.read_bytes() for p in (tmp_path / "a").glob("part-*")], 0
+    for content in files:
+        while content:
+            member = zlib.decompressobj(wbits=31)
+            starts += member.decompress(content).startswith(b"WARC/1.1\r\n")
+            assert member.eof
+            content = member.unused_data
+    assert starts == len(sizes) and 1 < len(files) < len(sizes)
+    assert sorted(r.payload_bytes for r in archives.read(spark, str(tmp_path / "a")).collect()) == sorted(sizes)
+    archives.write(pages.limit(0), str(tmp_path / "b"))
+    assert archives.read(spark, str(tmp_path / "b")).count() == 0
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
