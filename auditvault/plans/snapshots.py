@@ -13,6 +13,7 @@ from auditvault.operators import satellites
 from auditvault.plans import vault
 from auditvault.plans.description import Satellite
 from auditvault.schemas import typed
+from auditvault.session import saved
 from auditvault.sources.store import TableStore
 
 DAY = dt.timedelta(days=1)
@@ -42,7 +43,8 @@ class DailySnapshots:
     def deliver(self, log: DataFrame, through: dt.date) -> tuple[int, int]:
         """Add log rows and extend the table to midnight of ``through``; returns the pairs of key and midnight added and changed."""
         seen = Observation("delivered")
-        new = vault.states(self.satellite, log).select(*self.columns)
+        # written first, so that Spark knows how few they are and broadcasts them where that pays
+        new = saved(vault.states(self.satellite, log).select(*self.columns))
         self.store.append(self.states, new.observe(seen, F.min("load_dte").alias("first")))
         held = self.store.partition_values(self.table)
         held = dt.date.fromisoformat(held[-1]) if held else None
@@ -63,7 +65,8 @@ class DailySnapshots:
             return added, 0
 
         spine = keys.select(self.key, self._days(before + DAY, end)).withColumn("as_of", F.col("day").cast("timestamp_ntz"))
-        found = satellites.snapshot(spine, self._history(states, table, keys, before), self.key, "as_of", self.columns[1:-1]).drop("as_of")
+        history = saved(self._history(states, table, keys, before))
+        found = satellites.snapshot(spine, history, self.key, "as_of", self.columns[1:-1]).drop("as_of")
         old = table.where(F.col("day") > F.lit(before))
         was = old.select(self.key, "day", F.struct("diff_hsh", "load_dte").alias("was"))
         found = found.join(was, [self.key, "day"], "left").withColumns(
@@ -76,7 +79,7 @@ class DailySnapshots:
         rows = found.drop("was").unionByName(kept.withColumn("changed", F.lit(False)))
         counted = Observation("snapshots")
         rows = rows.observe(counted, F.count_if("added").alias("added"), F.count_if("changed").alias("changed"))
-        self.store.overwrite_own_partitions(self.table, rows)
+        self.store.overwrite_own_partitions(self.table, rows.hint("rebalance", "day"))
         return added + counted.get["added"], counted.get["changed"]
 
     @staticmethod
