@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,6 @@ from auditvault.operators import satellites
 from auditvault.plans import vault
 from auditvault.plans.description import Satellite
 from auditvault.schemas import typed
-from auditvault.session import saved
 from auditvault.sources.store import TableStore
 
 DAY = dt.timedelta(days=1)
@@ -22,10 +21,9 @@ DAY = dt.timedelta(days=1)
 class DailySnapshots:
     """For every key of a satellite and every midnight of a span, the state in force, kept in a :class:`TableStore`.
 
-    The table has one partition per midnight.  A delivery touches those after its earliest event only: keys it
-    has rows for are worked out again from the midnight before, whose stored rows tell what was in force;
-    all others keep their rows, and new midnights take them over.  The states delivered so far are kept
-    beside it, so that late rows find their place.  Delivering rows again changes nothing.
+    The table has one partition per midnight.  A delivery replaces those after its earliest event only: the stored
+    rows of the midnight before tell what was in force there, and the states since then, which are kept beside the
+    table, tell what followed.  So late rows find their place.  Delivering rows again changes nothing.
     """
 
     def __init__(self, store: TableStore, first: dt.date, last: dt.date, satellite: Satellite = vault.PROJECT_DETAILS):
@@ -42,12 +40,16 @@ class DailySnapshots:
 
     def deliver(self, log: DataFrame, through: dt.date) -> tuple[int, int]:
         """Add log rows and extend the table to midnight of ``through``; returns the pairs of key and midnight added and changed."""
-        seen = Observation("delivered")
-        # written first, so that Spark knows how few they are and broadcasts them where that pays
-        new = saved(vault.states(self.satellite, log).select(*self.columns))
-        self.store.append(self.states, new.observe(seen, F.min("load_dte").alias("first")))
         held = self.store.partition_values(self.table)
         held = dt.date.fromisoformat(held[-1]) if held else None
+        new, table = vault.states(self.satellite, log).select(*self.columns), self.store.read(self.table)
+        seen, is_new = Observation("delivered"), F.lit(False)
+        if held:
+            # a known key has a row at every midnight, so the first one tells, also after a delivery that stopped halfway
+            known = table.where(F.col("day") == F.lit(self.first)).select(self.key, F.lit(True).alias("known"))
+            new, is_new = new.join(known, self.key, "left"), F.col("known").isNull()
+        new = new.observe(seen, F.min("load_dte").alias("first"), F.coalesce(F.bool_or(is_new), F.lit(False)).alias("new_keys"))
+        self.store.append(self.states, new.select(*self.columns))
         end = max(min(through, self.last), held or self.first - DAY)
         start = seen.get["first"]
         if end < self.first or start is None and end == held:
@@ -56,50 +58,50 @@ class DailySnapshots:
         before = held and (held if start is None else min(held, (start - dt.timedelta(microseconds=1)).date()))
         if before is None or before < self.first:
             before = self.first - DAY
-        states, table = self.store.read(self.states), self.store.read(self.table)
-        keys = (new if held else states).select(self.key).distinct()
-        # a known key has a row at every midnight, so the first one tells, also after a delivery that stopped halfway
-        unknown = keys.join(table.where(F.col("day") == F.lit(self.first)), self.key, "left_anti")
-        added = self._fill(unknown, before) if before >= self.first else 0
+        added = self._fill(before) if before >= self.first and seen.get["new_keys"] else 0
         if end == before:
             return added, 0
 
-        spine = keys.select(self.key, self._days(before + DAY, end)).withColumn("as_of", F.col("day").cast("timestamp_ntz"))
-        history = saved(self._history(states, table, keys, before))
-        found = satellites.snapshot(spine, history, self.key, "as_of", self.columns[1:-1]).drop("as_of")
-        old = table.where(F.col("day") > F.lit(before))
-        was = old.select(self.key, "day", F.struct("diff_hsh", "load_dte").alias("was"))
-        found = found.join(was, [self.key, "day"], "left").withColumns(
-            {"added": F.col("was").isNull(), "changed": F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.struct("diff_hsh", "load_dte"))}
-        )
-        kept = old.join(keys, self.key, "left_anti").withColumn("added", F.lit(False))
-        if held and end > held:
-            last = table.where(F.col("day") == F.lit(held)).join(keys, self.key, "left_anti")
-            kept = kept.unionByName(last.drop("day").select("*", self._days(held + DAY, end)).withColumn("added", F.lit(True)))
-        rows = found.drop("was").unionByName(kept.withColumn("changed", F.lit(False)))
-        counted = Observation("snapshots")
-        rows = rows.observe(counted, F.count_if("added").alias("added"), F.count_if("changed").alias("changed"))
-        self.store.overwrite_own_partitions(self.table, rows.hint("rebalance", "day"))
+        was = self.store.read(self.table).where(F.col("day") > F.lit(before))
+        was = was.select(self.key, "day", F.struct("diff_hsh", "load_dte").alias("was"))
+        rows, counted = self._in_force(before, end).join(was, [self.key, "day"], "left"), Observation("snapshots")
+        changed = F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.struct("diff_hsh", "load_dte"))
+        rows = rows.observe(counted, F.count_if(F.col("was").isNull()).alias("added"), F.count_if(changed).alias("changed"))
+        self.store.overwrite_own_partitions(self.table, rows.drop("was").hint("rebalance", "day"))
         return added + counted.get["added"], counted.get["changed"]
 
-    @staticmethod
-    def _days(first: dt.date, last: dt.date):
-        return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+    def _since(self, before: dt.date) -> DataFrame:
+        """The states delivered so far that began after midnight of ``before``, or all if that is not in the table."""
+        states = self.store.read(self.states)
+        return states.where(F.col("load_dte") > ntz(dt.datetime.combine(before, dt.time()))) if before >= self.first else states
 
-    def _fill(self, keys: DataFrame, through: dt.date) -> int:
+    def _fill(self, through: dt.date) -> int:
         """Rows without a state for keys that are new, at the midnights before they appeared."""
-        rows = keys.select(self.key, self._days(self.first, through))
+        known = self.store.read(self.table).where(F.col("day") == F.lit(self.first))
+        keys = self._since(through).select(self.key).distinct().join(known, self.key, "left_anti")
+        rows = keys.select(self.key, F.explode(F.sequence(F.lit(self.first), F.lit(through))).alias("day"))
         empty = {f.name: F.lit(None).cast(f.dataType) for f in typed(self.columns[1:])}
         counted = Observation("filled")
         rows = rows.withColumns(empty).select(*self.columns, "day").observe(counted, F.count(F.lit(1)).alias("n"))
         rows.write.insertInto(self.store.qualified(self.table))
         return counted.get["n"]
 
-    def _history(self, states: DataFrame, table: DataFrame, keys: DataFrame, before: dt.date) -> DataFrame:
-        """The satellite of some keys from the state in force at midnight of ``before`` on, or whole if that is not in the table."""
-        if before >= self.first:
-            stored = table.where((F.col("day") == F.lit(before)) & F.col("load_dte").isNotNull())
-            states = states.where(F.col("load_dte") > ntz(dt.datetime.combine(before, dt.time()))).unionByName(stored.select(*self.columns))
-        states = states.join(keys, self.key, "left_semi")
+    def _in_force(self, before: dt.date, end: dt.date) -> DataFrame:
+        """Every key's state at the midnights after ``before`` up to ``end``; without one, the columns are NULL."""
+        stored = self.store.read(self.table).where(F.col("day") == F.lit(before)).select(*self.columns)
+        states = self._since(before).unionByName(stored.where("load_dte is not null"))
         states = satellites.one_state_per_time(states, self.key, "load_dte", "diff_hsh", self.satellite.payload)
-        return satellites.condense(states, self.key, "load_dte", "diff_hsh")
+        changes = satellites.condense(states, self.key, "load_dte", "diff_hsh").select(*self.columns)
+
+        # a change counts from the next midnight on, and each key has a row at the first one
+        first, state = F.lit(before + DAY), F.struct("load_dte", *self.columns[1:-1])
+        midnight = F.date_add(F.to_date(F.col("load_dte") - F.expr("interval 1 microsecond")), 1)
+        marks = F.array(
+            F.struct(F.greatest(midnight, first).alias("day"), state.alias("state")),
+            F.struct(first.alias("day"), F.lit(None).alias("state")),
+        )
+        marks = changes.unionByName(stored.where("load_dte is null")).select(self.key, F.inline(marks)).where(F.col("day") <= F.lit(end))
+        last = marks.groupBy(self.key, "day").agg(F.max("state").alias("state"))
+        following = F.lead("day", 1, end + DAY).over(Window.partitionBy(self.key).orderBy("day"))
+        spans = last.withColumn("day", F.sequence("day", F.date_sub(following, 1)))
+        return spans.select(self.key, F.explode("day").alias("day"), "state.*")
