@@ -28,18 +28,10 @@ def one_state_per_time(df: DataFrame, key: str, time_col: str, diff: str, payloa
     """Keep, per (key, time), the row with the greatest ``diff`` (then payload).
 
     Repeated rows collapse; rows with conflicting states at one instant resolve
-    to one deterministic state.  An aggregate, so partial results are combined
-    before the shuffle.
+    to one deterministic state.
     """
-    order = F.struct(F.col(diff), *[F.col(c) for c in payload])
-    picked = sequence.one_per_instant(df, [key], time_col, F.max(order), "__s")
-    return picked.select(
-        *[c for c in picked.columns if c.startswith("__seq_")],
-        key,
-        *[F.col("__s")[c].alias(c) for c in payload],
-        F.col("__s")[diff].alias(diff),
-        time_col,
-    )
+    picked = sequence.one_per_instant(df, [key], time_col, [diff, *payload])
+    return picked.select(*[c for c in picked.columns if c.startswith("__seq_")], key, *payload, diff, time_col)
 
 
 def condense(

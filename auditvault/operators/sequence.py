@@ -40,11 +40,11 @@ def _bucket(df: DataFrame, t: Column, unit: str) -> Column:
     """The time bucket of ``t``, in the order of time.
 
     ``date_trunc`` reads a zoneless time in the session's zone, where a clock change makes two times one;
-    hours and minutes of zoneless times are therefore told by their parts.
+    hours and minutes of zoneless times are therefore counted from their parts.
     """
     if unit in ("hour", "minute") and isinstance(df.select(t).schema[0].dataType, TimestampNTZType):
-        parts = [F.to_date(t).alias("day"), F.hour(t).alias("hour"), F.minute(t).alias("minute")]
-        return F.struct(*parts[: 2 if unit == "hour" else 3])
+        hours = F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)
+        return hours if unit == "hour" else hours * 60 + F.minute(t)
     return F.date_trunc(unit, t)
 
 
@@ -58,22 +58,18 @@ def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: st
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_BUCKET, _bucket(df, t, bucket_unit(df, unit)))
 
 
-def one_per_instant(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    pick: Column,
-    name: str,
-    unit: str | None = None,
-) -> DataFrame:
-    """One row per (key, instant) holding the aggregate ``pick``, laid out for the sequence operators.
+def one_per_instant(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], unit: str | None = None) -> DataFrame:
+    """Of each key's rows at one instant the one with the greatest ``order``, laid out for the sequence operators.
 
-    The rows are hash-partitioned once by (key, time bucket); the aggregate and
-    a following :func:`with_previous` or :func:`changes` on the same keys and
-    time reuse that partitioning, so the input is shuffled only once.
+    The rows are hash-partitioned and sorted once by (key, time bucket) and time; a following
+    :func:`with_previous` or :func:`changes` on the same keys and time reuses both.  The key travels in its
+    packed form only, which keeps the sorted rows small.
     """
-    packed = _packed(df, keys, time_col, unit).repartition(_KEY, _BUCKET)
-    return packed.groupBy(_KEY, _BUCKET, *keys, time_col).agg(pick.alias(name))
+    packed = _packed(df.select(*keys, time_col, *order), keys, time_col, unit).drop(*keys).repartition(_KEY, _BUCKET)
+    in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(time_col, *order)
+    following = packed.withColumn("__seq_next", F.lead(F.struct(time_col)).over(in_bucket))
+    last = following.where(F.col("__seq_next").isNull() | ~F.col("__seq_next")[time_col].eqNullSafe(F.col(time_col)))
+    return last.select(_KEY, _BUCKET, *[F.col(_KEY)[k].alias(k) for k in keys], time_col, *order)
 
 
 def with_previous(
@@ -142,9 +138,23 @@ def changes(
     (columns ``keys + [state_col]``), a key's first row is kept only when it
     differs from the seeded state.
     """
-    marked = with_previous(df, keys, time_col, [state_col], tiebreak, seed, "__chg_prev", unit)
-    prev = F.col("__chg_prev")
-    return marked.where(prev.isNull() | ~F.col(state_col).eqNullSafe(prev[state_col])).drop("__chg_prev")
+    # Within a bucket only rows that begin a run of equal states go on, so what follows handles few rows.
+    state = F.struct(state_col)
+    in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in (time_col, *tiebreak)])
+    differs = lambda name: F.col(name).isNull() | ~F.col(name)[state_col].eqNullSafe(F.col(state_col))
+    runs = _packed(df, keys, time_col, unit).withColumn("__chg_prev", F.lag(state).over(in_bucket)).where(differs("__chg_prev"))
+    if seed is not None:
+        marked = with_previous(runs.drop("__chg_prev"), keys, time_col, [state_col], tiebreak, seed, "__chg_prev", unit)
+        return marked.where(differs("__chg_prev")).drop("__chg_prev")
+
+    # A bucket's first row also takes along the bucket's last state, and meets only the first rows of the key's other buckets.
+    is_first = F.col("__chg_prev").isNull()
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = runs.withColumn("__chg_last", F.when(is_first, F.last(state).over(whole)))
+    runs = runs.withColumn("__chg_own", F.when(~is_first, F.col(_BUCKET)))
+    firsts = Window.partitionBy(_KEY, "__chg_own").orderBy(_BUCKET)
+    runs = runs.withColumn("__chg_entry", F.lag("__chg_last").over(firsts))
+    return runs.where(~is_first | differs("__chg_entry")).drop(_KEY, _BUCKET, *(f"__chg_{c}" for c in ("prev", "last", "own", "entry")))
 
 
 def as_of(

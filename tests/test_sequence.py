@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from auditvault.operators import sequence
+from auditvault.operators import satellites, sequence
 
 
 def rows(n_hot=3000, seed=7):
@@ -98,3 +98,12 @@ def test_changes_do_not_depend_on_a_clock_change_of_the_session_zone(spark, unit
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == [(2, "a"), (3, "b")]
+
+
+def test_condensing_sorts_whole_rows_once(spark, capsys):
+    """Rows are sorted whole in one place only, so a task holds them in memory once."""
+    rows = spark.createDataFrame([("a", dt.datetime(2026, 1, 1), "x", "1")], "k string, t timestamp_ntz, d string, p string")
+    states = satellites.one_state_per_time(rows.union(rows), "k", "t", "d", ["p"])
+    satellites.condense(states, "k", "t", "d").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Sort [") == 2  # whole rows, and those that begin a run of equal states
