@@ -292,12 +292,26 @@ def backlog_delta(
     else:
         if times is not None:
             stored = stored.where(F.col("load_dte").between(*map(ntz, times)))
-        first = rows.groupBy(*table.guard).agg(F.min("__day").alias("__day"))
-        found = links.new_link_rows(rows.join(first, [*table.guard, "__day"], "left_semi"), stored, table.guard)
+        found = _new_links(rows, stored, table.guard)
     own = {"invocation_id": F.col("loaded_by")} if isinstance(table, Link) or table.stamped else {}
     return found.withColumns(own).select(*table.columns, "loaded_by")
 
 
+def _new_links(rows: DataFrame, stored: DataFrame, guard: list[str]) -> DataFrame:
+    """Link rows that are not stored, each guard from its earliest ``__day`` only.
+
+    Guards are compared by themselves first.  The whole rows then meet only the few guards that several days
+    share or, if the table holds rows of that time, the guards that are new.
+    """
+    days = rows.groupBy(*guard).agg(F.min("__day").alias("__first"), F.max("__day").alias("__last"))
+    if stored.isEmpty():
+        shared = saved(days.where("__first < __last").select(*(F.col(c).alias(f"__{c}") for c in guard), "__first"))
+        same = [F.col(c) == F.col(f"__{c}") for c in guard]
+        return rows.join(shared, [*same, F.col("__day") > F.col("__first")], "left_anti")
+    new = saved(links.new_link_rows(days, stored, guard).select(*guard, F.col("__first").alias("__day")))
+    return rows.join(new, [*guard, "__day"], "left_semi")
+
+
 def satellite_backlog(
     table: Satellite, stage: DataFrame, runs: dict[dt.date, str], begun: list[str], stored: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

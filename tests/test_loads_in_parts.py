@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
+from auditvault.plans import vault
 from auditvault.plans.loading import LATE_ROWS, VaultLoader
 from auditvault.plans.vault_jobs import store_for
 from auditvault.schemas import INVOCATION_STAGE, VAULT_TABLES
+from auditvault.session import saved
 from auditvault.streaming.sources import read_stream
 from auditvault.streaming.stage_streams import load_stream_into_vault
 
@@ -63,3 +65,21 @@ def test_a_day_that_arrives_late_is_reported_not_stored(spark, frame):
     assert [r.project_version for r in loader.store.read("s_project_details").collect()] == ["4"]
     assert loader.store.read(LATE_ROWS).where("batch_id = '2026-03-01'").count() == 2
     assert loader.store.read("l_invocation_history").count() == 3
+
+
+def test_replayed_links_move_no_whole_rows(spark, frame, capsys):
+    """Where all link rows are stored already, comparing their guards is enough."""
+    rows = frame([event(f"r{i}", "1", "2026-03-01 01:00", "2026-03-01 02:00") for i in range(2000)])
+    runs = {dt.date(2026, 3, 1): "load-1"}
+    empty = spark.createDataFrame([], vault.RUN_HISTORY.schema("l_invocation_history"))
+    stored = saved(vault.backlog_delta(vault.EVENTS, rows, runs, empty).drop("loaded_by"))
+    assert stored.count() == 2000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        replayed = vault.backlog_delta(vault.EVENTS, rows, runs, stored)
+        replayed.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert replayed.count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
