@@ -6,7 +6,10 @@ partition by (key, time bucket) instead: each bucket is small, and the state a
 bucket starts from is carried from earlier buckets through a compact summary
 with one row per (key, bucket).  The summary is joined back on the same
 (key, bucket) partitioning as the window, so the large side is not shuffled
-again.
+again.  Sorted rows are dealt over as many tasks as the session has shuffle
+partitions: hashes and states that repeat take few bytes while they are moved
+but many once they are sorted, so tasks merged by moved bytes would not fit in
+memory.
 
 Keys are packed into one struct column, which compares NULL fields as equal,
 so NULL is an ordinary key value throughout.
@@ -24,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from auditvault.session import shuffle_tasks
+
 DEFAULT_BUCKET = "hour"
 BUCKET_SETTING = "auditvault.sequence.bucket"
 
@@ -58,6 +63,11 @@ def _packed(df: DataFrame, keys: Sequence[str], time_col: str | Column, unit: st
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(_BUCKET, _bucket(df, t, bucket_unit(df, unit)))
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """Packed rows, hash-partitioned by (key, time bucket) into a number of tasks that Spark does not lower."""
+    return df.repartition(shuffle_tasks(df.sparkSession), _KEY, _BUCKET)
+
+
 def one_per_instant(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], unit: str | None = None) -> DataFrame:
     """Of each key's rows at one instant the one with the greatest ``order``, laid out for the sequence operators.
 
@@ -65,7 +75,7 @@ def one_per_instant(df: DataFrame, keys: Sequence[str], time_col: str, order: Se
     :func:`with_previous` or :func:`changes` on the same keys and time reuses both.  The key travels in its
     packed form only, which keeps the sorted rows small.
     """
-    packed = _packed(df.select(*keys, time_col, *order), keys, time_col, unit).drop(*keys).repartition(_KEY, _BUCKET)
+    packed = _dealt(_packed(df.select(*keys, time_col, *order), keys, time_col, unit).drop(*keys))
     in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(time_col, *order)
     following = packed.withColumn("__seq_next", F.lead(F.struct(time_col)).over(in_bucket))
     last = following.where(F.col("__seq_next").isNull() | ~F.col("__seq_next")[time_col].eqNullSafe(F.col(time_col)))
@@ -99,7 +109,7 @@ def with_previous(
     base = _packed(df, keys, time_col, unit)
 
     in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    windowed = base.withColumn("__seq_lag", F.lag(state).over(in_bucket))
+    windowed = (base if base is df else _dealt(base)).withColumn("__seq_lag", F.lag(state).over(in_bucket))
 
     last_of_bucket = base.groupBy(_KEY, _BUCKET).agg(F.max_by(state, F.struct(*order)).alias("__seq_last"))
     entry = last_of_bucket.withColumn(
@@ -142,7 +152,8 @@ def changes(
     state = F.struct(state_col)
     in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in (time_col, *tiebreak)])
     differs = lambda name: F.col(name).isNull() | ~F.col(name)[state_col].eqNullSafe(F.col(state_col))
-    runs = _packed(df, keys, time_col, unit).withColumn("__chg_prev", F.lag(state).over(in_bucket)).where(differs("__chg_prev"))
+    packed = _packed(df, keys, time_col, unit)
+    runs = (packed if packed is df else _dealt(packed)).withColumn("__chg_prev", F.lag(state).over(in_bucket)).where(differs("__chg_prev"))
     if seed is not None:
         marked = with_previous(runs.drop("__chg_prev"), keys, time_col, [state_col], tiebreak, seed, "__chg_prev", unit)
         return marked.where(differs("__chg_prev")).drop("__chg_prev")
@@ -196,7 +207,7 @@ def as_of(
         .orderBy("__asof_t", "__asof_probe", F.col("__asof_p").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    windowed = both.withColumn("__asof_run", F.last("__asof_p", ignorenulls=True).over(running))
+    windowed = _dealt(both).withColumn("__asof_run", F.last("__asof_p", ignorenulls=True).over(running))
 
     summary = both.groupBy(_KEY, _BUCKET).agg(
         F.max_by("__asof_p", F.struct(~F.col("__asof_probe"), F.col("__asof_t"), F.col("__asof_p"))).alias("__asof_last")

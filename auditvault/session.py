@@ -51,6 +51,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/auditvault/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Given to ``repartition``, it keeps Spark from merging tasks by the bytes moved, which say little about the
+    memory that sorted rows take where hashes and states repeat.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, written once as Parquet below the shared folder and read back from there.
 

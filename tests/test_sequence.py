@@ -107,3 +107,17 @@ def test_condensing_sorts_whole_rows_once(spark, capsys):
     satellites.condense(states, "k", "t", "d").explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and plan.count("Sort [") == 2  # whole rows, and those that begin a run of equal states
+
+
+def test_tasks_are_not_merged_by_the_few_bytes_that_repeated_states_take(spark):
+    base = dt.datetime(2026, 1, 1)
+    data = [(f"k{i % 50}", base + dt.timedelta(minutes=i), "A") for i in range(2000)]
+    df = spark.createDataFrame(data, "k string, t timestamp_ntz, s string")
+    one = sequence.one_per_instant(df, ["k"], "t", ["s"])
+    found = {
+        "one_per_instant": one,
+        "with_previous": sequence.with_previous(df, ["k"], "t", ["s"]),
+        "as_of": sequence.as_of(df, df, ["k"], "t", "t", ["s"]),
+    }
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {name: rows.select(F.spark_partition_id()).distinct().count() for name, rows in found.items()} == dict.fromkeys(found, wanted)
