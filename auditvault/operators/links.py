@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditvault.session import shuffle_tasks
+
 LINK_GUARD = ("invocation_history_hsh", "load_dte")
 
 
@@ -40,7 +42,8 @@ def lookup_hubs(
         role = link_col.removesuffix("_hsh")
         found = f"__found_{role}"
         h = (
-            hub_df.groupBy(hub_hash)
+            hub_df.repartition(shuffle_tasks(hub_df.sparkSession), hub_hash)
+            .groupBy(hub_hash)
             .agg(F.min(F.struct(*[F.col(k) for k in hub_keys])).alias("__keys"))
             .select(
                 F.col(hub_hash).alias(f"__h_{role}"),
