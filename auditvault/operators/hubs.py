@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditvault.functions.hashing import hash_key
@@ -27,14 +27,15 @@ def hub(
     hash_name: str,
     time_col: str = "load_dte",
     run_id: str | None = None,
+    apart: Column | None = None,
 ) -> DataFrame:
     """One row per distinct business key (NULL a key of its own) at its least time.
 
     Grouping uses the business key, not its hash, so two keys that hash alike
     stay two rows.  With ``run_id`` the loading run is stamped into
-    ``invocation_id``.
+    ``invocation_id``.  Sightings of a key that differ in ``apart`` stay separate rows.
     """
-    out = df.groupBy(*keys).agg(F.min(time_col).alias("load_dte"))
+    out = df.groupBy(*keys, *([] if apart is None else [apart.alias("__apart")])).agg(F.min(time_col).alias("load_dte"))
     cols = [hash_key(*keys).alias(hash_name), *keys, "load_dte"]
     if run_id is not None:
         cols.append(F.lit(run_id).alias("invocation_id"))

@@ -143,10 +143,11 @@ def first_sightings(
     roles: Sequence[Sequence[str]],
     names: Sequence[str],
     time_col: str,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Per role, each distinct (name, version) with its least time; roles merged as a set."""
+    """Per role, each distinct (name, version) with its least time, for each value of ``within``; roles merged as a set."""
     per_role = [
-        df.groupBy(*[F.col(c).alias(n) for c, n in zip(group, names)]).agg(F.min(time_col).alias(time_col))
+        df.groupBy(*within, *[F.col(c).alias(n) for c, n in zip(group, names)]).agg(F.min(time_col).alias(time_col))
         for group in roles
     ]
     out = per_role[0]
@@ -179,6 +180,45 @@ def delta_compat(states: DataFrame, target: DataFrame | None, key: str, time_col
     return runs.join(current_states, [key, diff], "left_anti")
 
 
+def delta_compat_by_turn(states: DataFrame, stored: DataFrame, time_col: str, diff: str) -> DataFrame:
+    """The rows that :func:`delta_compat` would append for batches loaded one after the other, for all batches together.
+
+    ``own`` is a struct of a key and the turn (a number) of its batch, below all others for ``stored``.  A batch
+    depends on earlier turns in two ways: by the key's current states and by the times that they stored already.
+    Both are first taken from ``stored`` alone, and batches that turn out to have met others are judged again, as
+    in :func:`delta_by_turn`.
+    """
+    at = [F.col("own.key").alias("key"), F.col(time_col)]
+    states = saved(states.withColumn("key", at[0]).join(stored.select(*at), ["key", time_col], "left_anti").drop("key"))
+    turns = saved(states.select("own").distinct())
+    several = states.groupBy(*at).agg(F.min("own.turn").alias("lo"), F.max("own.turn").alias("hi")).where("lo < hi")
+    again = states.select("own", *at).distinct().join(several.select("key", time_col), ["key", time_col], "left_semi")
+    again = saved(again.select("own", "key", time_col))
+
+    def met_by(found: DataFrame) -> DataFrame:
+        rows = stored.select("own", time_col, diff).unionByName(found.select("own", time_col, diff))
+        current = rows.groupBy("own", time_col).agg(F.array_sort(F.collect_set(diff)).alias("__current"))
+        current = stored_before(turns, current, time_col, "__current").select("own", "__current")
+        by = found.select(*at, F.col("own.turn").alias("by"))
+        taken = again.join(by, ["key", time_col]).where("by < own.turn").groupBy("own").agg(F.array_sort(F.collect_set(time_col)).alias("__taken"))
+        return saved(current.join(taken, "own", "full"))
+
+    def judged(rows: DataFrame, met: DataFrame) -> DataFrame:
+        rows = rows.join(met, "own", "left").where(F.col("__taken").isNull() | ~F.array_contains("__taken", F.col(time_col)))
+        runs = condense_compat(rows.drop("__taken"), "own", time_col, diff)
+        return runs.where(F.col("__current").isNull() | ~F.array_contains("__current", F.col(diff))).drop("__current")
+
+    met = met_by(states.limit(0))
+    found = saved(judged(states, met))
+    while True:
+        now = met_by(found)
+        other = saved(now.exceptAll(met).unionByName(met.exceptAll(now)).select("own").distinct())
+        if other.isEmpty():
+            return found
+        once_more = judged(states.join(other, "own", "left_semi"), now)
+        found, met = saved(found.join(other, "own", "left_anti").unionByName(once_more)), now
+
+
 def snapshot(
     spine: DataFrame,
     sat: DataFrame,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +45,9 @@ class Hub:
     def columns(self) -> list[str]:
         return [self.hash, *self.keys, "load_dte", *([RUN_COLUMN] if self.stamped else [])]
 
-    def rows(self, log: DataFrame, run_id: str) -> DataFrame:
+    def rows(self, log: DataFrame, run_id: str, apart: Column | None = None) -> DataFrame:
         named = _by_role(log, self.roles or (self.keys,), self.keys)
-        return hubs.hub(named, self.keys, self.hash, run_id=run_id if self.stamped else None)
+        return hubs.hub(named, self.keys, self.hash, run_id=run_id if self.stamped else None, apart=apart)
 
 
 @dataclass(frozen=True)

@@ -288,8 +288,8 @@ class VaultLoader:
         day is judged against the state that it first met: for a day begun
         before, rows of its own and later begun runs are left out, so a replay
         or a restart reproduces the original delta and appends only what is
-        missing; a day that arrives late meets all that is stored.  The legacy
-        rules take day after day.
+        missing; a day that arrives late meets all that is stored.  Under the
+        legacy rules every day meets all that is stored and the days before it.
 
         Days that a table has in full are skipped unless ``replay``; a day that
         has grown in the stage is loaded again.  ``through`` stops after that
@@ -305,20 +305,12 @@ class VaultLoader:
 
         def load(table: str) -> list[tuple]:
             own = missing[table]
-            if own and not self.compat:
-                runs = {day[0]: run_id_for(day[0]) for day in own}
-                times = min(day[1] for day in own), max(day[2] for day in own)
-                appended = self._load_backlog(table, stage, runs, history.begun(table), times)
-                return [entry(table, day, appended[runs[day[0]]]) for day in own]
-            done = []
-            try:
-                for day in own:
-                    exclude = history.runs_from(day[0].isoformat(), table)
-                    done.append(entry(table, day, self._load_table_day(table, stage, day, run_id_for(day[0]), exclude)))
-            except BaseException:
-                self._write_ledger(done)
-                raise
-            return done
+            if not own:
+                return []
+            runs = {day[0]: run_id_for(day[0]) for day in own}
+            times = min(day[1] for day in own), max(day[2] for day in own)
+            appended = self._load_backlog(table, stage, runs, history.begun(table), times)
+            return [entry(table, day, appended[runs[day[0]]]) for day in own]
 
         first = [hub.name for hub in self.described.hubs]
         for group in (first, [t for t in self.described.names if t not in first]):
@@ -372,24 +364,21 @@ class VaultLoader:
     ) -> dict[str, int]:
         """Append what the days of ``runs`` add to one table (and report late rows); returns the rows by loading run."""
         table = self.described.by_name[name]
-        if isinstance(table, Satellite):
+        if isinstance(table, Satellite) and self.compat:
+            delta = vault.satellite_backlog_compat(table, stage, runs, self.store.read(name))
+        elif isinstance(table, Satellite):
             delta, late = vault.satellite_backlog(table, stage, runs, begun, self.store.read(name))
             if self.report_late and name == self.described.reported:
                 # before the append, as both are judged against the table as it was
                 late = saved(late.withColumn("satellite", F.lit(name)))
                 self.store.overwrite_partitions(LATE_ROWS, late, "batch_id", [day.isoformat() for day in runs])
         else:
-            delta = vault.backlog_delta(table, stage, runs, self.store.read(name), times)
+            delta = vault.backlog_delta(table, stage, runs, self.store.read(name), times, self.compat)
         counted, own = Observation(f"loaded_{name}"), list(runs.values())
         by_run = [F.count_if(F.col("loaded_by") == run).alias(f"n{i}") for i, run in enumerate(own)]
         self.store.append(name, delta.observe(counted, *by_run).drop("loaded_by"))
         return {run: int(counted.get[f"n{i}"]) for i, run in enumerate(own)}
 
-    def _load_table_day(self, table: str, stage: DataFrame, day: tuple, run_id: str, exclude: frozenset[str]) -> int:
-        """Append one day's delta to one table under the legacy rules."""
-        log = vault.invocation_log(rows_of_day(stage, day[0]))
-        return self.store.append(table, vault.table_delta(table, log, self._target, run_id, self.compat, None, exclude, self.described))
-
     def appended_by_attempt(self, attempt: str) -> DataFrame:
         """Rows appended per table by one load attempt: ``table_name``, ``rows_appended``."""
         ledger = self.ledger().where(F.col("attempt") == attempt)

@@ -15,7 +15,7 @@ event time of the logged row, not the time of loading.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,10 +161,11 @@ def s_project_details(log: DataFrame, run_id: str) -> DataFrame:
     return history(PROJECT_DETAILS, log, run_id)
 
 
-def project_first_sightings(log: DataFrame) -> DataFrame:
-    """Legacy project satellite input: first sighting of each (name, version) per role."""
-    seen = satellites.first_sightings(log, PROJECT_ROLES, ["name", "version"], "load_dte")
+def project_first_sightings(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Legacy project satellite input: first sighting of each (name, version) per role, for each value of ``within``."""
+    seen = satellites.first_sightings(log, PROJECT_ROLES, ["name", "version"], "load_dte", within)
     return seen.select(
+        *within,
         hash_key("name").alias("project_hsh"),
         F.col("version").alias("project_version"),
         hash_key("version").alias("diff_hsh"),
@@ -277,18 +278,32 @@ def _lookup(values: dict) -> Column:
 
 
 def backlog_delta(
-    table: Hub | Link, stage: DataFrame, runs: dict[dt.date, str], stored: DataFrame, times: tuple[dt.datetime, dt.datetime] | None = None
+    table: Hub | Link,
+    stage: DataFrame,
+    runs: dict[dt.date, str],
+    stored: DataFrame,
+    times: tuple[dt.datetime, dt.datetime] | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """The rows that loading the days of ``runs`` one by one would append to a hub or a link, in one pass.
 
     A key's hub row comes from the earliest day that holds it, at its least time there; of link rows with
     one hash and time, those of the earliest day are kept.  ``times``, the least and greatest event time of
     these days, bounds what is read of the stored link.  A column ``loaded_by`` names each row's loading run.
+    Under the legacy rules (``compat``) each day adds its own row for a key with a NULL, and all its link rows.
     """
-    rows = table.rows(_backlog(stage, runs), "").withColumn("__day", F.col("load_dte.day"))
+    log = _backlog(stage, runs)
+    if compat and isinstance(table, Hub):
+        has_null = F.greatest(F.lit(False), *(F.col(k).isNull() for k in table.keys))
+        rows = table.rows(log, "", apart=F.when(has_null, F.col("load_dte.day")))
+    else:
+        rows = table.rows(log, "")
+    rows = rows.withColumn("__day", F.col("load_dte.day"))
     rows = rows.withColumns({"load_dte": F.col("load_dte.time"), "loaded_by": _lookup(runs)[F.col("__day")]})
     if isinstance(table, Hub):
-        found = hubs.new_keys(rows, stored, table.keys)
+        found = hubs.new_keys(rows, stored, table.keys, null_safe=not compat)
+    elif compat:
+        found = rows
     else:
         if times is not None:
             stored = stored.where(F.col("load_dte").between(*map(ntz, times)))
@@ -345,6 +360,23 @@ def satellite_backlog(
     return delta, late.select("batch_id", F.col("key").alias("key_hsh"), *payload, "diff_hsh", "load_dte", "stored_diff_hsh")
 
 
+def satellite_backlog_compat(table: Satellite, stage: DataFrame, runs: dict[dt.date, str], stored: DataFrame) -> DataFrame:
+    """What loading the days of ``runs`` one by one would append to a satellite under the legacy rules, with ``loaded_by``."""
+    log = _backlog(stage, runs)
+    if table is PROJECT_DETAILS:
+        log = log.withColumns({"day": F.col("load_dte.day"), "load_dte": F.col("load_dte.time")})
+        rows = project_first_sightings(log, ["day"])
+    else:
+        rows = table.rows(log).withColumns({"day": F.col("load_dte.day"), "load_dte": F.col("load_dte.time")})
+    days = sorted(runs)
+    own = lambda turn: F.struct(F.col(table.hash).alias("key"), turn.alias("turn")).alias("own")
+    rows = rows.select(own(_lookup({day: i for i, day in enumerate(days)})[F.col("day")]), *table.payload, "diff_hsh", "load_dte")
+    found = satellites.delta_compat_by_turn(rows, stored.select(own(F.lit(-1)), "load_dte", "diff_hsh"), "load_dte", "diff_hsh")
+    run = _lookup({i: runs[day] for i, day in enumerate(days)})[F.col("own.turn")]
+    found = found.withColumns({table.hash: F.col("own.key"), "invocation_id": run})
+    return found.select(*table.columns, F.col("invocation_id").alias("loaded_by"))
+
+
 def late_satellite_rows(table: Satellite, log: DataFrame, stored: DataFrame, exclude_runs: frozenset[str] = frozenset()) -> DataFrame:
     """A batch's rows that arrive behind a later stored state of a satellite and disagree with it.
 

@@ -1,11 +1,12 @@
 """Staging days that arrive in parts, late, or spread over files; all rows are made up for the test."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from auditvault.plans import vault
-from auditvault.plans.loading import LATE_ROWS, VaultLoader
+from auditvault.plans.loading import LATE_ROWS, VaultLoader, day_run_id, rows_of_day, staged_days
 from auditvault.plans.vault_jobs import store_for
 from auditvault.schemas import INVOCATION_STAGE, VAULT_TABLES
 from auditvault.session import saved
@@ -83,3 +84,24 @@ def test_replayed_links_move_no_whole_rows(spark, frame, capsys):
         assert replayed.count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_legacy_rules_take_all_days_in_one_append_with_the_rows_of_day_after_day(spark, frame, monkeypatch):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(160):
+        day, hour = rnd.randrange(1, 9), rnd.randrange(24)
+        seen = f"2026-03-{max(1, day - rnd.choice([0, 0, 0, 1, 2])):02d} {hour:02d}:00"
+        row = event(rnd.choice(["r1", "r2", "r3", None]), rnd.choice("123"), seen, f"2026-03-{day:02d} 23:00", rnd.choice(["orders", "items", None]))
+        rows.append(row | {"flag_strict_mode": rnd.choice("YN"), "package_name": rnd.choice(["shop", "tools", None]), "package_version": rnd.choice("12")})
+    stage = frame(rows)
+    one_by_one = VaultLoader(store_for(spark, "legacy_days"), compat=True)
+    for day in staged_days(stage):
+        one_by_one.load_batch(vault.invocation_log(rows_of_day(stage, day)), day_run_id(day), day.isoformat())
+
+    together, appended = VaultLoader(store_for(spark, "legacy_backlog"), compat=True), []
+    append = together.store.append
+    monkeypatch.setattr(together.store, "append", lambda name, df: (appended.append(name), append(name, df))[1])
+    together.load_days(stage)
+    assert contents(together) == contents(one_by_one)
+    assert sorted(t for t in appended if t in VAULT_TABLES) == sorted(VAULT_TABLES)
