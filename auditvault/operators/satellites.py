@@ -16,6 +16,7 @@ payload) and the time it began (``load_dte``).  Two rule sets are offered:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,21 +97,35 @@ def delta_by_turn(states: DataFrame, stored: DataFrame, time_col: str, diff: str
     """The rows that :func:`delta` would append for batches loaded one after the other, for all batches together.
 
     ``own`` is a struct of a key and the turn (a number) of its batch; ``states`` holds one row per ``own`` and
-    time, ``stored`` the rows stored already.  What a batch appends depends on the key's latest row of earlier
-    turns, which is first taken from ``stored`` alone.  Batches that turn out to have met another row are judged
-    again, until none has.  As the first turn is right at once and each further one as soon as those before it
-    are, the end result is that of loading in order.  Returns the rows and, per ``own``, the latest row it met.
+    time, marked in ``starts`` by :func:`auditvault.operators.sequence.mark_starts`, ``stored`` the rows stored
+    already.  What a batch appends depends on the key's latest row of earlier turns, which is first taken from
+    ``stored`` alone.  Batches that turn out to have met another row are judged again, until none has.  As the
+    first turn is right at once and each further one as soon as those before it are, the end result is that of
+    loading in order.  Keys without such batches are settled and take no part in what follows.  Returns the rows
+    and, per ``own``, the latest row it met.
     """
+
+    def judged(met: DataFrame, how: str) -> DataFrame:
+        """What batches append that met these rows; ``how`` tells whether ("left") those that met none count too."""
+        rows = states.join(met.select("own", F.col(time_col).alias("__met")), "own", how)
+        return delta(sequence.telling(rows, time_col, "starts", "__met").drop("starts", "__met"), met, "own", time_col, diff)
+
     turns = saved(states.select("own").distinct())
     met = saved(stored_before(turns, stored, time_col, diff))
-    found = saved(delta(states, met, "own", time_col, diff))
+    found = saved(judged(met, "left"))
+    left, known, settled = turns, stored, []
     while True:
-        now = saved(stored_before(turns, stored.unionByName(found.select(*stored.columns)), time_col, diff))
+        now = saved(stored_before(left, known.unionByName(found.select(*stored.columns)), time_col, diff))
         other = saved(now.join(met, ["own", time_col, diff], "left_anti"))
         if other.isEmpty():
-            return found, met
-        again = delta(states.join(other.select("own"), "own", "left_semi"), other, "own", time_col, diff)
-        found, met = saved(found.join(other.select("own"), "own", "left_anti").unionByName(again)), now
+            settled.append((found, now))
+            return tuple(reduce(DataFrame.unionByName, parts) for parts in zip(*settled, strict=True))
+        keys = saved(other.select("own.key").distinct())
+        of_keys = lambda rows, how="left_semi", keys=keys: rows.join(keys, rows["own.key"].eqNullSafe(keys["key"]), how)
+        settled.append((of_keys(found, "left_anti"), of_keys(now, "left_anti")))
+        again = judged(other, "inner")
+        found = saved(of_keys(found).join(other.select("own"), "own", "left_anti").unionByName(again))
+        left, known, met = of_keys(turns), of_keys(stored), of_keys(now)
 
 
 def late_rows(

@@ -168,6 +168,29 @@ def changes(
     return runs.where(~is_first | differs("__chg_entry")).drop(_KEY, _BUCKET, *(f"__chg_{c}" for c in ("prev", "last", "own", "entry")))
 
 
+def mark_starts(df: DataFrame, keys: Sequence[str], time_col: str, state_col: str, name: str, unit: str | None = None) -> DataFrame:
+    """Add whether each row's state differs from that of the row before it in its time bucket; a bucket's first row does.
+
+    With these marks :func:`telling` leaves out most rows of a long history before they are moved again.
+    """
+    packed = _packed(df, keys, time_col, unit)
+    before = F.lag(F.struct(state_col)).over(Window.partitionBy(_KEY, _BUCKET).orderBy(time_col))
+    marked = (packed if packed is df else _dealt(packed)).withColumn(name, before.isNull() | ~before[state_col].eqNullSafe(F.col(state_col)))
+    return marked.drop(_KEY, _BUCKET)
+
+
+def telling(df: DataFrame, time_col: str, starts: str, after: str, unit: str | None = None) -> DataFrame:
+    """The rows later than ``after`` (NULL: all) that can differ in state from the one before them among these.
+
+    ``starts`` holds the marks of :func:`mark_starts`.  A row without one repeats the row before it, so it tells
+    something only if that one is not later than ``after``, which then lies in the same time bucket.
+    """
+    unit = bucket_unit(df, unit)
+    same_bucket = _bucket(df, F.col(time_col), unit) == _bucket(df, F.col(after), unit)
+    later = F.col(after).isNull() | (F.col(time_col) > F.col(after))
+    return df.where(later & (F.col(starts) | F.coalesce(same_bucket, F.lit(False))))
+
+
 def as_of(
     probe: DataFrame,
     history: DataFrame,

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from auditvault.context import ntz
@@ -315,16 +315,26 @@ def backlog_delta(
 def _new_links(rows: DataFrame, stored: DataFrame, guard: list[str]) -> DataFrame:
     """Link rows that are not stored, each guard from its earliest ``__day`` only.
 
-    Guards are compared by themselves first.  The whole rows then meet only the few guards that several days
-    share or, if the table holds rows of that time, the guards that are new.
+    Guards first meet as 64-bit numbers, which take few bytes to move.  Only rows whose number is stored or comes
+    on several days are then compared by the guards themselves; all others are new as they are.
     """
-    days = rows.groupBy(*guard).agg(F.min("__day").alias("__first"), F.max("__day").alias("__last"))
-    if stored.isEmpty():
-        shared = saved(days.where("__first < __last").select(*(F.col(c).alias(f"__{c}") for c in guard), "__first"))
-        same = [F.col(c) == F.col(f"__{c}") for c in guard]
-        return rows.join(shared, [*same, F.col("__day") > F.col("__first")], "left_anti")
-    new = saved(links.new_link_rows(days, stored, guard).select(*guard, F.col("__first").alias("__day")))
-    return rows.join(new, [*guard, "__day"], "left_semi")
+    number = F.xxhash64(*guard).alias("__number")
+    met = rows.select(number, "__day").unionByName(stored.select(number, F.lit("0001-01-01").cast("date").alias("__day")))
+    counted = Observation("guards")
+    met = met.groupBy("__number").agg(F.min("__day").alias("__first"), F.max("__day").alias("__last"))
+    met = met.observe(counted, F.count(F.lit(1)).alias("n"))
+    again = saved(met.where("__first < __last").select("__number"))
+    if 2 * again.count() > counted.get["n"]:
+        # most rows are stored, so the few new guards pick theirs
+        days = rows.groupBy(*guard).agg(F.min("__day").alias("__day"))
+        return rows.join(saved(links.new_link_rows(days, stored, guard)), [*guard, "__day"], "left_semi")
+
+    numbered = rows.withColumn("__number", number)
+    some = saved(numbered.join(again, "__number", "left_semi").drop("__number"))
+    first = some.groupBy(*guard).agg(F.min("__day").alias("__first")).select(*(F.col(c).alias(f"__{c}") for c in guard), "__first")
+    same = [F.col(c) == F.col(f"__{c}") for c in guard]
+    some = links.new_link_rows(some.join(first, [*same, F.col("__day") > F.col("__first")], "left_anti"), stored, guard)
+    return numbered.join(again, "__number", "left_anti").drop("__number").unionByName(some)
 
 
 def satellite_backlog(
@@ -345,7 +355,8 @@ def satellite_backlog(
         own(_lookup({d: order[r] for d, r in runs.items()})[F.col("load_dte.day")]), *payload, "diff_hsh", F.col("load_dte.time").alias("load_dte")
     )
     found = satellites.one_state_per_time(found, "own", "load_dte", "diff_hsh", payload)
-    incoming = saved(found.select("own", *payload, "diff_hsh", "load_dte"))
+    found = sequence.mark_starts(found, ["own"], "load_dte", "diff_hsh", "starts")
+    incoming = saved(found.select("own", *payload, "diff_hsh", "load_dte", "starts"))
     known = stored.select(own(F.coalesce(turn_of[F.col("invocation_id")], F.lit(-1))), "load_dte", "diff_hsh")
     found, met = satellites.delta_by_turn(incoming, known, "load_dte", "diff_hsh")
 
