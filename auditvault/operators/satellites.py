@@ -120,7 +120,7 @@ def delta_by_turn(states: DataFrame, stored: DataFrame, time_col: str, diff: str
         if other.isEmpty():
             settled.append((found, now))
             return tuple(reduce(DataFrame.unionByName, parts) for parts in zip(*settled, strict=True))
-        keys = saved(other.select("own.key").distinct())
+        keys = other.select("own.key")
         of_keys = lambda rows, how="left_semi", keys=keys: rows.join(keys, rows["own.key"].eqNullSafe(keys["key"]), how)
         settled.append((of_keys(found, "left_anti"), of_keys(now, "left_anti")))
         again = judged(other, "inner")
