@@ -339,7 +339,7 @@ class VaultLoader:
         undone = {batch for (batch, _), (run, *_) in entries.items() if run in runs}
         staged = F.to_date("staged_at").cast("string")
         earlier = vault.invocation_log(stage.where(staged.isin(*({batch for batch, _ in entries} - undone))))
-        again = saved(stage.where(staged.isin(*(undone - {day.isoformat()}))))
+        again = stage.where(staged.isin(*(undone - {day.isoformat()})))
         lost = undone - {day.isoformat()} - {d.isoformat() for d in staged_days(again)}
         if lost:
             raise ValueError(f"batches loaded after {day} are not in the stage: {', '.join(sorted(lost))}")

@@ -60,11 +60,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Codec of the files that jobs write.  Hashes written as hex text take half the bytes that the default codec leaves.
+FILE_CODEC = "zstd"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, written once as Parquet below the shared folder and read back from there.
 
     Later steps then neither repeat the work nor lose it with an executor.
     """
     path = new_work_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=FILE_CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditvault.session import FILE_CODEC
 
 _MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 #: Held while the setting is changed, as loads write tables from several threads.
@@ -61,7 +62,7 @@ class TableStore:
         """Create an empty typed table unless it exists."""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         part = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet{part}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet OPTIONS (compression '{FILE_CODEC}'){part}")
 
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Replace a table's contents (creating it if needed); returns the rows written."""
@@ -76,7 +77,7 @@ class TableStore:
         """
         folder = f"{self.folder}/{_ident(name)}-{uuid.uuid4().hex}"
         obs = Observation(f"replace_{name}")
-        df.select(*self.read(name).columns).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        df.select(*self.read(name).columns).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder, compression=FILE_CODEC)
         self._point_to(name, folder)
         return int(obs.get["rows"])
 
@@ -161,7 +162,7 @@ class TableStore:
         if mode == "overwrite" and self.exists(name) and self.read(name).columns == df.columns and self._moved(name):
             return self.replace(name, df)
         obs = Observation(f"write_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format("parquet").saveAsTable(
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format("parquet").option("compression", FILE_CODEC).saveAsTable(
             self.qualified(name)
         )
         return int(obs.get["rows"])

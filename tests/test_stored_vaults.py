@@ -47,6 +47,17 @@ def test_new_hashes_keep_every_join(loaded):
     assert rows(vault_jobs.mart_from_vault(new)) == rows(vault_jobs.mart_from_vault(tables))
 
 
+def test_loaded_and_replaced_tables_are_written_densely(spark, stage):
+    store = store_for(spark, "test_codec")
+    loader = VaultLoader(store)
+    loader.load_days(stage, through=dt.date(2026, 1, 8))
+    files = lambda: [f for name in VAULT_TABLES for f in store.read(name).inputFiles()]
+    for change in (lambda: None, lambda: loader.withdraw_day(stage, dt.date(2026, 1, 7)), lambda: loader.full_refresh(vault.invocation_log(stage), "all")):
+        change()
+        assert files() and all(f.endswith(".zstd.parquet") for f in files())
+    store.drop_all()
+
+
 def test_a_hash_without_a_hub_row_is_an_error(loaded):
     store, _ = loaded
     tables = {name: store.read(name) for name in VAULT_TABLES}
