@@ -42,7 +42,8 @@ class DailySnapshots:
         """Add log rows and extend the table to midnight of ``through``; returns the pairs of key and midnight added and changed."""
         held = self.store.partition_values(self.table)
         held = dt.date.fromisoformat(held[-1]) if held else None
-        new, table = vault.states(self.satellite, log).select(*self.columns), self.store.read(self.table)
+        # kept as they come, in few files: one state per instant is chosen when they are read
+        new, table = self.satellite.rows(log).select(*self.columns), self.store.read(self.table)
         seen, is_new = Observation("delivered"), F.lit(False)
         if held:
             # a known key has a row at every midnight, so the first one tells, also after a delivery that stopped halfway

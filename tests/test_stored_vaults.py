@@ -151,6 +151,16 @@ def test_snapshots_follow_every_delivery(spark, stage):
     store.drop_all()
 
 
+def test_a_delivery_adds_as_few_files_as_it_came_in(spark, stage):
+    store = store_for(spark, "test_delivery_files")
+    snapshots = DailySnapshots(store, dt.date(2026, 1, 6), dt.date(2026, 1, 14))
+    for i, day in enumerate(staged_days(stage)[:2], 1):
+        log = vault.invocation_log(rows_of_day(stage, day)).coalesce(1)
+        snapshots.deliver(log, day + dt.timedelta(days=1))
+        assert store.n_files(snapshots.states) == i
+    store.drop_all()
+
+
 def test_overwriting_some_partitions_keeps_the_others(spark):
     store = store_for(spark, "test_partitions")
     make = lambda *values: spark.createDataFrame(values, "a long, part string")
