@@ -102,5 +102,6 @@ def archive(store: TableStore, archived: TableStore, cutoff: dt.datetime, descri
         rows = saved(rows)
         moved = rows.where("outdated").drop("outdated")
         if not moved.isEmpty():
-            archived.append(name, moved.exceptAll(archived.read(name)))
+            held = archived.read(name)
+            archived.append(name, moved if held.isEmpty() else moved.exceptAll(held))
             store.replace(name, rows.where("not outdated"))

@@ -161,6 +161,19 @@ def test_a_delivery_adds_as_few_files_as_it_came_in(spark, stage):
     store.drop_all()
 
 
+def test_an_empty_archive_takes_rows_without_comparing_them(spark, stage, monkeypatch, capsys):
+    store, archived = store_for(spark, "test_archive_from"), store_for(spark, "test_archive_to")
+    VaultLoader(store).full_refresh(vault.invocation_log(stage), "all")
+    append = archived.append
+    monkeypatch.setattr(archived, "append", lambda name, df: (df.explain(), append(name, df)))
+    for cutoff, compared in ((CUTOFF, False), (CUTOFF + dt.timedelta(days=7), True)):
+        stored_vaults.archive(store, archived, cutoff)
+        plans = capsys.readouterr().out
+        assert "Scan parquet" in plans and ("Aggregate" in plans) == compared
+    for s in (store, archived):
+        s.drop_all()
+
+
 def test_overwriting_some_partitions_keeps_the_others(spark):
     store = store_for(spark, "test_partitions")
     make = lambda *values: spark.createDataFrame(values, "a long, part string")
