@@ -212,7 +212,8 @@ def project_current_version(spark: SparkSession, folder: str) -> DataFrame:
     log = log_of(spark, folder)
     sat = vault.s_project_details(log, FIRST_LOAD)
     cur = sequence.latest(sat, ["project_hsh"], ["load_dte", "diff_hsh"], ["project_version", "diff_hsh", "load_dte"])
-    names = vault.h_project(log, FIRST_LOAD).groupBy("project_hsh").agg(F.min("project_name").alias("project_name"))
+    # min() would let Spark skip the hub's grouping and sort the names of all log rows instead
+    names = vault.h_project(log, FIRST_LOAD).groupBy("project_hsh").agg(F.min_by("project_name", "project_name").alias("project_name"))
     return cur.join(names, "project_hsh", "left").select(
         "project_hsh", "project_name", "project_version", "diff_hsh", "load_dte"
     )

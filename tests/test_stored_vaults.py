@@ -182,3 +182,8 @@ def test_overwriting_some_partitions_keeps_the_others(spark):
     store.overwrite_partitions("t", make((4, "y")), "part", ["y", "z"])
     assert rows(store.read("t")) == Counter([(1, "x"), (4, "y")])
     store.drop_all()
+
+
+def test_current_versions_group_names_before_they_are_sorted(spark, capsys):
+    vault_jobs.project_current_version(spark, scale_folder("sf0.001")).explain()
+    assert "HashAggregate(keys=[project_name#" in capsys.readouterr().out
